@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from adtrail.functions import counters as C
 from adtrail.functions.payloads import is_json_object, series
+from adtrail.functions.rows import evaluate_once
 from adtrail.functions.tags import CONTROL_GROUP, utm_tags, variation_utm_tag
 from adtrail.schemas import OUTCOME_COUNTERS, PUSH_FIELDS
 
@@ -62,11 +63,9 @@ def parse(named: DataFrame) -> DataFrame:
     """Adds decoding columns to rows `(id, date, payload, ...)`:
     `valid`, `has_data`, `d0` (first data element), `keys` (channel keys in
     payload order) and `n_keys`."""
-    p = series(F.col("payload"))
+    decoded = evaluate_once(named, valid=is_json_object(F.col("payload")), _p=series(F.col("payload")))
     return (
-        named.withColumn("valid", is_json_object(F.col("payload")))
-        .withColumn("_p", p)
-        .withColumn("has_data", F.coalesce(F.size(F.col("_p.data")) > 0, F.lit(False)))
+        decoded.withColumn("has_data", F.coalesce(F.size(F.col("_p.data")) > 0, F.lit(False)))
         .withColumn("d0", F.get(F.col("_p.data"), 0))
         .withColumn("keys", F.map_keys(F.col("d0.messages")))
         .withColumn("n_keys", F.coalesce(F.size("keys"), F.lit(0)))
@@ -83,40 +82,48 @@ def with_tags(df: DataFrame, name: str = "name") -> DataFrame:
     )
 
 
-def _entry_view(e: Column, i: Column, channel: Column) -> Column:
-    """Everything the single-channel path needs from one variation entry."""
+ENTRY_FIELDS = (*ALL_COUNTERS, "revenue")
+
+
+def _entry_cells(e: Column, i: Column) -> Column:
+    """First stage: each raw field of a variation entry read once."""
     name = F.try_variant_get(e, "$.variation_name", "string")
-    control = F.coalesce(name == F.lit(CONTROL_GROUP), F.lit(False))
-    activity = F.when(channel == IN_APP, C.field(e, "impressions")).otherwise(C.field(e, "sent"))
-    act_present = activity.isNotNull()
+    return F.struct(i.alias("pos"), name.alias("name"), C.cells(e, ENTRY_FIELDS).alias("c"))
+
+
+def _entry_view(r: Column, channel: Column) -> Column:
+    """Second stage: everything the single-channel path needs from one entry."""
+    c = r["c"]
+    control = F.coalesce(r["name"] == F.lit(CONTROL_GROUP), F.lit(False))
+    activity = F.when(channel == IN_APP, c["impressions"]).otherwise(c["sent"])
     act_value = C.raw_int(activity)
     read_bad = F.lit(False)
     for ch, cols in CHANNEL_COUNTERS.items():
-        flags = [C.bad_string(C.field(e, c)) for c in (*cols, *OUTCOME_COUNTERS)]
+        flags = [C.bad_string(c[f]) for f in (*cols, *OUTCOME_COUNTERS)]
         read_bad = F.when(channel == ch, _any(flags)).otherwise(read_bad)
-    considered = ~control
-    void = considered & act_present & (act_value.isNull() | ((act_value != 0) & read_bad))
-    keep = considered & act_present & F.coalesce(act_value != 0, F.lit(False)) & ~void
-    values = {c: C.metric_int(C.field(e, c)) for c in ALL_COUNTERS}
+    live = ~control & activity["p"]
+    void = live & (act_value.isNull() | ((act_value != 0) & read_bad))
+    keep = live & F.coalesce(act_value != 0, F.lit(False)) & ~void
     return F.struct(
-        i.alias("pos"),
-        name.alias("name"),
+        r["pos"].alias("pos"),
+        r["name"].alias("name"),
         control.alias("control"),
         void.alias("void"),
         keep.alias("keep"),
-        *[v.alias(c) for c, v in values.items()],
-        C.metric_double(C.field(e, "revenue")).alias("revenue"),
+        *[C.metric_int(c[f]).alias(f) for f in ALL_COUNTERS],
+        C.metric_double(c["revenue"]).alias("revenue"),
     )
 
 
 def single_channel(parsed: DataFrame) -> DataFrame:
     """Rows with exactly one channel key gain `channel`, `views` (one struct per
-    entry) and `single_void` / `single_reason`."""
+    entry) and `single_reason` (NULL when the payload flattens)."""
     channel = F.get(F.col("keys"), 0)
     entries = F.col("d0.messages")[channel]
     df = parsed.where(F.col("valid") & F.col("has_data") & (F.col("n_keys") == 1))
     df = df.withColumn("channel", channel)
-    df = df.withColumn("views", F.transform(F.coalesce(entries, F.array()), lambda e, i: _entry_view(e, i, F.col("channel"))))
+    df = evaluate_once(df, raw=F.transform(F.coalesce(entries, F.array()), _entry_cells))
+    df = evaluate_once(df, views=F.transform("raw", lambda r: _entry_view(r, F.col("channel")))).drop("raw")
     handled = F.col("channel").isin(*HANDLED_CHANNELS)
     entry_void = F.exists("views", lambda v: v["void"])
     unhandled_void = F.exists("views", lambda v: ~v["control"])
@@ -162,19 +169,23 @@ def variation_rows(single: DataFrame) -> DataFrame:
     )
 
 
-def _walk_step(k: Column, messages: Column) -> Column:
-    """First entry of channel `k` as read by the multi-channel walk."""
+def _walk_cells(k: Column, messages: Column) -> Column:
+    """First stage of the walk: the first entry of channel `k`, each field read once."""
     lst = messages[k]
-    e0 = F.get(lst, 0)
-    sent = C.field(e0, "sent")
-    sent_value = C.raw_int(sent)
-    read_bad = _any([C.bad_string(C.field(e0, c)) for c in PUSH_FIELDS])
-    void = lst.isNull() | sent_value.isNull() | ((sent_value != 0) & read_bad)
+    return F.struct(k.alias("k"), lst.isNull().alias("missing"), C.cells(F.get(lst, 0), PUSH_FIELDS).alias("c"))
+
+
+def _walk_step(r: Column) -> Column:
+    """Second stage: the entry as the multi-channel walk reads it."""
+    c = r["c"]
+    sent_value = C.raw_int(c["sent"])
+    read_bad = _any([C.bad_string(c[f]) for f in PUSH_FIELDS])
+    void = r["missing"] | sent_value.isNull() | ((sent_value != 0) & read_bad)
     return F.struct(
-        k.alias("k"),
+        r["k"].alias("k"),
         sent_value.alias("sent_value"),
         void.alias("void"),
-        *[C.metric_int(C.field(e0, c)).alias(c) for c in PUSH_FIELDS],
+        *[C.metric_int(c[f]).alias(f) for f in PUSH_FIELDS],
     )
 
 
@@ -184,19 +195,20 @@ def _reached(platform: str):
 
 def multi_channel(parsed: DataFrame) -> DataFrame:
     """Rows with two or more channel keys gain `walk` (the walked first entries),
-    `multi_void` and the two push structs."""
+    `multi_void`, the campaign-level outcome cells `oc` and the two push structs."""
     messages = F.col("d0.messages")
     df = parsed.where(F.col("valid") & F.col("has_data") & (F.col("n_keys") >= 2))
     empties = F.transform("keys", lambda k: F.coalesce(F.size(messages[k]) == 0, F.lit(False)))
     stop = F.array_position(empties, True)
     walked = F.when(stop == 0, F.col("keys")).otherwise(F.slice(F.col("keys"), 1, (stop - 1).cast("int")))
-    df = df.withColumn("walk", F.transform(walked, lambda k: _walk_step(k, messages)))
-    outcome_bad = _any([C.bad_string(F.col(f"d0.{c}")) for c in OUTCOME_COUNTERS])
-    revenue = F.col("d0.revenue")
-    revenue_text = F.try_variant_get(revenue, "$", "string")
-    revenue_bad = C.is_string(revenue) & (revenue_text != "") & revenue_text.try_cast("double").isNull()
-    void = F.exists("walk", lambda s: s["void"]) | outcome_bad | F.coalesce(revenue_bad, F.lit(False))
-    df = df.withColumn("multi_void", void)
+    df = evaluate_once(df, walk_raw=F.transform(walked, lambda k: _walk_cells(k, messages)))
+    df = evaluate_once(
+        df,
+        walk=F.transform("walk_raw", _walk_step),
+        oc=F.struct(*[C.cell(F.col(f"d0.{f}")).alias(f) for f in (*OUTCOME_COUNTERS, "revenue")]),
+    ).drop("walk_raw")
+    outcome_bad = _any([C.bad_string(F.col(f"oc.{f}")) for f in OUTCOME_COUNTERS]) | C.bad_number_string(F.col("oc.revenue"))
+    df = df.withColumn("multi_void", F.exists("walk", lambda s: s["void"]) | outcome_bad)
     for platform in ("ios_push", "android_push"):
         reached = F.get(F.filter("walk", _reached(platform)), 0)
         df = df.withColumn(platform, F.when(reached.isNotNull(), F.struct(*[reached[c].alias(c) for c in PUSH_FIELDS])))
@@ -221,8 +233,8 @@ def multi_channel_rows(multi: DataFrame) -> DataFrame:
         F.col("ios_push"),
         F.col("android_push"),
         *[v.alias(c) for c, v in nulls.items()],
-        *[C.metric_int(F.col(f"d0.{c}")).alias(c) for c in OUTCOME_COUNTERS],
-        C.metric_double(F.col("d0.revenue")).alias("revenue"),
+        *[C.metric_int(F.col(f"oc.{c}")).alias(c) for c in OUTCOME_COUNTERS],
+        C.metric_double(F.col("oc.revenue")).alias("revenue"),
     )
 
 

@@ -292,3 +292,148 @@ def orphan_bi_conversions(metrics: DataFrame, bi: DataFrame) -> DataFrame:
         F.coalesce(F.sum("conv"), F.lit(0)).cast("bigint").alias("conversions"),
         F.sum("rev").cast("bigint").alias("revenue"),
     )
+
+
+def _duck_struct_max(c: str) -> str:
+    """DuckDB form of Spark's greatest struct, whose NULL fields order first."""
+    key = ", ".join(f"f{i} := coalesce({c}.{f}, -9223372036854775808)" for i, f in enumerate(("sent", "direct_opens", "total_opens", "bounces", "body_clicks")))
+    return f"arg_max({c}, struct_pack({key})) FILTER (WHERE {c} IS NOT NULL)"
+
+
+_FLAT = ("sent", "impressions", "clicks", "first_button_clicks", "second_button_clicks", "opens", "unique_opens",
+         "unique_clicks", "delivered", "conversions", "conversions1", "conversions2", "conversions3",
+         "unique_recipients", "revenue")
+_REPORT_VALUES_SQL = ",\n  ".join(
+    ["max(channel) AS channel", "original_name", "utm_campaign_source", "utm_campaign_medium", "utm_campaign_name",
+     f"{_duck_struct_max('ios_push')} AS ios_push", f"{_duck_struct_max('android_push')} AS android_push"]
+    + [f"max({c}) AS {c}" for c in _FLAT]
+)
+
+# Reference SQL (DuckDB) of the report of days `{first}` to `{last}`, written literally:
+# join metric rows to sessions and BI rows first, then group, so fan-out happens for real.
+REPORT_DATE_RANGE_SQL = (
+    """
+WITH m AS (SELECT * FROM metric_history WHERE date BETWEEN DATE '{first}' AND DATE '{last}'),
+s AS (
+  SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{{8}}') THEN try_strptime(date, '%Y%m%d')::DATE END AS day
+  FROM web_sessions),
+b AS (SELECT * FROM bi_conversions WHERE date BETWEEN DATE '{first}' AND DATE '{last}'),
+j AS (
+  SELECT m.*, s.totals AS totals, b.conversion AS bi_conv, b.conversion_revenue AS bi_rev
+  FROM m
+  LEFT JOIN s ON s.day = m.date AND m.utm_campaign_source = s.trafficSource.source
+    AND m.utm_campaign_medium = s.trafficSource.medium AND m.utm_campaign_name = s.trafficSource.campaign
+  LEFT JOIN b ON b.date = m.date AND m.utm_campaign_source = b.chnl_no AND m.utm_campaign_name = b.chnl_detail_no_num)
+SELECT date, id,
+  """
+    + _REPORT_VALUES_SQL
+    + """,
+  count(totals.visits) AS GA_visit, count(totals.bounces) AS GA_bounces,
+  count(totals.transactions) AS GA_transaction, sum(totals.totalTransactionRevenue)::BIGINT AS GA_revenue,
+  max(bi_conv) AS BI_conversion, max(bi_rev) AS BI_revenue
+FROM j
+GROUP BY date, id, original_name, utm_campaign_source, utm_campaign_medium, utm_campaign_name
+"""
+)
+
+# Reference SQL (DuckDB) of the unfanned report of day `{day}`: each matching session and BI row once.
+UNFANNED_REPORT_SQL = (
+    """
+WITH m AS (SELECT * FROM metric_history WHERE date = DATE '{day}'),
+g AS (
+  SELECT date, id, """
+    + _REPORT_VALUES_SQL
+    + """
+  FROM m GROUP BY date, id, original_name, utm_campaign_source, utm_campaign_medium, utm_campaign_name),
+s AS (
+  SELECT trafficSource.source AS src, trafficSource.medium AS med, trafficSource.campaign AS camp,
+    count(totals.visits) AS v, count(totals.bounces) AS bo, count(totals.transactions) AS tr,
+    sum(totals.totalTransactionRevenue)::BIGINT AS rev
+  FROM web_sessions WHERE date = strftime(DATE '{day}', '%Y%m%d') GROUP BY ALL),
+b AS (
+  SELECT chnl_no, chnl_detail_no_num, max(conversion) AS bc, max(conversion_revenue) AS br
+  FROM bi_conversions WHERE date = DATE '{day}' GROUP BY ALL)
+SELECT g.date, g.id, g.channel, g.original_name, g.utm_campaign_source, g.utm_campaign_medium, g.utm_campaign_name,
+  g.ios_push, g.android_push, g.sent, g.impressions, g.clicks, g.first_button_clicks, g.second_button_clicks,
+  g.opens, g.unique_opens, g.unique_clicks, g.delivered, g.conversions, g.conversions1, g.conversions2,
+  g.conversions3, g.unique_recipients, g.revenue,
+  coalesce(s.v, 0) AS GA_visit, coalesce(s.bo, 0) AS GA_bounces, coalesce(s.tr, 0) AS GA_transaction,
+  s.rev AS GA_revenue, b.bc AS BI_conversion, b.br AS BI_revenue
+FROM g
+LEFT JOIN s ON g.utm_campaign_source = s.src AND g.utm_campaign_medium = s.med AND g.utm_campaign_name = s.camp
+LEFT JOIN b ON g.utm_campaign_source = b.chnl_no AND g.utm_campaign_name = b.chnl_detail_no_num
+"""
+)
+
+# Reference SQL (DuckDB) of the representative values per report key, with the row count.
+REPRESENTATIVE_VALUES_SQL = (
+    "SELECT date, id, "
+    + _REPORT_VALUES_SQL
+    + ", count(*) AS n_rows FROM metric_history "
+    "GROUP BY date, id, original_name, utm_campaign_source, utm_campaign_medium, utm_campaign_name"
+)
+
+# Reference SQL (DuckDB) of the session KPIs per day and traffic-source triple.
+SESSION_KPIS_SQL = """
+SELECT CASE WHEN regexp_full_match(date, '[0-9]{8}') THEN try_strptime(date, '%Y%m%d')::DATE END AS date,
+  trafficSource.source AS source, trafficSource.medium AS medium, trafficSource.campaign AS campaign,
+  count(totals.visits) AS GA_visit, count(totals.bounces) AS GA_bounces,
+  count(totals.transactions) AS GA_transaction, sum(totals.totalTransactionRevenue)::BIGINT AS GA_revenue
+FROM web_sessions GROUP BY ALL
+"""
+
+_JOIN_LEFT = "date, id, original_name, utm_campaign_source, utm_campaign_medium, utm_campaign_name, variation_name"
+
+# Reference SQL (DuckDB) of day `{day}`'s metric rows left-joined to its sessions.
+SESSION_ATTRIBUTION_JOIN_SQL = f"""
+SELECT m.date, m.id, m.original_name, m.utm_campaign_source, m.utm_campaign_medium, m.utm_campaign_name,
+  m.variation_name, s.fullVisitorId, s.visitId, s.totals.visits AS visits, s.totals.bounces AS bounces,
+  s.totals.transactions AS transactions, s.totals.totalTransactionRevenue AS totalTransactionRevenue
+FROM (SELECT {_JOIN_LEFT} FROM metric_history WHERE date = DATE '{{day}}') m
+LEFT JOIN (SELECT * FROM web_sessions WHERE date = strftime(DATE '{{day}}', '%Y%m%d')) s
+  ON m.utm_campaign_source = s.trafficSource.source AND m.utm_campaign_medium = s.trafficSource.medium
+  AND m.utm_campaign_name = s.trafficSource.campaign
+"""
+
+# Reference SQL (DuckDB) of day `{day}`'s metric rows left-joined to its BI rows.
+BI_ATTRIBUTION_JOIN_SQL = f"""
+SELECT m.date, m.id, m.original_name, m.utm_campaign_source, m.utm_campaign_medium, m.utm_campaign_name,
+  m.variation_name, b.conversion, b.conversion_revenue, b.loaded_at
+FROM (SELECT {_JOIN_LEFT} FROM metric_history WHERE date = DATE '{{day}}') m
+LEFT JOIN (SELECT * FROM bi_conversions WHERE date = DATE '{{day}}') b
+  ON m.utm_campaign_source = b.chnl_no AND m.utm_campaign_name = b.chnl_detail_no_num
+"""
+
+# Reference SQL (DuckDB) of tag triples shared by several campaigns on one day.
+SHARED_TAG_CREDIT_SQL = """
+SELECT date, utm_campaign_source, utm_campaign_medium, utm_campaign_name,
+  count(DISTINCT id) AS n_ids, list_sort(list(DISTINCT id)) AS ids
+FROM metric_history GROUP BY ALL HAVING count(DISTINCT id) >= 2
+"""
+
+# Reference SQL (DuckDB) of sessions that no metric row of their day claims.
+UNATTRIBUTED_SESSIONS_SQL = """
+WITH s AS (
+  SELECT *, try_strptime(date, '%Y%m%d')::DATE AS day FROM web_sessions
+  WHERE regexp_full_match(date, '[0-9]{8}') AND try_strptime(date, '%Y%m%d') IS NOT NULL),
+k AS (SELECT DISTINCT date, utm_campaign_source, utm_campaign_medium, utm_campaign_name FROM metric_history),
+c AS (
+  SELECT s.day, s.totals.totalTransactionRevenue AS rev,
+    EXISTS (SELECT 1 FROM k WHERE k.date = s.day AND k.utm_campaign_source = s.trafficSource.source
+      AND k.utm_campaign_medium = s.trafficSource.medium AND k.utm_campaign_name = s.trafficSource.campaign) AS claimed
+  FROM s)
+SELECT day AS date, count(*) FILTER (WHERE NOT claimed) AS n_sessions,
+  coalesce(sum(rev) FILTER (WHERE NOT claimed), 0)::BIGINT AS revenue,
+  (count(*) FILTER (WHERE NOT claimed))::DOUBLE / count(*) AS share
+FROM c GROUP BY day
+"""
+
+# Reference SQL (DuckDB) of BI rows matching no metric row of their day.
+ORPHAN_BI_SQL = """
+SELECT b.date, count(*) AS n_rows, coalesce(sum(b.conversion), 0)::BIGINT AS conversions,
+  sum(b.conversion_revenue)::BIGINT AS revenue
+FROM bi_conversions b
+WHERE NOT EXISTS (SELECT 1 FROM metric_history m WHERE m.date = b.date AND m.utm_campaign_source = b.chnl_no
+  AND m.utm_campaign_name = b.chnl_detail_no_num)
+GROUP BY b.date
+"""

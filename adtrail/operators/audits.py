@@ -93,3 +93,55 @@ def daily_slice_scan(metrics: DataFrame, sessions: DataFrame, bi: DataFrame, day
     s = sessions.where(F.col("date") == compact_key(d)).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("sessions").alias("input"), "n_rows")
     b = bi.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("bi").alias("input"), "n_rows")
     return m.unionByName(s).unionByName(b)
+
+
+# Reference SQL (DuckDB) of the metrics duplicate audit after day `{after}`.
+METRICS_DUPLICATE_AUDIT_SQL = """
+SELECT date, id, original_name, sent, android_push.sent AS android_sent, ios_push.sent AS ios_sent,
+  count(original_name) AS n
+FROM metric_history WHERE date > DATE '{after}'
+GROUP BY ALL ORDER BY date, original_name, id
+"""
+
+# Reference SQL (DuckDB) of the report duplicate audit after day `{after}`.
+REPORT_DUPLICATE_AUDIT_SQL = """
+SELECT date, id, original_name, sent, android_push.sent AS android_sent, ios_push.sent AS ios_sent,
+  GA_visit, BI_conversion, count(original_name) AS n
+FROM report_history WHERE date > DATE '{after}'
+GROUP BY ALL ORDER BY date, original_name, id
+"""
+
+# Reference SQL (DuckDB) of the stored report in date order.
+ORDERED_REPORT_SQL = "SELECT * FROM report_history ORDER BY date"
+
+# Reference SQL (DuckDB) of the stored metrics without repeated rows.
+METRICS_DEDUPE_SQL = "SELECT DISTINCT * FROM metric_history"
+
+# Reference SQL (DuckDB) of late and repeated statistics responses per day.
+LATE_SERIES_ARRIVALS_SQL = """
+WITH per_id AS (
+  SELECT date, id, count(*) AS n,
+    count(*) FILTER (WHERE fetched_at >= (date + INTERVAL 3 DAY)) AS n_late,
+    max(date_diff('day', date, fetched_at::DATE)) AS lag
+  FROM campaign_series GROUP BY date, id)
+SELECT date, sum(n)::BIGINT AS n_rows, sum(n_late)::BIGINT AS n_late, max(lag)::INTEGER AS max_lag_days,
+  count(*) FILTER (WHERE n > 1) AS n_refetched
+FROM per_id GROUP BY date
+"""
+
+# Reference SQL (DuckDB) of per-day session row quality.
+SESSIONS_QUALITY_SQL = """
+WITH d AS (SELECT *, count(*) AS n FROM web_sessions GROUP BY ALL)
+SELECT date AS date_string, sum(n)::BIGINT AS n_rows, (sum(n) - count(*))::BIGINT AS n_repeats,
+  coalesce(sum(n) FILTER (WHERE make_timestamp((visitStartTime + 32400) * 1000000)::DATE
+    IS DISTINCT FROM (CASE WHEN regexp_full_match(date, '[0-9]{8}') THEN try_strptime(date, '%Y%m%d')::DATE END)
+    OR NOT regexp_full_match(date, '[0-9]{8}') OR try_strptime(date, '%Y%m%d') IS NULL), 0)::BIGINT AS n_off_day
+FROM d GROUP BY date
+"""
+
+# Reference SQL (DuckDB) of the row counts one day's report reads.
+DAILY_SLICE_SCAN_SQL = """
+SELECT 'metrics' AS input, count(*) AS n_rows FROM metric_history WHERE date = DATE '{day}'
+UNION ALL SELECT 'sessions', count(*) FROM web_sessions WHERE date = strftime(DATE '{day}', '%Y%m%d')
+UNION ALL SELECT 'bi', count(*) FROM bi_conversions
+"""

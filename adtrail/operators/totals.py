@@ -74,3 +74,45 @@ def top_campaigns_by_revenue(report: DataFrame, k: int = 10) -> DataFrame:
     )
     ranked = rows.select("date", "id", "original_name", "utm_campaign_name", "GA_revenue").withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select("date", "rank", "id", "original_name", "utm_campaign_name", "GA_revenue")
+
+
+_SENT_SQL = "coalesce(sent, 0) + coalesce(ios_push.sent, 0) + coalesce(android_push.sent, 0)"
+
+# Reference SQL (DuckDB) of daily totals per stored channel label.
+CHANNEL_DAILY_TOTALS_SQL = f"""
+SELECT date, channel, count(DISTINCT id) AS n_campaigns, sum({_SENT_SQL})::BIGINT AS sent_total,
+  sum(coalesce(clicks, 0))::BIGINT AS clicks_total, sum(coalesce(conversions, 0))::BIGINT AS conversions_total,
+  sum(coalesce(revenue, 0.0)) AS revenue_total
+FROM (SELECT DISTINCT * FROM metric_history) GROUP BY date, channel
+"""
+
+# Reference SQL (DuckDB) of lifetime totals per campaign.
+CAMPAIGN_LIFETIME_TOTALS_SQL = f"""
+SELECT id, min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS n_days,
+  sum({_SENT_SQL})::BIGINT AS sent_total, sum(coalesce(conversions, 0))::BIGINT AS conversions_total,
+  sum(coalesce(revenue, 0.0)) AS revenue_total, list_sort(list(DISTINCT original_name)) AS names
+FROM (SELECT DISTINCT * FROM metric_history) GROUP BY id
+"""
+
+# Reference SQL (DuckDB) of the side-by-side A/B variations.
+AB_VARIATION_COMPARISON_SQL = f"""
+WITH v AS (
+  SELECT date, id, variation_name, sum({_SENT_SQL})::BIGINT AS sent,
+    sum(coalesce(unique_clicks, 0))::BIGINT AS unique_clicks, sum(coalesce(conversions, 0))::BIGINT AS conversions,
+    sum(coalesce(revenue, 0.0)) AS revenue
+  FROM (SELECT DISTINCT * FROM metric_history) WHERE variation_name IS NOT NULL AND variation_name <> ''
+  GROUP BY ALL)
+SELECT date, id, variation_name, sent, unique_clicks, conversions, revenue,
+  CASE WHEN sent <> 0 THEN unique_clicks / sent END AS click_rate,
+  CASE WHEN sent <> 0 THEN conversions / sent END AS conversion_rate
+FROM v QUALIFY count(*) OVER (PARTITION BY date, id) >= 2
+"""
+
+# Reference SQL (DuckDB) of the ten report rows with the highest web revenue per day.
+TOP_CAMPAIGNS_BY_REVENUE_SQL = """
+SELECT date, rank, id, original_name, utm_campaign_name, GA_revenue FROM (
+  SELECT date, id, original_name, utm_campaign_name, GA_revenue,
+    row_number() OVER (PARTITION BY date ORDER BY GA_revenue DESC, id, original_name, utm_campaign_name)::INTEGER AS rank
+  FROM (SELECT DISTINCT * FROM report_history) WHERE GA_revenue IS NOT NULL)
+WHERE rank <= 10
+"""

@@ -359,3 +359,74 @@ def top_campaigns_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_to_schema(spark: SparkSession, folder: str) -> DataFrame:
     return conform_to_push_layout(_t(spark, folder).metric_history)
+
+
+# --- reference SQL (DuckDB, tables as views under their names) -------------------------------
+
+# Catalog names split into UTM tags.
+UTM_TAGS_SQL = """
+SELECT id, name,
+  CASE WHEN len(string_split(name, '$')) > 3 THEN string_split(name, '$')[-3] ELSE '' END AS utm_source,
+  CASE WHEN len(string_split(name, '$')) > 3 THEN string_split(name, '$')[-2] ELSE '' END AS utm_medium,
+  CASE WHEN len(string_split(name, '$')) > 3 THEN string_split(name, '$')[-1] ELSE '' END AS utm_campaign,
+  len(string_split(name, '$')) > 3 AS well_formed
+FROM (SELECT DISTINCT id, name FROM campaign_catalog WHERE name IS NOT NULL)
+"""
+
+# A/B tags of each catalog name's UTM campaign.
+AB_TEST_TAGS_SQL = """
+SELECT id, name, utm_campaign, string_split(utm_campaign, ',') AS ab_tags FROM (
+  SELECT id, name,
+    CASE WHEN len(string_split(name, '$')) > 3 THEN string_split(name, '$')[-1] ELSE '' END AS utm_campaign
+  FROM (SELECT DISTINCT id, name FROM campaign_catalog WHERE name IS NOT NULL))
+"""
+
+# Catalog names with fewer than four `$` parts.
+MALFORMED_NAME_SQL = """
+SELECT id, name, len(string_split(name, '$'))::INTEGER AS n_parts
+FROM (SELECT DISTINCT id, name FROM campaign_catalog WHERE name IS NOT NULL)
+WHERE len(string_split(name, '$')) < 4
+"""
+
+# One-off campaigns of day `{day}`.
+ONE_OFF_CAMPAIGNS_SQL = """
+SELECT DISTINCT id, name FROM campaign_catalog
+WHERE regexp_matches(name, '(?s)^[0-9]{{6}}_.+') AND starts_with(name, strftime(DATE '{day}', '%y%m%d'))
+"""
+
+# Catalog rows whose name contains `{token}`.
+NAME_SEARCH_SQL = "SELECT * FROM campaign_catalog WHERE contains(name, '{token}')"
+
+# Catalog ids and names as stored.
+CATALOG_SCAN_SQL = "SELECT id, name FROM campaign_catalog"
+
+# Business-day bounds and keys of each session day string.
+BUSINESS_DAY_KEYS_SQL = """
+SELECT date_string, day, day - INTERVAL 1 DAY + INTERVAL 15 HOUR AS day_start,
+  day + INTERVAL 15 HOUR AS day_end, day - INTERVAL 2 DAY + INTERVAL 15 HOUR AS list_cutoff,
+  strftime(day, '%Y-%m-%d') AS iso_key, strftime(day, '%Y%m%d') AS compact_key, strftime(day, '%y%m%d') AS short_key
+FROM (SELECT date_string,
+  CASE WHEN regexp_full_match(date_string, '[0-9]{8}') THEN try_strptime(date_string, '%Y%m%d')::DATE END AS day
+  FROM (SELECT DISTINCT date AS date_string FROM web_sessions))
+"""
+
+# Stored metric rows in the push metrics layout.
+CONFORM_TO_SCHEMA_SQL = """
+SELECT date::TIMESTAMP AS date, channel, original_name, utm_campaign_source, utm_campaign_medium,
+  utm_campaign_name, variation_name AS varation_name, ios_push, android_push, conversions, conversions1,
+  conversions2, conversions3, unique_recipients, trunc(revenue)::BIGINT AS revenue
+FROM metric_history
+"""
+
+# Listed campaigns of the pages before each fetch's first empty page.
+CAMPAIGN_LIST_SCAN_SQL = """
+WITH stops AS (
+  SELECT fetch_id, min(page) AS stop FROM campaign_pages
+  WHERE campaigns IS NULL OR len(campaigns) = 0 GROUP BY fetch_id),
+kept AS (
+  SELECT p.* FROM campaign_pages p LEFT JOIN stops s USING (fetch_id) WHERE s.stop IS NULL OR p.page < s.stop),
+e AS (SELECT fetch_id, page, unnest(range(len(campaigns))) AS pos, unnest(campaigns) AS c FROM kept)
+SELECT fetch_id, page, pos::INTEGER AS pos, c.id AS id, c.name AS name, c.is_api_campaign AS is_api_campaign,
+  c.tags AS tags, c.last_edited AS last_edited
+FROM e
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from adtrail.functions.tags import ab_tags, name_parts, utm_tags
 from adtrail.functions.times import compact_day, compact_key, day_end, day_start, list_cutoff
+from adtrail.operators import approx as X
 from adtrail.operators import attribution as A
 from adtrail.operators import audits as U
 from adtrail.operators import catalog as K
@@ -21,7 +22,10 @@ from adtrail.operators import details as T
 from adtrail.operators import metrics as M
 from adtrail.operators import totals as O
 from adtrail.operators import variations as V
-from adtrail.schemas import METRIC_COLUMNS
+from adtrail.plans import backfill as BF
+from adtrail.schemas import METRIC_COLUMNS, METRICS_SCHEMA, REPORT_SCHEMA
+from adtrail.sinks import sessions as S
+from adtrail.sinks import writers as W
 from adtrail.sinks.writers import conform_to_push_layout
 from adtrail.sources import catalog as SC
 from adtrail.sources import pages as SP
@@ -32,6 +36,9 @@ REPORT_DAY = dt.date(2024, 2, 14)
 LOAD_DAY = dt.date(2024, 3, 12)
 SPAN_FIRST = dt.date(2024, 1, 1)
 SPAN_LAST = dt.date(2024, 3, 31)
+# Days of the backfill: every day with landed statistics.
+BACKFILL_FIRST = dt.date(2024, 2, 20)
+BACKFILL_LAST = SPAN_LAST
 # Day after which the duplicate audits look for repeated loads.
 AUDIT_AFTER = dt.date(2024, 1, 31)
 # Month token of the name search: campaigns sent in February 2024.
@@ -430,3 +437,90 @@ SELECT fetch_id, page, pos::INTEGER AS pos, c.id AS id, c.name AS name, c.is_api
   c.tags AS tags, c.last_edited AS last_edited
 FROM e
 """
+
+
+# --- approximate statistics -----------------------------------------------------------------
+
+def approx_distinct_visitors_by_tag(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_distinct_visitors_by_tag(_t(spark, folder).web_sessions)
+
+
+def approx_revenue_quantiles_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_revenue_quantiles_by_source(_t(spark, folder).web_sessions)
+
+
+def sampled_session_kpis(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
+    return X.sampled_session_kpis(_t(spark, folder).web_sessions, fraction)
+
+
+def approx_top_session_tags(spark: SparkSession, folder: str) -> DataFrame:
+    return X.top_session_tags(_t(spark, folder).web_sessions)
+
+
+# --- stored tables --------------------------------------------------------------------------
+
+def _warehouse(spark: SparkSession, t: Tables, name: str, with_report: bool = False):
+    wh = BF.Warehouse(BF.warehouse_root(spark, name))
+    BF.bootstrap(spark, wh, t.campaign_catalog, t.metric_history, t.report_history if with_report else None)
+    return wh
+
+
+def backfill_days(spark: SparkSession, folder: str, first=BACKFILL_FIRST, last=BACKFILL_LAST) -> DataFrame:
+    """Backfill of `[first, last]` into a fresh warehouse seeded from the folder's stored tables."""
+    t = _t(spark, folder)
+    wh = _warehouse(spark, t, "backfill", with_report=True)
+    return BF.backfill(spark, wh, t.campaign_pages, t.campaign_series, t.web_sessions, t.bi_conversions, first, last)
+
+
+def backfill_restart(spark: SparkSession, folder: str, first=BACKFILL_FIRST, last=BACKFILL_LAST, stop_after: str = "metrics") -> DataFrame:
+    """A backfill stopped after `stop_after`, then resumed; ends as one uninterrupted run."""
+    t = _t(spark, folder)
+    wh = _warehouse(spark, t, "backfill", with_report=True)
+    args = (spark, wh, t.campaign_pages, t.campaign_series, t.web_sessions, t.bi_conversions, first, last)
+    try:
+        BF.backfill(*args, stop_after=stop_after)
+    except BF.StopRequested:
+        pass
+    return BF.backfill(*args)
+
+
+def metrics_append(spark: SparkSession, folder: str, day=LOAD_DAY) -> DataFrame:
+    """Appends the day's flattened metrics to a store seeded with the stored metrics."""
+    t = _t(spark, folder)
+    wh = _warehouse(spark, t, "metrics")
+    W.append(M.campaign_metrics(t.campaign_catalog, t.campaign_series, day), wh.metrics)
+    return spark.read.schema(METRICS_SCHEMA).parquet(wh.metrics)
+
+
+def report_append(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
+    """Appends the day's attribution report to a copy of the stored report."""
+    t = _t(spark, folder)
+    wh = _warehouse(spark, t, "report", with_report=True)
+    W.append(A.attribution_report(t.metric_history, t.web_sessions, t.bi_conversions, day), wh.report)
+    return spark.read.schema(REPORT_SCHEMA).parquet(wh.report)
+
+
+def report_replace_day(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
+    """Replaces one day of a copy of the stored report with a freshly built report."""
+    t = _t(spark, folder)
+    wh = _warehouse(spark, t, "report", with_report=True)
+    d = A._day(day)
+    fresh = A.attribution_report(t.metric_history, t.web_sessions, t.bi_conversions, d)
+    W.replace_days(spark, fresh, wh.report, REPORT_SCHEMA, [d])
+    return spark.read.schema(REPORT_SCHEMA).parquet(wh.report)
+
+
+def metrics_dedupe_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the stored metrics without repeated rows as the new store."""
+    t = _t(spark, folder)
+    root = BF.warehouse_root(spark, "dedupe")
+    W.overwrite(U.dedupe(t.metric_history), f"{root}/metrics", ("date",))
+    return spark.read.schema(METRICS_SCHEMA).parquet(f"{root}/metrics")
+
+
+def sessions_day_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads sessions into a day-partitioned table, quarantining invalid day strings."""
+    t = _t(spark, folder)
+    root = BF.warehouse_root(spark, "sessions")
+    S.load_sessions(t.web_sessions, f"{root}/web_sessions", f"{root}/quarantine")
+    return S.read_loaded(spark, f"{root}/web_sessions")

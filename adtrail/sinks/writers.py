@@ -56,20 +56,31 @@ def overwrite(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> N
 
 def replace_days(spark: SparkSession, df: DataFrame, path: str, schema: StructType, days: list[dt.date]) -> None:
     """Makes each of `days` in the date-partitioned table at `path` hold exactly
-    the rows of `df` for that day (possibly none).  `df` must not read `path`."""
+    the rows of `df` for that day, possibly none; other days stay untouched.
+    `df` must not read `path`.
+
+    Days with rows are written by one dynamic partition overwrite.  Days left
+    without rows are cleared by a static-partition `INSERT OVERWRITE` each,
+    since a dynamic overwrite never touches a partition it has no rows for.
+    Only the set of days with rows, bounded by `days`, reaches the driver."""
+    wanted = sorted(set(days))
+    rows = df.where(F.col("date").isin(*wanted)).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    present = {r["date"] for r in rows.select("date").distinct().collect()}
+    if present:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
+    empty = [d for d in wanted if d not in present]
+    if not empty:
+        return
     table = f"replace_{uuid.uuid4().hex}"
     cols = [f for f in schema.fields if f.name != "date"]
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols)
     spark.sql(f"CREATE TABLE {table} ({ddl}, `date` date) USING parquet PARTITIONED BY (`date`) LOCATION '{path}'")
     try:
-        view = f"{table}_rows"
-        df.select(*[F.col(f.name).cast(f.dataType) for f in cols], F.col("date")).createOrReplaceTempView(view)
-        names = ", ".join(f"`{f.name}`" for f in cols)
-        for day in days:
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in cols)
+        for day in empty:
             spark.sql(
                 f"INSERT OVERWRITE TABLE {table} PARTITION (`date` = DATE'{day.isoformat()}') "
-                f"SELECT {names} FROM {view} WHERE `date` = DATE'{day.isoformat()}'"
+                f"SELECT * FROM (SELECT {nothing}) WHERE false"
             )
-        spark.catalog.dropTempView(view)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")

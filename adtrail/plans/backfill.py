@@ -217,7 +217,7 @@ def backfill(
         W.replace_days(spark, spark.read.schema(REPORT_SCHEMA).parquet(stage), wh.report, REPORT_SCHEMA, days)
         _record(spark, wh, first, last, "report")
 
-    report = spark.read.schema(REPORT_SCHEMA).parquet(wh.report)
+    report = spark.read.schema(REPORT_SCHEMA).parquet(wh.report).select(*REPORT_SCHEMA.fieldNames())
     return report.where(F.col("date").between(F.lit(first), F.lit(last)))
 
 

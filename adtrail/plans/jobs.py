@@ -489,7 +489,7 @@ def metrics_append(spark: SparkSession, folder: str, day=LOAD_DAY) -> DataFrame:
     t = _t(spark, folder)
     wh = _warehouse(spark, t, "metrics")
     W.append(M.campaign_metrics(t.campaign_catalog, t.campaign_series, day), wh.metrics)
-    return spark.read.schema(METRICS_SCHEMA).parquet(wh.metrics)
+    return spark.read.schema(METRICS_SCHEMA).parquet(wh.metrics).select(*METRICS_SCHEMA.fieldNames())
 
 
 def report_append(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
@@ -497,7 +497,7 @@ def report_append(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame
     t = _t(spark, folder)
     wh = _warehouse(spark, t, "report", with_report=True)
     W.append(A.attribution_report(t.metric_history, t.web_sessions, t.bi_conversions, day), wh.report)
-    return spark.read.schema(REPORT_SCHEMA).parquet(wh.report)
+    return spark.read.schema(REPORT_SCHEMA).parquet(wh.report).select(*REPORT_SCHEMA.fieldNames())
 
 
 def report_replace_day(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
@@ -507,7 +507,7 @@ def report_replace_day(spark: SparkSession, folder: str, day=REPORT_DAY) -> Data
     d = A._day(day)
     fresh = A.attribution_report(t.metric_history, t.web_sessions, t.bi_conversions, d)
     W.replace_days(spark, fresh, wh.report, REPORT_SCHEMA, [d])
-    return spark.read.schema(REPORT_SCHEMA).parquet(wh.report)
+    return spark.read.schema(REPORT_SCHEMA).parquet(wh.report).select(*REPORT_SCHEMA.fieldNames())
 
 
 def metrics_dedupe_repair(spark: SparkSession, folder: str) -> DataFrame:
@@ -515,7 +515,7 @@ def metrics_dedupe_repair(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     root = BF.warehouse_root(spark, "dedupe")
     W.overwrite(U.dedupe(t.metric_history), f"{root}/metrics", ("date",))
-    return spark.read.schema(METRICS_SCHEMA).parquet(f"{root}/metrics")
+    return spark.read.schema(METRICS_SCHEMA).parquet(f"{root}/metrics").select(*METRICS_SCHEMA.fieldNames())
 
 
 def sessions_day_load(spark: SparkSession, folder: str) -> DataFrame:

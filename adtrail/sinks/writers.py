@@ -59,16 +59,20 @@ def replace_days(spark: SparkSession, df: DataFrame, path: str, schema: StructTy
     the rows of `df` for that day, possibly none; other days stay untouched.
     `df` must not read `path`.
 
-    Days with rows are written by one dynamic partition overwrite.  Days left
-    without rows are cleared by a static-partition `INSERT OVERWRITE` each,
-    since a dynamic overwrite never touches a partition it has no rows for.
-    Only the set of days with rows, bounded by `days`, reaches the driver."""
+    Days with rows are written by one dynamic partition overwrite.  Stored days
+    left without rows are cleared by a static-partition `INSERT OVERWRITE`
+    each, since a dynamic overwrite never touches a partition it has no rows
+    for.  Only sets of days, bounded by `days`, reach the driver."""
     wanted = sorted(set(days))
     rows = df.where(F.col("date").isin(*wanted)).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     present = {r["date"] for r in rows.select("date").distinct().collect()}
     if present:
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
-    empty = [d for d in wanted if d not in present]
+    missing = [d for d in wanted if d not in present]
+    if not missing:
+        return
+    stored = read_or_empty(spark, path, schema).where(F.col("date").isin(*missing))
+    empty = sorted({r["date"] for r in stored.select("date").distinct().collect()})
     if not empty:
         return
     table = f"replace_{uuid.uuid4().hex}"

@@ -72,7 +72,7 @@ def late_series_arrivals(series: DataFrame) -> DataFrame:
 def sessions_quality_daily(sessions: DataFrame) -> DataFrame:
     """Per session day string: rows, exact repeats, and rows whose start time
     (epoch seconds at UTC+9) falls on another day than the string names."""
-    local_day = F.to_date(F.timestamp_seconds(F.col("visitStartTime") + 9 * 3600).cast("timestamp_ntz"))
+    local_day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor((F.col("visitStartTime") + 9 * 3600) / 86400).cast("int"))
     off = F.coalesce(local_day != compact_day(F.col("date")), F.lit(True))
     per_row = sessions.groupBy(*sessions.columns).agg(
         F.count(F.lit(1)).alias("n"),

@@ -62,10 +62,14 @@ def catalog_full_refresh(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     return _conform(catalog).unionByName(added)
 
 
+def listed_as_catalog_rows(entries: DataFrame) -> DataFrame:
+    """Listing entries as catalog rows, last_edited read as wall time."""
+    return _conform(_as_catalog_rows(entries))
+
+
 def campaign_catalog_append(pages: DataFrame, catalog: DataFrame, day) -> DataFrame:
     """The catalog plus `day`'s new listing entries exactly as fetched, repeats included."""
-    added = _as_catalog_rows(new_campaigns(pages, catalog, day))
-    return _conform(catalog).unionByName(_conform(added))
+    return _conform(catalog).unionByName(listed_as_catalog_rows(new_campaigns(pages, catalog, day)))
 
 
 def _listed(pages: DataFrame) -> DataFrame:

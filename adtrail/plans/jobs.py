@@ -23,7 +23,7 @@ from adtrail.operators import metrics as M
 from adtrail.operators import totals as O
 from adtrail.operators import variations as V
 from adtrail.plans import backfill as BF
-from adtrail.schemas import METRIC_COLUMNS, METRICS_SCHEMA, REPORT_SCHEMA
+from adtrail.schemas import CATALOG_SCHEMA, METRIC_COLUMNS, METRICS_SCHEMA, REPORT_SCHEMA
 from adtrail.sinks import sessions as S
 from adtrail.sinks import writers as W
 from adtrail.sinks.writers import conform_to_push_layout
@@ -137,7 +137,11 @@ def missing_one_off_series(spark: SparkSession, folder: str, first=SPAN_FIRST, l
 
 
 def series_payload_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return V.series_payload_validation(_t(spark, folder).campaign_series)
+    """Statuses of all landed statistics responses; unusable ones are written to a quarantine table."""
+    t = _t(spark, folder)
+    rows = V.series_with_status(t.campaign_series)
+    W.append(rows.where(~F.col("status").isin("ok", "superseded")), f"{BF.warehouse_root(spark, 'quarantine')}/campaign_series", ())
+    return rows.select("id", "date", "fetched_at", "status")
 
 
 def late_series_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,19 +214,36 @@ def new_campaigns(spark: SparkSession, folder: str, day=LOAD_DAY) -> DataFrame:
     return K.new_campaigns(t.campaign_pages, t.campaign_catalog, day)
 
 
+def _append_to_catalog(spark: SparkSession, t: Tables, additions) -> DataFrame:
+    """Appends the rows `additions(stored)` computes from a stored copy of the
+    folder's catalog in one batch, and returns the stored catalog."""
+    wh = BF.Warehouse(BF.warehouse_root(spark, "catalog"))
+    W.overwrite(t.campaign_catalog.to(CATALOG_SCHEMA), wh.catalog)
+    stored = spark.read.schema(CATALOG_SCHEMA).parquet(wh.catalog)
+    stage = wh.staging()
+    W.overwrite(additions(stored), stage)
+    W.append(spark.read.schema(CATALOG_SCHEMA).parquet(stage), wh.catalog, ())
+    return spark.read.schema(CATALOG_SCHEMA).parquet(wh.catalog)
+
+
 def catalog_sync(spark: SparkSession, folder: str, day=LOAD_DAY) -> DataFrame:
+    """Appends the campaigns `day`'s incremental listing adds, once per id."""
     t = _t(spark, folder)
-    return K.catalog_sync(t.campaign_pages, t.campaign_catalog, day)
+    return _append_to_catalog(spark, t, lambda stored: K.new_catalog_rows(SP.incremental_entries(t.campaign_pages, day), stored))
 
 
 def catalog_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Appends every campaign of the full listings that the catalog lacks, once per id."""
     t = _t(spark, folder)
-    return K.catalog_full_refresh(t.campaign_pages, t.campaign_catalog)
+    return _append_to_catalog(
+        spark, t, lambda stored: K.new_catalog_rows(SP.list_entries(SP.full_fetches(t.campaign_pages)), stored)
+    )
 
 
 def campaign_catalog_append(spark: SparkSession, folder: str, day=LOAD_DAY) -> DataFrame:
+    """Appends `day`'s new listing entries exactly as fetched, repeats included."""
     t = _t(spark, folder)
-    return K.campaign_catalog_append(t.campaign_pages, t.campaign_catalog, day)
+    return _append_to_catalog(spark, t, lambda stored: K.listed_as_catalog_rows(K.new_campaigns(t.campaign_pages, stored, day)))
 
 
 def campaign_rename_update(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +279,11 @@ def recent_sends_by_channel(spark: SparkSession, folder: str, day=LOAD_DAY) -> D
 
 
 def details_payload_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return T.details_payload_validation(_t(spark, folder).campaign_details)
+    """Statuses of all landed details responses; unusable ones are written to a quarantine table."""
+    t = _t(spark, folder)
+    rows = T.details_with_status(t.campaign_details)
+    W.append(rows.where(F.col("status") != "ok"), f"{BF.warehouse_root(spark, 'quarantine')}/campaign_details", ())
+    return rows.select("id", "fetched_at", "status")
 
 
 def details_monotonic_update(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,3 +17,20 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     """
     packed = F.struct(*[c.alias(n) for n, c in columns.items()])
     return df.select("*", F.inline(F.array(packed)))
+
+
+_BUILT: dict[tuple[int, str], Column] = {}
+
+
+def built_once(name: str, build) -> Column:
+    """The column `build()` returns, built once per Spark context.
+
+    Decoding expressions are large trees whose construction from Python takes
+    thousands of calls into the JVM; they depend on column names only, so one
+    tree serves every plan of the session."""
+    from pyspark import SparkContext
+
+    key = (id(SparkContext._active_spark_context), name)
+    if key not in _BUILT:
+        _BUILT[key] = build()
+    return _BUILT[key]

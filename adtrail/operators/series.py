@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from adtrail.functions import counters as C
 from adtrail.functions.payloads import is_json_object, series
-from adtrail.functions.rows import evaluate_once
+from adtrail.functions.rows import built_once, evaluate_once
 from adtrail.functions.tags import CONTROL_GROUP, utm_tags, variation_utm_tag
 from adtrail.schemas import OUTCOME_COUNTERS, PUSH_FIELDS
 
@@ -122,8 +122,10 @@ def single_channel(parsed: DataFrame) -> DataFrame:
     entries = F.col("d0.messages")[channel]
     df = parsed.where(F.col("valid") & F.col("has_data") & (F.col("n_keys") == 1))
     df = df.withColumn("channel", channel)
-    df = evaluate_once(df, raw=F.transform(F.coalesce(entries, F.array()), _entry_cells))
-    df = evaluate_once(df, views=F.transform("raw", lambda r: _entry_view(r, F.col("channel")))).drop("raw")
+    raw = built_once("entry_cells", lambda: F.transform(F.coalesce(entries, F.array()), _entry_cells))
+    views = built_once("entry_views", lambda: F.transform("raw", lambda r: _entry_view(r, F.col("channel"))))
+    df = evaluate_once(df, raw=raw)
+    df = evaluate_once(df, views=views).drop("raw")
     handled = F.col("channel").isin(*HANDLED_CHANNELS)
     entry_void = F.exists("views", lambda v: v["void"])
     unhandled_void = F.exists("views", lambda v: ~v["control"])
@@ -201,13 +203,15 @@ def multi_channel(parsed: DataFrame) -> DataFrame:
     empties = F.transform("keys", lambda k: F.coalesce(F.size(messages[k]) == 0, F.lit(False)))
     stop = F.array_position(empties, True)
     walked = F.when(stop == 0, F.col("keys")).otherwise(F.slice(F.col("keys"), 1, (stop - 1).cast("int")))
-    df = evaluate_once(df, walk_raw=F.transform(walked, lambda k: _walk_cells(k, messages)))
-    df = evaluate_once(
-        df,
-        walk=F.transform("walk_raw", _walk_step),
-        oc=F.struct(*[C.cell(F.col(f"d0.{f}")).alias(f) for f in (*OUTCOME_COUNTERS, "revenue")]),
-    ).drop("walk_raw")
-    outcome_bad = _any([C.bad_string(F.col(f"oc.{f}")) for f in OUTCOME_COUNTERS]) | C.bad_number_string(F.col("oc.revenue"))
+    walk_raw = built_once("walk_cells", lambda: F.transform(walked, lambda k: _walk_cells(k, messages)))
+    walk = built_once("walk_steps", lambda: F.transform("walk_raw", _walk_step))
+    oc = built_once("outcome_cells", lambda: F.struct(*[C.cell(F.col(f"d0.{f}")).alias(f) for f in (*OUTCOME_COUNTERS, "revenue")]))
+    df = evaluate_once(df, walk_raw=walk_raw)
+    df = evaluate_once(df, walk=walk, oc=oc).drop("walk_raw")
+    outcome_bad = built_once(
+        "outcome_bad",
+        lambda: _any([C.bad_string(F.col(f"oc.{f}")) for f in OUTCOME_COUNTERS]) | C.bad_number_string(F.col("oc.revenue")),
+    )
     df = df.withColumn("multi_void", F.exists("walk", lambda s: s["void"]) | outcome_bad)
     for platform in ("ios_push", "android_push"):
         reached = F.get(F.filter("walk", _reached(platform)), 0)

@@ -123,3 +123,78 @@ def catalog_upsert(catalog: DataFrame, listed: DataFrame) -> DataFrame:
     pick = F.max(F.struct("last_edited", "listed", "name", "tags", "is_api_campaign")).alias("w")
     out = both.groupBy("id").agg(pick)
     return out.select("id", "w.name", "w.tags", "w.last_edited", "w.is_api_campaign").select(*CATALOG_COLUMNS)
+
+
+# Reference SQL (DuckDB) pieces over the landed list pages: kept entries and their wall times.
+# All catalog reference SQL below are templates for str.format.
+LIST_ENTRIES_SQL = """
+WITH stops AS (
+  SELECT fetch_id, min(page) AS stop FROM campaign_pages WHERE campaigns IS NULL OR len(campaigns) = 0 GROUP BY fetch_id),
+kept AS (SELECT p.* FROM campaign_pages p LEFT JOIN stops s USING (fetch_id) WHERE s.stop IS NULL OR p.page < s.stop),
+exploded AS (
+  SELECT fetch_id, fetched_at, edited_after, page, unnest(range(len(campaigns))) AS pos, unnest(campaigns) AS c FROM kept),
+entries AS (
+  SELECT fetch_id, fetched_at, edited_after, page, pos::INTEGER AS pos, c.id AS id, c.name AS name,
+    c.is_api_campaign AS is_api_campaign, c.tags AS tags, c.last_edited AS last_edited,
+    TRY_CAST(replace(nullif(regexp_extract(c.last_edited,
+      '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?)(Z|[+-][0-9]{{2}}:?[0-9]{{2}})?$', 1), ''),
+      'T', ' ') AS TIMESTAMP) AS ts
+  FROM exploded)
+"""
+
+_INCREMENTAL = """
+incremental AS (
+  SELECT * FROM entries WHERE edited_after IS NOT NULL AND fetched_at::DATE = DATE '{day}'
+    AND ts > DATE '{day}' - INTERVAL 2 DAY + INTERVAL 15 HOUR)
+"""
+_ENTRY_COLUMNS = "fetch_id, page, pos, id, name, is_api_campaign, tags, last_edited"
+_BEST = """
+SELECT id, arg_max(struct_pack(name := name, tags := tags, last_edited := ts, is_api_campaign := is_api_campaign),
+  struct_pack(t := coalesce(ts, TIMESTAMP '0001-01-01'), n := name)) AS w
+FROM fresh GROUP BY id
+"""
+
+# Reference SQL (DuckDB) of day `{day}`'s incremental listing.
+LIST_INCREMENTAL_SQL = LIST_ENTRIES_SQL + "," + _INCREMENTAL + f"SELECT {_ENTRY_COLUMNS} FROM incremental"
+
+# Reference SQL (DuckDB) of the entries of day `{day}`'s listing whose id the catalog lacks.
+NEW_CAMPAIGNS_SQL = (
+    LIST_ENTRIES_SQL + "," + _INCREMENTAL
+    + f"SELECT {_ENTRY_COLUMNS} FROM incremental WHERE id NOT IN (SELECT id FROM campaign_catalog WHERE id IS NOT NULL)"
+)
+
+# Reference SQL (DuckDB) of the catalog after day `{day}`'s sync.
+CATALOG_SYNC_SQL = (
+    LIST_ENTRIES_SQL + "," + _INCREMENTAL
+    + ", fresh AS (SELECT * FROM incremental WHERE id NOT IN (SELECT id FROM campaign_catalog WHERE id IS NOT NULL)), best AS ("
+    + _BEST + ") SELECT id, name, tags, last_edited, is_api_campaign FROM campaign_catalog "
+    "UNION ALL SELECT id, w.name, w.tags, w.last_edited, w.is_api_campaign FROM best"
+)
+
+# Reference SQL (DuckDB) of the catalog after a full refresh.
+CATALOG_FULL_REFRESH_SQL = (
+    LIST_ENTRIES_SQL
+    + ", fresh AS (SELECT * FROM entries WHERE edited_after IS NULL AND id NOT IN (SELECT id FROM campaign_catalog WHERE id IS NOT NULL)), best AS ("
+    + _BEST + ") SELECT id, name, tags, last_edited, is_api_campaign FROM campaign_catalog "
+    "UNION ALL SELECT id, w.name, w.tags, w.last_edited, w.is_api_campaign FROM best"
+)
+
+# Reference SQL (DuckDB) of the catalog with day `{day}`'s new entries appended as fetched.
+CATALOG_APPEND_SQL = (
+    LIST_ENTRIES_SQL + "," + _INCREMENTAL
+    + "SELECT id, name, tags, last_edited, is_api_campaign FROM campaign_catalog UNION ALL "
+    "SELECT id, name, tags, ts AS last_edited, is_api_campaign FROM incremental "
+    "WHERE id NOT IN (SELECT id FROM campaign_catalog WHERE id IS NOT NULL)"
+)
+
+# Reference SQL (DuckDB) of stored names that differ from the latest listing.
+STALE_NAMES_SQL = (
+    LIST_ENTRIES_SQL
+    + """, latest AS (
+  SELECT id, arg_max(struct_pack(name := name, ts := ts), struct_pack(t := ts, n := name)) AS w
+  FROM entries WHERE ts IS NOT NULL GROUP BY id)
+SELECT c.id, c.name AS stored_name, l.w.name AS listed_name, l.w.ts AS listed_edited
+FROM (SELECT DISTINCT id, name FROM campaign_catalog) c JOIN latest l ON c.id = l.id
+WHERE c.name IS NULL OR c.name <> l.w.name
+"""
+)

@@ -4,7 +4,7 @@ Each pipeline reads landed rows as a stream and keeps a result table current:
 
 * session and BI totals are streaming aggregations without a watermark, so a
   late row still updates its group; the state lives in the checkpoint and each
-  micro-batch rewrites the (small, per-group) result table;
+  micro-batch writes the (small, per-group) complete result as a new version;
 * statistics responses are appended to a response log, and the metric rows of
   every campaign-day touched by a micro-batch are rebuilt from the latest
   response of that day and replace the stored rows of that day;
@@ -43,6 +43,23 @@ def _run(query_writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def _publish_version(target: str):
+    """Micro-batch sink writing each complete result as a new version `target/v=<batch>`;
+    a replayed batch rewrites only its own version."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        W.overwrite(batch, f"{target}/v={batch_id}")
+
+    return publish
+
+
+def _read_latest(spark: SparkSession, target: str) -> DataFrame:
+    latest = _latest_version(spark, target)
+    if latest is None:
+        raise FileNotFoundError(f"no completed version under {target}")
+    return spark.read.parquet(latest)
+
+
 def session_kpis_stream(sessions: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Keeps per-day session KPIs per traffic-source triple at `target`."""
     src = F.col("trafficSource")
@@ -53,11 +70,8 @@ def session_kpis_stream(sessions: DataFrame, target: str, checkpoint: str) -> Da
         src["campaign"].alias("campaign"),
     ).agg(*session_kpi_columns())
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        W.overwrite(batch, target)
-
-    _run(totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
-    return sessions.sparkSession.read.parquet(target)
+    _run(totals.writeStream.outputMode("complete").foreachBatch(_publish_version(target)), checkpoint)
+    return _read_latest(sessions.sparkSession, target)
 
 
 def bi_daily_totals_stream(bi: DataFrame, target: str, checkpoint: str) -> DataFrame:
@@ -68,11 +82,8 @@ def bi_daily_totals_stream(bi: DataFrame, target: str, checkpoint: str) -> DataF
         F.sum("conversion_revenue").cast("bigint").alias("conversion_revenue"),
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        W.overwrite(batch, target)
-
-    _run(totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
-    return bi.sparkSession.read.parquet(target)
+    _run(totals.writeStream.outputMode("complete").foreachBatch(_publish_version(target)), checkpoint)
+    return _read_latest(bi.sparkSession, target)
 
 
 def series_metrics_stream(series: DataFrame, catalog: DataFrame, target: str, checkpoint: str) -> DataFrame:

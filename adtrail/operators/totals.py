@@ -116,3 +116,44 @@ SELECT date, rank, id, original_name, utm_campaign_name, GA_revenue FROM (
   FROM (SELECT DISTINCT * FROM report_history) WHERE GA_revenue IS NOT NULL)
 WHERE rank <= 10
 """
+
+
+def channel_funnel_daily(metrics: DataFrame) -> DataFrame:
+    """Per day and stored channel label, the send-to-conversion funnel of the stored
+    metrics (repeated loads counted once): sends (flat and both push platforms),
+    deliveries, unique opens, unique clicks and conversions, with each step's rate
+    over the step before it (NULL when the earlier step is 0)."""
+    rows = dedupe(metrics)
+    out = rows.groupBy("date", "channel").agg(
+        F.sum(_all_sent()).cast("bigint").alias("sent"),
+        F.sum(_zero("delivered")).cast("bigint").alias("delivered"),
+        F.sum(_zero("unique_opens")).cast("bigint").alias("unique_opens"),
+        F.sum(_zero("unique_clicks")).cast("bigint").alias("unique_clicks"),
+        F.sum(_zero("conversions")).cast("bigint").alias("conversions"),
+    )
+
+    def step(num: str, den: str):
+        return F.when(F.col(den) != 0, F.col(num) / F.col(den)).cast("double")
+
+    return out.select(
+        "date", "channel", "sent", "delivered", "unique_opens", "unique_clicks", "conversions",
+        step("delivered", "sent").alias("delivery_rate"),
+        step("unique_opens", "delivered").alias("open_rate"),
+        step("unique_clicks", "unique_opens").alias("click_through_rate"),
+        step("conversions", "sent").alias("conversion_rate"),
+    )
+
+
+# Reference SQL (DuckDB) of the daily funnel per channel label.
+CHANNEL_FUNNEL_DAILY_SQL = f"""
+WITH t AS (
+  SELECT date, channel, sum({_SENT_SQL})::BIGINT AS sent, sum(coalesce(delivered, 0))::BIGINT AS delivered,
+    sum(coalesce(unique_opens, 0))::BIGINT AS unique_opens, sum(coalesce(unique_clicks, 0))::BIGINT AS unique_clicks,
+    sum(coalesce(conversions, 0))::BIGINT AS conversions
+  FROM (SELECT DISTINCT * FROM metric_history) GROUP BY date, channel)
+SELECT *, CASE WHEN sent <> 0 THEN delivered / sent END AS delivery_rate,
+  CASE WHEN delivered <> 0 THEN unique_opens / delivered END AS open_rate,
+  CASE WHEN unique_opens <> 0 THEN unique_clicks / unique_opens END AS click_through_rate,
+  CASE WHEN sent <> 0 THEN conversions / sent END AS conversion_rate
+FROM t
+"""

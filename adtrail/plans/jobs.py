@@ -549,3 +549,7 @@ def sessions_day_load(spark: SparkSession, folder: str) -> DataFrame:
     root = BF.warehouse_root(spark, "sessions")
     S.load_sessions(t.web_sessions, f"{root}/web_sessions", f"{root}/quarantine")
     return S.read_loaded(spark, f"{root}/web_sessions")
+
+
+def channel_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return O.channel_funnel_daily(_t(spark, folder).metric_history)

@@ -72,3 +72,10 @@ def test_rename_update_records_each_rename_in_edit_order(spark):
     assert got["c1"]["name"] == "newer" and got["c1"]["tags"] == ["crm", "Name changes: old", "Name changes: new"]
     assert got["c1"]["last_edited"] == dt.datetime(2024, 3, 1, 12, 0, 0, 500000)
     assert got["c2"]["name"] == "renamed" and got["c2"]["tags"] is None and got["c2"]["is_api_campaign"] is True
+
+
+def test_absent_catalog_reads_as_empty(spark, scratch_dir):
+    from adtrail.sources.catalog import catalog_scan, read_catalog
+
+    df = catalog_scan(read_catalog(spark, f"{scratch_dir}/no_such_table"))
+    assert df.columns == ["id", "name"] and df.count() == 0

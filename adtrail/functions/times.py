@@ -30,6 +30,18 @@ def iso_wall_time(text: Column) -> Column:
     return F.when(local != "", local.try_cast("timestamp_ntz"))
 
 
+def utc_send_time(text: Column) -> Column:
+    """Send time with its UTC offset applied: an ISO time with optional fractions
+    and a `Z`, `+HH:MM` or `-HH:MM` suffix (none means UTC) as UTC wall time."""
+    pattern = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)(Z|([+-])([0-9]{2}):?([0-9]{2}))?$"
+    local = F.regexp_extract(text, pattern, 1)
+    sign = F.when(F.regexp_extract(text, pattern, 4) == "-", F.lit(-1)).otherwise(F.lit(1))
+    hours = F.coalesce(F.regexp_extract(text, pattern, 5).try_cast("int"), F.lit(0))
+    minutes = F.coalesce(F.regexp_extract(text, pattern, 6).try_cast("int"), F.lit(0))
+    shift = F.make_dt_interval(F.lit(0), sign * hours, sign * minutes)
+    return F.when(local != "", local.try_cast("timestamp_ntz") - shift)
+
+
 def at_hour(day: Column, days_before: int, hour: int = DAY_START_HOUR) -> Column:
     """Wall time `hour`:00 on `day - days_before`."""
     base = F.date_sub(day, days_before).cast("timestamp_ntz")

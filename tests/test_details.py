@@ -82,3 +82,21 @@ def test_details_validation_statuses(spark):
     ]
     got = {r["id"]: r["status"] for r in T.details_payload_validation(details(spark, rows)).collect()}
     assert got == {"a": "null_payload", "b": "invalid_json", "c": "no_channels", "d": "bad_last_sent", "e": "ok"}
+
+
+def test_business_day_options(spark):
+    f = dt.datetime(2024, 1, 6)
+    rows = [
+        ("local", f, {"last_sent": "2024-01-05T20:00:00+09:00", "channels": ["email"]}),
+        ("bound", f, {"last_sent": "2024-01-04T15:00:00+00:00", "channels": ["email"]}),
+        ("frac", f, {"last_sent": "2024-01-05T01:00:00.250Z", "channels": ["email"]}),
+    ]
+    df = details(spark, rows)
+    plain = sorted(r["id"] for r in T.sent_in_business_day(df, DAY).collect())
+    shifted = {r["id"]: r["last_sent"] for r in T.sent_in_business_day(df, DAY, apply_offsets=True, include_start=True).collect()}
+    assert plain == []
+    assert shifted == {
+        "local": dt.datetime(2024, 1, 5, 11),
+        "bound": dt.datetime(2024, 1, 4, 15),
+        "frac": dt.datetime(2024, 1, 5, 1, 0, 0, 250000),
+    }

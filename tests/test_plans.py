@@ -36,3 +36,17 @@ def test_metrics_scan_filters_the_day(spark, sf001):
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(date,2024-03-12\)", text)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from compare import spark_rows
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append((spark_rows(jobs.report_date_range(spark, sf001)), spark_rows(jobs.union_channel_rows(spark, sf001))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]

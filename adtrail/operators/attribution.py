@@ -29,12 +29,12 @@ from adtrail.schemas import (
 SESSION_KPIS = ("GA_visit", "GA_bounces", "GA_transaction", "GA_revenue")
 
 
-def _day(value) -> _dt.date:
+def as_day(value) -> _dt.date:
     return value if isinstance(value, _dt.date) else _dt.date.fromisoformat(str(value))
 
 
 def _compact(value) -> str:
-    return _day(value).strftime("%Y%m%d")
+    return as_day(value).strftime("%Y%m%d")
 
 
 def sessions_between(sessions: DataFrame, first, last) -> DataFrame:
@@ -47,11 +47,11 @@ def sessions_between(sessions: DataFrame, first, last) -> DataFrame:
 
 
 def metrics_between(metrics: DataFrame, first, last) -> DataFrame:
-    return metrics.where(F.col("date").between(F.lit(_day(first)), F.lit(_day(last))))
+    return metrics.where(F.col("date").between(F.lit(as_day(first)), F.lit(as_day(last))))
 
 
 def bi_between(bi: DataFrame, first, last) -> DataFrame:
-    return bi.where(F.col("date").between(F.lit(_day(first)), F.lit(_day(last))))
+    return bi.where(F.col("date").between(F.lit(as_day(first)), F.lit(as_day(last))))
 
 
 def session_kpi_columns() -> list[Column]:
@@ -176,7 +176,7 @@ def _left_join_skew_safe(left: DataFrame, right: DataFrame, on: Column, right_ke
 
 def session_attribution_join(metrics: DataFrame, sessions: DataFrame, day) -> DataFrame:
     """One day's metric rows left-joined to that day's sessions on the three UTM tags."""
-    left = metrics.where(F.col("date") == F.lit(_day(day))).select(*METRIC_JOIN_COLUMNS)
+    left = metrics.where(F.col("date") == F.lit(as_day(day))).select(*METRIC_JOIN_COLUMNS)
     right = sessions.where(F.col("date") == _compact(day)).select(
         F.col("trafficSource.source").alias("s_source"),
         F.col("trafficSource.medium").alias("s_medium"),
@@ -199,8 +199,8 @@ def session_attribution_join(metrics: DataFrame, sessions: DataFrame, day) -> Da
 
 def bi_attribution_join(metrics: DataFrame, bi: DataFrame, day) -> DataFrame:
     """One day's metric rows left-joined to that day's BI rows on source and campaign tag."""
-    left = metrics.where(F.col("date") == F.lit(_day(day))).select(*METRIC_JOIN_COLUMNS)
-    right = bi.where(F.col("date") == F.lit(_day(day))).select(
+    left = metrics.where(F.col("date") == F.lit(as_day(day))).select(*METRIC_JOIN_COLUMNS)
+    right = bi.where(F.col("date") == F.lit(as_day(day))).select(
         F.col("chnl_no").alias("b_source"),
         F.col("chnl_detail_no_num").alias("b_campaign"),
         "conversion",

@@ -33,7 +33,6 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType, Tim
 from adtrail.functions.tags import ONE_OFF_PATTERN
 from adtrail.functions.times import iso_wall_time, list_cutoff
 from adtrail.operators import attribution as A
-from adtrail.operators import catalog as K
 from adtrail.operators import metrics as M
 from adtrail.schemas import CATALOG_SCHEMA, METRICS_SCHEMA, REPORT_SCHEMA
 from adtrail.sinks import writers as W
@@ -49,7 +48,6 @@ PROGRESS_SCHEMA = StructType(
         StructField("done_at", TimestampNTZType()),
     ]
 )
-STEPS = ("catalog", "metrics", "report")
 
 
 class StopRequested(RuntimeError):

@@ -529,7 +529,7 @@ def report_replace_day(spark: SparkSession, folder: str, day=REPORT_DAY) -> Data
     """Replaces one day of a copy of the stored report with a freshly built report."""
     t = _t(spark, folder)
     wh = _warehouse(spark, t, "report", with_report=True)
-    d = A._day(day)
+    d = A.as_day(day)
     fresh = A.attribution_report(t.metric_history, t.web_sessions, t.bi_conversions, d)
     W.replace_days(spark, fresh, wh.report, REPORT_SCHEMA, [d])
     return spark.read.schema(REPORT_SCHEMA).parquet(wh.report).select(*REPORT_SCHEMA.fieldNames())

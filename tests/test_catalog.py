@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
-from pyspark.sql import functions as F
 
 from adtrail import Tables
 from adtrail.operators import catalog as K

@@ -365,10 +365,6 @@ def ordered_report(spark: SparkSession, folder: str) -> DataFrame:
     return U.ordered_report(_t(spark, folder).report_history)
 
 
-def metrics_dedupe(spark: SparkSession, folder: str) -> DataFrame:
-    return U.dedupe(_t(spark, folder).metric_history)
-
-
 def sessions_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
     return U.sessions_quality_daily(_t(spark, folder).web_sessions)
 

@@ -437,3 +437,11 @@ WHERE NOT EXISTS (SELECT 1 FROM metric_history m WHERE m.date = b.date AND m.utm
   AND m.utm_campaign_name = b.chnl_detail_no_num)
 GROUP BY b.date
 """
+
+# Reference SQL (DuckDB) of the stored report with day `{first}` (= `{last}`) rebuilt and appended.
+REPORT_APPEND_SQL = "SELECT * FROM report_history UNION ALL (" + REPORT_DATE_RANGE_SQL + ")"
+
+# Reference SQL (DuckDB) of the stored report with day `{first}` (= `{last}`) replaced.
+REPORT_REPLACE_DAY_SQL = (
+    "SELECT * FROM report_history WHERE date <> DATE '{first}' UNION ALL (" + REPORT_DATE_RANGE_SQL + ")"
+)

@@ -20,3 +20,10 @@ def load_sessions(sessions: DataFrame, path: str, quarantine: str) -> None:
 def read_loaded(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.parquet(path)
     return df.select("day", "fullVisitorId", "visitId", "visitStartTime", "date", "trafficSource", "totals")
+
+
+# Reference SQL (DuckDB) of the loaded sessions: valid day strings only, with the day as a date.
+SESSIONS_DAY_LOAD_SQL = """
+SELECT try_strptime(date, '%Y%m%d')::DATE AS day, fullVisitorId, visitId, visitStartTime, date, trafficSource, totals
+FROM web_sessions WHERE regexp_full_match(date, '[0-9]{8}') AND try_strptime(date, '%Y%m%d') IS NOT NULL
+"""

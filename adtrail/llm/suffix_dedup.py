@@ -27,15 +27,20 @@ class SuffixSorter:
 
     def __init__(self, text: np.ndarray, window: int, owner: np.ndarray):
         self.text, self.window, self.owner, self.hash = text, window, owner, PrefixHash(text)
+        self.whole = self.hash.grams(window)
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the common extension of suffixes `a` and `b`, up to the window."""
-        low, high = np.zeros(len(a), np.int64), np.full(len(a), self.window)
-        while (low < high).any():
+        length = np.full(len(a), self.window)
+        differ = np.flatnonzero(self.whole[a] != self.whole[b])
+        a, b = a[differ], b[differ]
+        low, high = np.zeros(len(a), np.int64), np.full(len(a), self.window - 1)
+        for _ in range(self.window.bit_length()):
             mid = (low + high + 1) // 2
             same = self.hash.of(a, a + mid) == self.hash.of(b, b + mid)
             low, high = np.where(same, mid, low), np.where(same, high, mid - 1)
-        return low
+        length[differ] = low
+        return length
 
     def before(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether suffix `a` comes before suffix `b`."""
@@ -72,7 +77,7 @@ class SuffixSorter:
 
     def equal(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether the first `window` bytes are the same: by hash, then byte by byte."""
-        same = self.hash.of(a, a + self.window) == self.hash.of(b, b + self.window)
+        same = self.whole[a] == self.whole[b]
         step, likely = np.arange(self.window), np.flatnonzero(same)
         for i in range(0, len(likely), VERIFIED_AT_ONCE):
             part = likely[i : i + VERIFIED_AT_ONCE]
@@ -109,7 +114,11 @@ def suffix_matcher(window: int):
     return match
 
 
-def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(characters: bool):
+    return lambda batches: _pieces_left(batches, characters)
+
+
+def _pieces_left(batches: Iterable[pa.RecordBatch], characters: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans = batch.column("spans")
         edges, start, stop = spans.offsets.to_numpy(), spans.values.field("start").to_numpy(), spans.values.field("stop").to_numpy()
@@ -117,23 +126,26 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, body in enumerate(batch.column("body")):
             text, part = body.as_py(), slice(edges[i], edges[i + 1])
             low, high = merged(start[part], np.minimum(stop[part], len(text)))
-            pieces = zip([0, *high.tolist()], [*low.tolist(), len(text)])
-            kept.append(b"".join([text[a:b] for a, b in pieces]))
+            pieces = [text[a:b] for a, b in zip([0, *high.tolist()], [*low.tolist(), len(text)])]
+            kept.append("".join([x.decode(errors="ignore") for x in pieces]) if characters else b"".join(pieces))
             total.append(len(text))
-            removed.append(len(text) - len(kept[-1]))
+            removed.append(len(text) - sum(map(len, pieces)))
             runs.append(len(low))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (total, removed, runs))],
+            [batch.column("doc_id"), pa.array(kept, pa.string() if characters else pa.binary()), *(pa.array(x, pa.int64()) for x in (total, removed, runs))],
             ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"],
         )
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text", characters: bool = False
+) -> DataFrame:
     """Each document without the bytes that a `window`-byte string covers which
     also starts in a document with a smaller id.
 
     Returns `doc_id`, the remaining bytes as `kept`, and the numbers of bytes,
-    removed bytes and removed stretches.  Strings never cross documents and are
+    removed bytes and removed stretches.  With `characters`, `kept` is text, without
+    the characters that lost some of their bytes.  Strings never cross documents and are
     judged on the input, not on what is left.  A null text counts as empty and
     is returned so; other columns are ignored.  Ids name texts: rows that repeat
     an id and its text get the same result, rows with a null id are left out."""
@@ -142,7 +154,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, id_column: str = "d
         F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("body"),
     ).where(F.col("doc_id").isNotNull())
     found = repeated_spans(texts, Unit(words=False, window=window, gram=max(1, window * 2 // 5)), suffix_matcher(window))
-    return found.mapInArrow(_cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    kind = "string" if characters else "binary"
+    return found.mapInArrow(_cut(characters), f"doc_id long, kept {kind}, n_bytes long, n_removed long, n_spans long")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

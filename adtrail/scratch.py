@@ -34,3 +34,11 @@ def cut(frame: DataFrame) -> DataFrame:
     loss of an executor repeats the work."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """As `cut`, but written as a table, whose size Spark then knows when it
+    chooses how to join."""
+    path = new_folder(frame.sparkSession, "stored")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

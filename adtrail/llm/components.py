@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from adtrail.scratch import cut
 
 
+ONE_TASK = 500_000
+
+
 def _forest(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The components that the links of one partition make up: each node with its smallest one."""
     root: dict[int, int] = {}
@@ -35,15 +38,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round first replaces the links of a partition by stars, then every node
     joins the neighbour (or itself) with the smallest hash, and the links are
     redrawn between the joined nodes.  The hash order changes from round to round,
-    so that chains shrink by a constant factor too.  Links that fit into one
-    partition need no round."""
+    so that chains shrink by a constant factor too.  `ONE_TASK` links or fewer are
+    finished by one task."""
     links = cut(links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a <> b").distinct())
     hooks: list[DataFrame] = []
-    while not links.isEmpty():
-        stars = links.mapInPandas(_forest, "id long, to long")
-        if links.rdd.getNumPartitions() == 1:
-            hooks.append(cut(stars))
+    while left := links.count():
+        if left <= ONE_TASK:
+            hooks.append(cut(links.coalesce(1).mapInPandas(_forest, "id long, to long")))
             break
+        stars = links.mapInPandas(_forest, "id long, to long")
         order = lambda node: F.struct(F.xxhash64(F.lit(len(hooks)), node).alias("h"), node.alias("to"))
         links = cut(stars.where("id <> to").select(F.col("to").alias("a"), F.col("id").alias("b")).distinct())
         both = links.union(links.select("b", "a"))

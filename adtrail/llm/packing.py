@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import bisect
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,21 +26,43 @@ from adtrail.llm.numbering import numbered
 from adtrail.llm.tokens import WordEncoder
 
 
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")  # letters with one lower case each, which no neighbour alters
+
+
 def _parts(word: str) -> tuple[str, ...]:
     """A plain word in lower case and the mark that ends it, which are tokens of
     their own; anything else stays whole."""
     body = word[:-1] if word[-1:] in (".", ",") else word
-    if body.isascii() and body.isalpha():
+    if LATIN.fullmatch(body):
         return (body.lower(), word[len(body) :]) if body != word else (body.lower(),)
     return (word,)
 
 
+def _word_ids(tokenizer, last: np.ndarray, words: list[str]) -> list[bytes]:
+    """The ids of each word.  Words of letters end with a token that closes a word
+    (`last`, by id), so that many can be encoded as one text and told apart again."""
+    found: dict[str, bytes] = {}
+    plain = [x for x in words if x.isalpha()]
+    for at in range(0, len(plain), 1_000):
+        group = plain[at : at + 1_000]
+        ids = np.array(tokenizer.encode(" ".join(group), add_special_tokens=False).ids, "<u4")
+        stop, data = 4 * (np.flatnonzero(last[ids]) + 1), ids.tobytes()
+        if len(stop) == len(group):
+            found.update(zip(group, [data[a:b] for a, b in zip([0, *stop[:-1].tolist()], stop.tolist())]))
+    rest = [x for x in words if x not in found]
+    found.update(zip(rest, [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(rest, add_special_tokens=False)]))
+    return [found[x] for x in words]
+
+
 @cache
 def _encoder(definition: str) -> WordEncoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    return WordEncoder(lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)], _parts)
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    last = np.zeros(max(vocabulary.values()) + 1, bool)
+    last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    return WordEncoder(lambda words: _word_ids(tokenizer, last, words), _parts)
 
 
 def _pieces(definition, capacity: int, end: int):

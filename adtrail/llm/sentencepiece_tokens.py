@@ -89,7 +89,7 @@ class PieceModel:
 
     @cached_property
     def encoder(self) -> WordEncoder:
-        return WordEncoder(lambda words: [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        return WordEncoder(lambda words: [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)])
 
     @cached_property
     def spaced(self) -> bool:

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from adtrail.llm.components import connected_components
 from adtrail.llm.embedding_dedup import near_duplicate_vectors
@@ -27,7 +28,9 @@ def classes(ids, links) -> dict:
     return {i: top(i) for i in ids}
 
 
-def test_components_of_chains_stars_and_loops(spark):
+@pytest.mark.parametrize("one_task", [0, 500_000])
+def test_components_of_chains_stars_and_loops(spark, monkeypatch, one_task):
+    monkeypatch.setattr("adtrail.llm.components.ONE_TASK", one_task)
     rng = random.Random(3)
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 150)] + [(200, 200), (300, 301), (301, 300)]
     links += [(rng.randint(400, 480), rng.randint(400, 480)) for _ in range(60)]

@@ -41,8 +41,8 @@ def report_duplicate_audit(report: DataFrame, after) -> DataFrame:
 
 
 def ordered_report(report: DataFrame) -> DataFrame:
-    """The stored report in date order (a range-partitioned sort)."""
-    return report.orderBy("date")
+    """The stored report in date order; ids order a day, so that a large day can be split."""
+    return report.orderBy("date", "id", "original_name")
 
 
 def dedupe(df: DataFrame) -> DataFrame:

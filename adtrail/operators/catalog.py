@@ -81,7 +81,7 @@ def campaign_rename_update(catalog: DataFrame, pages: DataFrame) -> DataFrame:
     """Applies every listed edit of a stored campaign in edit order (ties by name):
     each sets name and last_edited, and a changed name first records the old
     one in tags.  Ids never listed are unchanged; nothing is inserted."""
-    listed = _listed(pages).join(catalog.select("id").distinct(), "id", "left_semi")
+    listed = _listed(pages).select("id", "ts", "name").distinct().join(catalog.select("id").distinct(), "id", "left_semi")
     edits = listed.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("ts", "name"))).alias("edits"))
     rows = catalog.join(edits, "id", "left")
     start = F.struct(F.col("name").alias("cur"), F.col("tags").alias("tags"))

@@ -15,15 +15,16 @@ whole range runs as one set of DataFrame jobs:
    stored day, a day without rows included.
 
 Every step is idempotent (an anti join on ids, a replacement keyed by
-`(date, id)`, a day replacement), and each completed step is recorded in a
-progress table, so a stopped run resumed from D1 or from any step leaves the
-same tables as an uninterrupted one.
+`(date, id)`, a day replacement).  A progress table records each finished day
+and step of a run, so a stopped run goes on where it ended and leaves the same
+tables as an uninterrupted one.  After a finished run, a call for the same days
+loads them again.  The ledger belongs to its range: what one range adds counts
+as stored for every other.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,13 +36,24 @@ from adtrail.functions.times import iso_wall_time, list_cutoff
 from adtrail.operators import attribution as A
 from adtrail.operators import metrics as M
 from adtrail.schemas import CATALOG_SCHEMA, METRICS_SCHEMA, REPORT_SCHEMA
+from adtrail.scratch import new_folder
 from adtrail.sinks import writers as W
 from adtrail.sources.landed import latest_series
 from adtrail.sources.pages import list_entries
 
-LEDGER_SCHEMA = StructType([StructField("id", StringType()), StructField("added_on", DateType())])
+STEPS = ("catalog", "metrics", "report")
+LEDGER_SCHEMA = StructType(
+    [
+        StructField("id", StringType()),
+        StructField("added_on", DateType()),
+        StructField("first", DateType()),
+        StructField("last", DateType()),
+    ]
+)
 PROGRESS_SCHEMA = StructType(
     [
+        StructField("run", StringType()),
+        StructField("day", DateType()),
         StructField("first", DateType()),
         StructField("last", DateType()),
         StructField("step", StringType()),
@@ -98,8 +110,9 @@ def bootstrap(spark: SparkSession, wh: Warehouse, catalog: DataFrame, metrics: D
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at `path` to the end."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
 
@@ -147,15 +160,21 @@ def reloaded_metrics(catalog: DataFrame, ledger: DataFrame, series: DataFrame, f
     return M.flatten(named_series)
 
 
-def _done_steps(spark: SparkSession, wh: Warehouse, first: dt.date, last: dt.date) -> set[str]:
+def _open_run(spark: SparkSession, wh: Warehouse, days: list[dt.date]) -> tuple[str, set[tuple[dt.date, str]]]:
+    """The range's last run and its finished days and steps; a new run if that one is finished."""
     log = W.read_or_empty(spark, wh.progress, PROGRESS_SCHEMA)
-    rows = log.where((F.col("first") == F.lit(first)) & (F.col("last") == F.lit(last))).select("step").distinct()
-    return {r["step"] for r in rows.collect()}
+    own = log.where((F.col("first") == F.lit(days[0])) & (F.col("last") == F.lit(days[-1])))
+    latest = own.groupBy("run").agg(F.max("done_at").alias("at")).orderBy(F.desc("at")).first()
+    if latest:
+        done = {(r["day"], r["step"]) for r in own.where(F.col("run") == latest["run"]).select("day", "step").collect()}
+        if len(done) < len(days) * len(STEPS):
+            return latest["run"], done
+    return uuid.uuid4().hex, set()
 
 
-def _record(spark: SparkSession, wh: Warehouse, first: dt.date, last: dt.date, step: str) -> None:
-    row = spark.createDataFrame([(first, last, step)], "first date, last date, step string")
-    W.append(row.withColumn("done_at", F.localtimestamp()), wh.progress, ())
+def _record(spark: SparkSession, wh: Warehouse, run: str, span: tuple[dt.date, dt.date], days: list[dt.date], step: str) -> None:
+    rows = spark.createDataFrame([(run, day, *span, step) for day in days], "run string, day date, first date, last date, step string")
+    W.append(rows.withColumn("done_at", F.localtimestamp()).coalesce(1), wh.progress, ())
 
 
 def _replace_metric_rows(spark: SparkSession, wh: Warehouse, reloaded_path: str, days: list[dt.date]) -> None:
@@ -168,6 +187,36 @@ def _replace_metric_rows(spark: SparkSession, wh: Warehouse, reloaded_path: str,
     W.replace_days(spark, spark.read.schema(METRICS_SCHEMA).parquet(stage), wh.metrics, METRICS_SCHEMA, days)
 
 
+def _own_ledger(spark: SparkSession, wh: Warehouse, span: tuple[dt.date, dt.date]) -> DataFrame:
+    ledger = W.read_or_empty(spark, wh.ledger, LEDGER_SCHEMA)
+    return ledger.where((F.col("first") == F.lit(span[0])) & (F.col("last") == F.lit(span[1]))).select("id", "added_on")
+
+
+def _sync_catalog(spark: SparkSession, wh: Warehouse, pages: DataFrame, span: tuple[dt.date, dt.date], days: list[dt.date]) -> None:
+    catalog = spark.read.schema(CATALOG_SCHEMA).parquet(wh.catalog)
+    stage = wh.staging()
+    W.overwrite(catalog_additions(pages, catalog, days[0], days[-1]), stage)
+    added = spark.read.parquet(stage)
+    fresh = added.join(_own_ledger(spark, wh, span), "id", "left_anti")
+    W.append(fresh.select("id", "added_on", F.lit(span[0]).alias("first"), F.lit(span[1]).alias("last")), wh.ledger, ())
+    absent = added.join(spark.read.schema(CATALOG_SCHEMA).parquet(wh.catalog).select("id"), "id", "left_anti")
+    W.append(absent.select(*CATALOG_SCHEMA.fieldNames()).to(CATALOG_SCHEMA), wh.catalog, ())
+
+
+def _reload_metrics(spark: SparkSession, wh: Warehouse, series: DataFrame, span: tuple[dt.date, dt.date], days: list[dt.date]) -> None:
+    catalog = spark.read.schema(CATALOG_SCHEMA).parquet(wh.catalog)
+    stage = wh.staging()
+    W.overwrite(reloaded_metrics(catalog, _own_ledger(spark, wh, span), series, days[0], days[-1]), stage, ("date",))
+    _replace_metric_rows(spark, wh, stage, days)
+
+
+def _rebuild_report(spark: SparkSession, wh: Warehouse, sessions: DataFrame, bi: DataFrame, days: list[dt.date]) -> None:
+    store = spark.read.schema(METRICS_SCHEMA).parquet(wh.metrics)
+    stage = wh.staging()
+    W.overwrite(A.report_date_range(store, sessions, bi, days[0], days[-1]), stage, ("date",))
+    W.replace_days(spark, spark.read.schema(REPORT_SCHEMA).parquet(stage), wh.report, REPORT_SCHEMA, days)
+
+
 def backfill(
     spark: SparkSession,
     wh: Warehouse,
@@ -177,57 +226,31 @@ def backfill(
     bi: DataFrame,
     first: dt.date,
     last: dt.date,
-    stop_after: str | None = None,
+    stop_after: str | tuple[dt.date, str] | None = None,
 ) -> DataFrame:
     """Runs (or resumes) the backfill of `[first, last]` against the warehouse and
-    returns the rebuilt report days.  `stop_after` ends the run after that step."""
-    days = days_between(first, last)
-    done = _done_steps(spark, wh, first, last)
-
-    if "catalog" not in done:
-        catalog = spark.read.schema(CATALOG_SCHEMA).parquet(wh.catalog)
-        stage = wh.staging()
-        W.overwrite(catalog_additions(pages, catalog, first, last), stage)
-        added = spark.read.parquet(stage)
-        ledger_now = W.read_or_empty(spark, wh.ledger, LEDGER_SCHEMA)
-        W.append(added.join(ledger_now.select("id"), "id", "left_anti").select("id", "added_on"), wh.ledger, ())
-        fresh = added.join(spark.read.schema(CATALOG_SCHEMA).parquet(wh.catalog).select("id"), "id", "left_anti")
-        W.append(fresh.select(*CATALOG_SCHEMA.fieldNames()).to(CATALOG_SCHEMA), wh.catalog, ())
-        _record(spark, wh, first, last, "catalog")
-    if stop_after == "catalog":
-        raise StopRequested("catalog")
-
-    if "metrics" not in done:
-        catalog = spark.read.schema(CATALOG_SCHEMA).parquet(wh.catalog)
-        ledger = W.read_or_empty(spark, wh.ledger, LEDGER_SCHEMA)
-        stage = wh.staging()
-        W.overwrite(reloaded_metrics(catalog, ledger, series, first, last), stage, ("date",))
-        _replace_metric_rows(spark, wh, stage, days)
-        _record(spark, wh, first, last, "metrics")
-    if stop_after == "metrics":
-        raise StopRequested("metrics")
-
-    if "report" not in done:
-        store = spark.read.schema(METRICS_SCHEMA).parquet(wh.metrics)
-        report = A.report_date_range(store, sessions, bi, first, last)
-        stage = wh.staging()
-        W.overwrite(report, stage, ("date",))
-        W.replace_days(spark, spark.read.schema(REPORT_SCHEMA).parquet(stage), wh.report, REPORT_SCHEMA, days)
-        _record(spark, wh, first, last, "report")
+    returns the rebuilt report days.  `stop_after` ends the run after that step,
+    or after a day's step with all that comes before it."""
+    days, span = days_between(first, last), (first, last)
+    run, done = _open_run(spark, wh, days)
+    until, final = stop_after if isinstance(stop_after, tuple) else (last, stop_after)
+    work = {
+        "catalog": lambda days: _sync_catalog(spark, wh, pages, span, days),
+        "metrics": lambda days: _reload_metrics(spark, wh, series, span, days),
+        "report": lambda days: _rebuild_report(spark, wh, sessions, bi, days),
+    }
+    for step in STEPS:
+        open_days = [d for d in days if d <= until and (d, step) not in done]
+        if open_days:
+            work[step](open_days)
+            _record(spark, wh, run, span, open_days, step)
+        if step == final:
+            raise StopRequested(step)
 
     report = spark.read.schema(REPORT_SCHEMA).parquet(wh.report).select(*REPORT_SCHEMA.fieldNames())
     return report.where(F.col("date").between(F.lit(first), F.lit(last)))
 
 
 def warehouse_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for stored tables under the session's checkpoint folder.
-
-    The checkpoint folder is the cluster's shared storage; a local session
-    without one gets a temporary folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        import tempfile
-
-        base = tempfile.mkdtemp(prefix="adtrail-")
-        spark.sparkContext.setCheckpointDir(base)
-    return os.path.join(str(base), f"{name}-{uuid.uuid4().hex}")
+    """A fresh folder for stored tables on the storage that all machines share."""
+    return new_folder(spark, name)

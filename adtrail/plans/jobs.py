@@ -214,16 +214,17 @@ def new_campaigns(spark: SparkSession, folder: str, day=LOAD_DAY) -> DataFrame:
     return K.new_campaigns(t.campaign_pages, t.campaign_catalog, day)
 
 
+def _appended(spark: SparkSession, stored: DataFrame, rows: DataFrame, schema, name: str, partition_by: tuple[str, ...] = ("date",)) -> DataFrame:
+    """Appends `rows` to the table `name`, without touching what is stored, and returns both."""
+    path = f"{BF.warehouse_root(spark, name)}/{name}"
+    W.append(rows.to(schema), path, partition_by)
+    columns = schema.fieldNames()
+    return stored.to(schema).select(*columns).unionByName(spark.read.schema(schema).parquet(path).select(*columns))
+
+
 def _append_to_catalog(spark: SparkSession, t: Tables, additions) -> DataFrame:
-    """Appends the rows `additions(stored)` computes from a stored copy of the
-    folder's catalog in one batch, and returns the stored catalog."""
-    wh = BF.Warehouse(BF.warehouse_root(spark, "catalog"))
-    W.overwrite(t.campaign_catalog.to(CATALOG_SCHEMA), wh.catalog)
-    stored = spark.read.schema(CATALOG_SCHEMA).parquet(wh.catalog)
-    stage = wh.staging()
-    W.overwrite(additions(stored), stage)
-    W.append(spark.read.schema(CATALOG_SCHEMA).parquet(stage), wh.catalog, ())
-    return spark.read.schema(CATALOG_SCHEMA).parquet(wh.catalog)
+    """Appends the rows `additions(stored)` to the catalog in one batch and returns the whole catalog."""
+    return _appended(spark, t.campaign_catalog, additions(t.campaign_catalog), CATALOG_SCHEMA, "catalog", ())
 
 
 def catalog_sync(spark: SparkSession, folder: str, day=LOAD_DAY) -> DataFrame:
@@ -480,23 +481,25 @@ def approx_top_session_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- stored tables --------------------------------------------------------------------------
 
-def _warehouse(spark: SparkSession, t: Tables, name: str, with_report: bool = False):
-    wh = BF.Warehouse(BF.warehouse_root(spark, name))
-    BF.bootstrap(spark, wh, t.campaign_catalog, t.metric_history, t.report_history if with_report else None)
+def _warehouse(spark: SparkSession, t: Tables, first, last):
+    """A warehouse with the folder's catalog and its stored metrics and report of the days to rebuild."""
+    wh = BF.Warehouse(BF.warehouse_root(spark, "backfill"))
+    within = F.col("date").between(F.lit(first), F.lit(last))
+    BF.bootstrap(spark, wh, t.campaign_catalog, t.metric_history.where(within), t.report_history.where(within))
     return wh
 
 
 def backfill_days(spark: SparkSession, folder: str, first=BACKFILL_FIRST, last=BACKFILL_LAST) -> DataFrame:
-    """Backfill of `[first, last]` into a fresh warehouse seeded from the folder's stored tables."""
-    t = _t(spark, folder)
-    wh = _warehouse(spark, t, "backfill", with_report=True)
+    """Backfill of `[first, last]`, starting from the folder's stored tables."""
+    t, first, last = _t(spark, folder), A.as_day(first), A.as_day(last)
+    wh = _warehouse(spark, t, first, last)
     return BF.backfill(spark, wh, t.campaign_pages, t.campaign_series, t.web_sessions, t.bi_conversions, first, last)
 
 
-def backfill_restart(spark: SparkSession, folder: str, first=BACKFILL_FIRST, last=BACKFILL_LAST, stop_after: str = "metrics") -> DataFrame:
+def backfill_restart(spark: SparkSession, folder: str, first=BACKFILL_FIRST, last=BACKFILL_LAST, stop_after="metrics") -> DataFrame:
     """A backfill stopped after `stop_after`, then resumed; ends as one uninterrupted run."""
-    t = _t(spark, folder)
-    wh = _warehouse(spark, t, "backfill", with_report=True)
+    t, first, last = _t(spark, folder), A.as_day(first), A.as_day(last)
+    wh = _warehouse(spark, t, first, last)
     args = (spark, wh, t.campaign_pages, t.campaign_series, t.web_sessions, t.bi_conversions, first, last)
     try:
         BF.backfill(*args, stop_after=stop_after)
@@ -506,29 +509,24 @@ def backfill_restart(spark: SparkSession, folder: str, first=BACKFILL_FIRST, las
 
 
 def metrics_append(spark: SparkSession, folder: str, day=LOAD_DAY) -> DataFrame:
-    """Appends the day's flattened metrics to a store seeded with the stored metrics."""
+    """Appends the day's flattened metrics to the stored metrics."""
     t = _t(spark, folder)
-    wh = _warehouse(spark, t, "metrics")
-    W.append(M.campaign_metrics(t.campaign_catalog, t.campaign_series, day), wh.metrics)
-    return spark.read.schema(METRICS_SCHEMA).parquet(wh.metrics).select(*METRICS_SCHEMA.fieldNames())
+    return _appended(spark, t.metric_history, M.campaign_metrics(t.campaign_catalog, t.campaign_series, day), METRICS_SCHEMA, "metrics")
 
 
 def report_append(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    """Appends the day's attribution report to a copy of the stored report."""
+    """Appends the day's attribution report to the stored report."""
     t = _t(spark, folder)
-    wh = _warehouse(spark, t, "report", with_report=True)
-    W.append(A.attribution_report(t.metric_history, t.web_sessions, t.bi_conversions, day), wh.report)
-    return spark.read.schema(REPORT_SCHEMA).parquet(wh.report).select(*REPORT_SCHEMA.fieldNames())
+    fresh = A.attribution_report(t.metric_history, t.web_sessions, t.bi_conversions, day)
+    return _appended(spark, t.report_history, fresh, REPORT_SCHEMA, "report")
 
 
 def report_replace_day(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    """Replaces one day of a copy of the stored report with a freshly built report."""
-    t = _t(spark, folder)
-    wh = _warehouse(spark, t, "report", with_report=True)
-    d = A.as_day(day)
+    """Replaces one day of the stored report with a freshly built report; other days are not written."""
+    t, d = _t(spark, folder), A.as_day(day)
     fresh = A.attribution_report(t.metric_history, t.web_sessions, t.bi_conversions, d)
-    W.replace_days(spark, fresh, wh.report, REPORT_SCHEMA, [d])
-    return spark.read.schema(REPORT_SCHEMA).parquet(wh.report).select(*REPORT_SCHEMA.fieldNames())
+    others = t.report_history.where(~F.col("date").eqNullSafe(F.lit(d)))
+    return _appended(spark, others, fresh, REPORT_SCHEMA, "report")
 
 
 def metrics_dedupe_repair(spark: SparkSession, folder: str) -> DataFrame:

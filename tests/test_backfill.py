@@ -7,7 +7,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from adtrail import Tables
 from adtrail.operators import attribution as A
@@ -74,14 +73,37 @@ def test_backfill_equals_day_by_day_definition(spark, tables, scratch_dir):
 def test_rerun_changes_nothing(spark, tables, scratch_dir):
     run(spark, tables, scratch_dir)
     before = state(spark, scratch_dir)
-    wh = BF.Warehouse(scratch_dir)
-    # Forget the progress of the first run so that every step really runs again.
-    BF.W.overwrite(spark.read.schema(BF.PROGRESS_SCHEMA).parquet(wh.progress).where(F.lit(False)), wh.progress)
     run(spark, tables, scratch_dir)
     assert state(spark, scratch_dir) == before
 
 
-@pytest.mark.parametrize("stop_after", ["catalog", "metrics"])
+def test_finished_range_picks_up_a_late_response(spark, tables, scratch_dir):
+    """The range runs on early responses first, then on all of them."""
+    wh = BF.Warehouse(scratch_dir)
+    BF.bootstrap(spark, wh, tables.campaign_catalog, tables.metric_history, tables.report_history)
+    counts = []
+    for series in (tables.campaign_series.where("hash(id) % 2 = 0"), tables.campaign_series):
+        BF.backfill(spark, wh, tables.campaign_pages, series, tables.web_sessions, tables.bi_conversions, FIRST, LAST)
+        counts.append(spark.read.parquet(wh.metrics).count())
+    run(spark, tables, f"{scratch_dir}/whole")
+    assert counts[0] < counts[1] == len(state(spark, f"{scratch_dir}/whole")[1])
+
+
+def test_earlier_range_run_later_loads_every_stored_campaign(spark, tables, scratch_dir):
+    wh = BF.Warehouse(scratch_dir)
+    BF.bootstrap(spark, wh, tables.campaign_catalog, tables.metric_history, tables.report_history)
+    args = (tables.campaign_pages, tables.campaign_series, tables.web_sessions, tables.bi_conversions)
+    BF.backfill(spark, wh, *args, dt.date(2024, 3, 6), dt.date(2024, 3, 9))
+    stored = spark.read.schema(CATALOG_SCHEMA).parquet(wh.catalog)
+    stored.write.parquet(f"{scratch_dir}/before")
+    BF.backfill(spark, wh, *args, FIRST, LAST)
+    store = spark.read.schema(METRICS_SCHEMA).parquet(wh.metrics)
+    for day in BF.days_between(FIRST, LAST):
+        want = M.campaign_metrics(spark.read.parquet(f"{scratch_dir}/before"), tables.campaign_series, day)
+        assert want.select("date", "id").join(store, ["date", "id"], "left_anti").count() == 0
+
+
+@pytest.mark.parametrize("stop_after", ["catalog", "metrics", (dt.date(2024, 2, 29), "metrics"), (FIRST, "report")])
 def test_resumed_run_equals_uninterrupted_run(spark, tables, scratch_dir, stop_after):
     stopped, whole = os.path.join(scratch_dir, "stopped"), os.path.join(scratch_dir, "whole")
     with pytest.raises(BF.StopRequested):

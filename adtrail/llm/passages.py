@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from adtrail.llm.hashing import PrefixHash, mix, sliding_min
 from adtrail.llm.packets import in_chunks, pack, unpack, unpack_bytes
 
-CHUNK_BYTES = 2_000_000
-BLOCK_WINDOWS = 1 << 20
+CHUNK_BYTES = 1_000_000
+BLOCK_WINDOWS = 1 << 19
 WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 #: Given the distinct passages of a bucket and the smallest document of each: the passage,

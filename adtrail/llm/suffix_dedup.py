@@ -19,7 +19,7 @@ from adtrail.llm.hashing import PrefixHash
 from adtrail.llm.passages import Unit, merged, repeated_spans
 
 LEAD = 16  # bytes by which suffixes are grouped before the merge sort
-VERIFIED_AT_ONCE = 1 << 16
+VERIFIED_AT_ONCE = 1 << 14
 
 
 class SuffixSorter:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
+KEPT_POWERS = 1 << 20
 _powers: list[np.ndarray] = []
 
 
@@ -19,16 +20,17 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0..n-1 of the base and of its inverse."""
-    if not _powers or len(_powers[0]) < n:
-        size = max(n, 1 << 16)
-        made = []
-        for base in (BASE, pow(BASE, -1, 1 << 64)):
-            p = np.full(size, base, np.uint64)
-            p[0] = 1
-            made.append(np.multiply.accumulate(p))
+    """Powers 0..n-1 of the base and of its inverse; only short runs are kept in memory."""
+    if n <= KEPT_POWERS and _powers:
+        return _powers[0][:n], _powers[1][:n]
+    made = []
+    for base in (BASE, pow(BASE, -1, 1 << 64)):
+        p = np.full(max(n, KEPT_POWERS), base, np.uint64)
+        p[0] = 1
+        made.append(np.multiply.accumulate(p))
+    if n <= KEPT_POWERS:
         _powers[:] = made
-    return _powers[0][:n], _powers[1][:n]
+    return made[0][:n], made[1][:n]
 
 
 class PrefixHash:

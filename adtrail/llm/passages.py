@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from adtrail.llm.hashing import PrefixHash, mix, sliding_min
 from adtrail.llm.packets import in_chunks, pack, unpack, unpack_bytes
 
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 900_000
 BLOCK_WINDOWS = 1 << 19
 WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
@@ -234,7 +234,7 @@ def repeated_spans(texts: DataFrame, unit: Unit, matcher: Matcher) -> DataFrame:
     """`texts` (doc_id, body) with a column `spans`: the stretches `start:stop`, in
     symbols, whose windows also start in a document with a smaller id.  Stretches
     may overlap and are in no order; null where there is none."""
-    buckets = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = (
         texts.mapInPandas(_anchor_packets(unit, buckets), PACKET)
         .groupBy("bucket")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-REMEMBERED = 400_000  # words whose ids a worker keeps
+REMEMBERED = 250_000  # words whose ids a worker keeps
 
 
 def whole(word: str) -> tuple[str, ...]:

@@ -1,6 +1,6 @@
 """Multi-day backfill of the catalog, the metrics store and the attribution report.
 
-For days D1..D2 in order the reference workflow syncs the catalog from the
+For days D1..D2 in order the daily workflow syncs the catalog from the
 day's incremental listing, reloads the day's one-off campaign metrics and
 rebuilds the day's report.  Day D only ever touches metric rows dated D and the
 report of D, and a campaign synced on day d is usable from day d on, so the

@@ -29,6 +29,7 @@ from adtrail.scratch import cut, stored
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 SMALL_SET = 64  # below it an empty part is likely enough to need other signatures
 LEADER_ROUNDS = 2  # rounds that compare with one member per group before all remaining pairs are
+BLOCK_SHINGLES = 1 << 18  # shingles of the sets that are compared with others at once
 
 
 def shingle_sets(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -166,11 +167,84 @@ def _similar(percent: int):
     return run
 
 
-def _judged(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """`pairs` (a, b) with `alike`: whether their sets are similar enough."""
+def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of `pairs` (a, b) whose sets are similar enough."""
     x = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    return cut(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long, alike boolean"))
+    judged = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long, alike boolean")
+    return cut(judged.where("alike").select("a", "b"))
+
+
+def _with_classes(shared: DataFrame, links: DataFrame | None) -> DataFrame:
+    """`shared` with the `class` that the links found so far put each document in."""
+    if links is None:
+        return shared.withColumn("class", F.col("doc_id"))
+    found = connected_components(links).withColumnRenamed("id", "doc_id").withColumnRenamed("component_id", "class")
+    return shared.join(found, "doc_id", "left").select("signature", "doc_id", F.coalesce("class", "doc_id").alias("class"))
+
+
+def _joined_classes(rows: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
+    """Links that join the classes of two blocks (or of one with itself), as few as
+    do so.  Each set of the first block looks up its shingles in an index of the
+    second, which counts what it has in common with every set there at once."""
+    ids, classes, own = rows["doc_id"].to_numpy(), rows["class"].to_numpy(copy=True), rows["own"].to_numpy()
+    sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
+    size = np.array([len(x) for x in sets])
+    first, second = np.flatnonzero(own == rows["low"].iloc[0]), np.flatnonzero(own == rows["high"].iloc[0])
+    if not len(first) or not len(second):
+        return []
+    values = np.concatenate([sets[i] for i in second])
+    order = np.argsort(values, kind="stable")
+    values, holder = values[order], np.repeat(second, size[second])[order]
+    links = []
+    for i in first:
+        start = np.searchsorted(values, sets[i], "left")
+        n = np.searchsorted(values, sets[i], "right") - start
+        common = np.bincount(holder[np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(ids))
+        for j in np.flatnonzero((common > 0) & (100 * common >= percent * (size + size[i] - common))):
+            if classes[i] != classes[j]:
+                links.append((int(ids[i]), int(ids[j])))
+                classes[classes == classes[j]] = classes[i]
+    return links
+
+
+def _compared(percent: int):
+    """Links between the blocks of each pair; the rows of a pair follow each other."""
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            low, high = rows["low"].to_numpy(), rows["high"].to_numpy()
+            edges = np.flatnonzero((low[1:] != low[:-1]) | (high[1:] != high[:-1])) + 1
+            links = [x for a, b in zip([0, *edges[:-1]], edges) for x in _joined_classes(rows.iloc[a:b], percent)]
+            rest = rows.iloc[edges[-1] if len(edges) else 0 :]
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+        if rest is not None and len(rest):
+            yield pd.DataFrame(_joined_classes(rest, percent), columns=["a", "b"], dtype="int64")
+
+    return run
+
+
+def _links_between_classes(open_: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join all classes with similar members among sharers of a signature.
+
+    Thousands of sets can share signatures and lie just below the threshold, so
+    that all their pairs must be looked at.  Documents are put into blocks by the
+    signature that most others share with them; a set travels once to each block
+    it shares a signature with, not once to each partner."""
+    groups = open_.groupBy("signature").agg(F.count("*").alias("n"), F.min("class").alias("x"), F.max("class").alias("y")).where("x <> y")
+    mixed = cut(open_.join(groups.select("signature", "n"), "signature"))
+    homes = mixed.groupBy("doc_id", "class").agg(F.max(F.struct("n", "signature"))["signature"].alias("home"))
+    homes = cut(homes.join(sets.select("doc_id", (F.length("shingles") / 8).alias("size")), "doc_id"))
+    pieces = homes.groupBy("home").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("pieces"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.col("pieces")))
+    blocks = cut(homes.join(pieces, "home").select("doc_id", "class", block.alias("own")))
+    placed = mixed.select("signature", "doc_id").join(blocks, "doc_id")
+    meeting = placed.select("signature", F.col("own").alias("other")).distinct()
+    visits = placed.join(meeting, "signature").select(F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "doc_id", "class").distinct()
+    rows = visits.join(sets, "doc_id").repartition("low", "high").sortWithinPartitions("low", "high")
+    return cut(rows.mapInPandas(_compared(percent), "a long, b long"))
 
 
 def near_duplicates(
@@ -203,28 +277,16 @@ def near_duplicates(
     )
     sets = cut(texts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").mapInPandas(_sets(words), "doc_id long, shingles binary"))
 
-    links = judged = None
-    for turn in range(LEADER_ROUNDS + 1):
-        if links is None:
-            open_ = shared.withColumn("class", F.col("doc_id"))
-        else:
-            found = connected_components(links).withColumnRenamed("id", "doc_id").withColumnRenamed("component_id", "class")
-            open_ = shared.join(found, "doc_id", "left").select("signature", "doc_id", F.coalesce("class", "doc_id").alias("class"))
-        if turn < LEADER_ROUNDS:
-            # One member of each group is compared with those of other classes; each of these takes the one it shares most signatures with.
-            leader = open_.groupBy("signature").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "class").alias("h"), F.xxhash64(F.lit(turn), "doc_id").alias("g"), "class", "doc_id")).alias("l"))
-            pairs = open_.join(leader, "signature").where("class <> l.class").select(F.col("l.doc_id").alias("a"), F.col("doc_id").alias("b"))
-            pairs = pairs.groupBy("a", "b").count().groupBy("b").agg(F.max(F.struct("count", "a"))["a"].alias("a"))
-        else:
-            other = open_.select("signature", F.col("doc_id").alias("b"), F.col("class").alias("other"))
-            several = open_.groupBy("signature").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x <> y").select("signature")
-            pairs = open_.join(several, "signature", "left_semi").withColumnRenamed("doc_id", "a").join(other, "signature").where("a < b and class <> other")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        if judged is not None:
-            pairs = pairs.join(judged.select("a", "b"), ["a", "b"], "left_anti")
-        new = _judged(pairs, sets, percent)
-        judged = new if judged is None else judged.union(new)
-        links = judged.where("alike").select("a", "b")
+    links = None
+    for turn in range(LEADER_ROUNDS):
+        # One member of each group is compared with those of other classes; each of these takes the one it shares most signatures with.
+        open_ = _with_classes(shared, links)
+        leader = open_.groupBy("signature").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "class").alias("h"), F.xxhash64(F.lit(turn), "doc_id").alias("g"), "class", "doc_id")).alias("l"))
+        pairs = open_.join(leader, "signature").where("class <> l.class").select(F.col("l.doc_id").alias("a"), F.col("doc_id").alias("b"))
+        pairs = pairs.groupBy("a", "b").count().groupBy("b").agg(F.max(F.struct("count", "a"))["a"].alias("a"))
+        new = _alike(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, percent)
+        links = new if links is None else links.union(new)
+    links = links.union(_links_between_classes(_with_classes(shared, links), sets, percent))
     found = connected_components(links).withColumnRenamed("id", "first")
     return members.join(found, "first", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "first").alias("component_id"))
 

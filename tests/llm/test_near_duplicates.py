@@ -67,6 +67,22 @@ def test_texts_match_a_comparison_of_all_pairs(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(sets[i]), want[i]) for i in sets}
 
 
+def test_copies_around_the_threshold_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr("adtrail.llm.jaccard_join.BLOCK_SHINGLES", 1500)
+    rng = random.Random(11)  # invented copies of one text with so many edits that only some pairs are similar enough
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    base, texts = [word() for _ in range(120)], []
+    for _ in range(90):
+        copy = list(base)
+        for _ in range(rng.randint(1, 5)):
+            copy[rng.randrange(120)] = word()
+        texts.append(" ".join(copy))
+    sets = [shingles(x) for x in texts]
+    links = [(i, j) for i, j in itertools.combinations(range(90), 2) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == classes(range(90), links)
+
+
 def test_empty_table_of_texts(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

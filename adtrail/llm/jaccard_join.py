@@ -2,11 +2,12 @@
 
 Sets are compared only if they share a PartEnum signature.  Sets are put into
 bands of nearly equal size; for each band it is known in how many shingles two
-similar sets can differ at most.  The domain of shingles is partitioned so
-finely that among the parts, each with two halves, one part differs in at most
-one shingle, so that one of its halves is the same in both sets.  The signatures
-of a set are the hashes of these halves; a set also signs for the next smaller
-band, where its smaller partners are.
+similar sets can differ at most.  The domain of shingles is partitioned into
+parts, about a quarter more than there can be differences, so that some parts are
+the same in both sets.  The signatures of a set are the hashes of its parts; a set
+also signs for the next smaller band, where its smaller partners are.  As several
+parts agree, each set can do without its most widely shared signatures, such as
+those of a passage that many documents quote.
 
 Equal sets form one class with one representative, which alone is compared."""
 
@@ -17,7 +18,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtrail.llm.components import connected_components
@@ -27,7 +28,6 @@ from adtrail.llm.passages import CHUNK_BYTES, Unit, _first_holders
 from adtrail.scratch import cut, stored
 
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
-SMALL_SET = 64  # below it an empty part is likely enough to need other signatures
 LEADER_ROUNDS = 2  # rounds that compare with one member per group before all remaining pairs are
 BLOCK_SHINGLES = 1 << 18  # shingles of the sets that are compared with others at once
 
@@ -58,11 +58,12 @@ def bands(largest: int, percent: int) -> np.ndarray:
     return np.array(ends[1:])
 
 
-def signatures(of: np.ndarray, value: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Text index and signature of every set given by `shingle_sets`."""
-    out_of, out = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+def signatures(of: np.ndarray, value: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text index and signature of every set given by `shingle_sets`, and how many
+    signatures the set can do without in that band: twice the number, plus 1 for the smaller band."""
+    out_of, out, out_spare = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
     if not len(of):
-        return out_of[0], out[0]
+        return out_of[0], out[0], out_spare[0]
     size = np.bincount(of)
     ends = bands(size.max(), percent)
     own = np.searchsorted(ends, size)
@@ -71,12 +72,12 @@ def signatures(of: np.ndarray, value: np.ndarray, percent: int) -> tuple[np.ndar
     for step in (0, 1):
         band = own - step
         differ = np.where(band >= 0, ends[band] * (100 - percent) // percent, 0)
-        parts = 2 * ((differ + 2) // 2)  # halves of so many parts that one part holds one difference at most
+        parts = differ + 2 + differ // 4
         rows = np.flatnonzero((differ > 0)[of])
         if not len(rows):
             continue
-        half = (spread[rows] % parts[of[rows]].astype(np.uint64)).astype(np.int64)
-        place = (of[rows].astype(np.int64) << 32) | half
+        part = (spread[rows] % parts[of[rows]].astype(np.uint64)).astype(np.int64)
+        place = (of[rows].astype(np.int64) << 32) | part
         order = np.argsort(place, kind="stable")
         place = place[order]
         new = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
@@ -85,12 +86,18 @@ def signatures(of: np.ndarray, value: np.ndarray, percent: int) -> tuple[np.ndar
         tag = (band[owner].astype(np.uint64) << np.uint64(32)) | (place[new] & 0xFFFFFFFF).astype(np.uint64)
         out_of.append(owner)
         out.append(mix(total ^ mix(tag + np.uint64(1))))
-        short |= (differ > 0) & (np.bincount(owner, minlength=len(size)) < parts) & (size < SMALL_SET)
-    # Two small sets may agree only in parts that are empty in both; similar sets also share one of their smallest shingles.
+        spare = np.bincount(owner, minlength=len(size)) - differ - 1
+        out_spare.append((2 * np.maximum(spare, 0) + step)[owner].astype(np.int32))
+        short |= (differ > 0) & (spare < 0)
+    # Two sets may agree only in parts that are empty in both; similar sets also share one of their smallest shingles.
     first = np.searchsorted(of, np.arange(len(size)))
     rank = np.arange(len(of)) - first[of]
     prefix = short[of] & (rank < (size - (size * percent + 99) // 100 + 1)[of])
-    return np.concatenate([*out_of, of[prefix]]), np.concatenate([*out, mix(value[prefix] + np.uint64(13))])
+    return (
+        np.concatenate([*out_of, of[prefix]]),
+        np.concatenate([*out, mix(value[prefix] + np.uint64(13))]),
+        np.concatenate([*out_spare, np.zeros(prefix.sum(), np.int32)]),
+    )
 
 
 def _described(words: int):
@@ -117,15 +124,15 @@ def _signature_packets(words: int, percent: int, buckets: int):
         for batch in batches:
             texts, ids, parts = batch["body"].tolist(), batch["doc_id"].to_numpy(), []
             for rows in in_chunks(np.array([len(x) for x in texts]), CHUNK_BYTES):
-                of, value = signatures(*shingle_sets(texts[rows], words), percent)
-                parts.append((ids[rows][of], value))
-            doc, value = (np.concatenate(x) for x in zip(*parts))
+                of, value, spare = signatures(*shingle_sets(texts[rows], words), percent)
+                parts.append((ids[rows][of], value, spare))
+            doc, value, spare = (np.concatenate(x) for x in zip(*parts))
             later, shared = _first_holders(value, doc)
             route = (value % np.uint64(buckets)).astype(np.int32)
             for settled, rows in ((False, np.flatnonzero(~later)), (True, np.flatnonzero(later))):
                 if len(rows):
                     bucket = (doc[rows] % buckets).astype(np.int32) if settled else route[rows]
-                    yield pack(bucket, {"value": value[rows], "doc": doc[rows], "shared": shared[rows]}).assign(settled=settled)
+                    yield pack(bucket, {"value": value[rows], "doc": doc[rows], "spare": spare[rows], "shared": shared[rows]}).assign(settled=settled)
 
     return run
 
@@ -136,7 +143,16 @@ def _shared(rows: pd.DataFrame) -> pd.DataFrame:
     _, again = _first_holders(value, doc)
     keep = shared | again
     known = np.isin(value, value[keep])
-    return pd.DataFrame({"signature": value[known].view(np.int64), "doc_id": doc[known]})
+    return pd.DataFrame({"signature": value[known].view(np.int64), "doc_id": doc[known], "spare": unpack(rows["spare"], np.int32)[known]})
+
+
+def _rarest(shared: DataFrame) -> DataFrame:
+    """`shared` without the most widely shared signatures that each set can do without."""
+    holders = shared.groupBy("signature").agg(F.count("*").alias("n"))
+    place = F.row_number().over(Window.partitionBy("doc_id", F.col("spare") % 2).orderBy(F.desc("n"), "signature"))
+    kept = cut(shared.join(holders, "signature").withColumn("place", place).where("place > spare div 2").select("signature", "doc_id"))
+    several = kept.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
+    return cut(kept.join(several.select("signature"), "signature"))
 
 
 def _sets(words: int):
@@ -271,11 +287,12 @@ def near_duplicates(
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = cut(
         texts.join(copies, "doc_id", "left_anti")
-        .mapInPandas(_signature_packets(words, percent, buckets), "bucket int, value binary, doc binary, shared binary, settled boolean")
+        .mapInPandas(_signature_packets(words, percent, buckets), "bucket int, value binary, doc binary, spare binary, shared binary, settled boolean")
         .groupBy("bucket")
-        .applyInPandas(_shared, "signature long, doc_id long")
+        .applyInPandas(_shared, "signature long, doc_id long, spare int")
     )
-    sets = cut(texts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").mapInPandas(_sets(words), "doc_id long, shingles binary"))
+    shared = _rarest(shared)
+    sets = cut(texts.join(stored(shared.select("doc_id").distinct()), "doc_id", "left_semi").mapInPandas(_sets(words), "doc_id long, shingles binary"))
 
     links = None
     for turn in range(LEADER_ROUNDS):

@@ -49,6 +49,13 @@ def _t(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
+def _written(spark: SparkSession, rows: DataFrame, schema, name: str, partition_by: tuple[str, ...] = ("date",)) -> DataFrame:
+    """Appends `rows` to the table `name`, created with `schema` if absent, and reads it back."""
+    path = f"{BF.warehouse_root(spark, name)}/{name}"
+    W.append(rows.to(schema), path, partition_by)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 # --- metrics flattening ---------------------------------------------------------------------
 
 def push_variation_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,8 +89,9 @@ def union_channel_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def campaign_metrics(spark: SparkSession, folder: str, day=LOAD_DAY) -> DataFrame:
+    """Flattens the day's statistics into the metrics table and returns the day's rows."""
     t = _t(spark, folder)
-    return M.campaign_metrics(t.campaign_catalog, t.campaign_series, day)
+    return _written(spark, M.campaign_metrics(t.campaign_catalog, t.campaign_series, day), METRICS_SCHEMA, "metrics")
 
 
 def metrics_rejects(spark: SparkSession, folder: str, day=LOAD_DAY) -> DataFrame:
@@ -216,10 +224,7 @@ def new_campaigns(spark: SparkSession, folder: str, day=LOAD_DAY) -> DataFrame:
 
 def _appended(spark: SparkSession, stored: DataFrame, rows: DataFrame, schema, name: str, partition_by: tuple[str, ...] = ("date",)) -> DataFrame:
     """Appends `rows` to the table `name`, without touching what is stored, and returns both."""
-    path = f"{BF.warehouse_root(spark, name)}/{name}"
-    W.append(rows.to(schema), path, partition_by)
-    columns = schema.fieldNames()
-    return stored.to(schema).select(*columns).unionByName(spark.read.schema(schema).parquet(path).select(*columns))
+    return stored.to(schema).select(*schema.fieldNames()).unionByName(_written(spark, rows, schema, name, partition_by))
 
 
 def _append_to_catalog(spark: SparkSession, t: Tables, additions) -> DataFrame:
@@ -299,8 +304,9 @@ def campaign_details_lookup(spark: SparkSession, folder: str) -> DataFrame:
 # --- attribution ----------------------------------------------------------------------------
 
 def attribution_report(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
+    """Writes the day's attribution to the report table and returns the day's rows."""
     t = _t(spark, folder)
-    return A.attribution_report(t.metric_history, t.web_sessions, t.bi_conversions, day)
+    return _written(spark, A.attribution_report(t.metric_history, t.web_sessions, t.bi_conversions, day), REPORT_SCHEMA, "report")
 
 
 def attribution_report_unfanned(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:

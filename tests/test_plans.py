@@ -6,21 +6,33 @@ import re
 
 import pytest
 
+from adtrail.operators import attribution, metrics
 from adtrail.plans import jobs
+from adtrail.tables import Tables
+
+
+def day_metrics(spark, folder):
+    t = Tables(spark, folder)
+    return metrics.campaign_metrics(t.campaign_catalog, t.campaign_series, jobs.LOAD_DAY)
+
+
+def day_report(spark, folder):
+    t = Tables(spark, folder)
+    return attribution.attribution_report(t.metric_history, t.web_sessions, t.bi_conversions, jobs.REPORT_DAY)
 
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [jobs.campaign_metrics, jobs.attribution_report, jobs.union_channel_rows, jobs.report_date_range])
+@pytest.mark.parametrize("job", [day_metrics, day_report, jobs.union_channel_rows, jobs.report_date_range])
 def test_no_python_evaluation(spark, sf001, job):
     text = plan(job(spark, sf001))
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|PythonUDF|MapInPandas|FlatMapGroupsInPandas", text)
 
 
 def test_report_scans_are_pruned_and_filtered(spark, sf001):
-    text = jobs.attribution_report(spark, sf001)._jdf.queryExecution().explainString(
+    text = day_report(spark, sf001)._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
     scans = re.findall(r"\(\d+\) Scan parquet.*?ReadSchema: ([^\n]*)", text, re.S)
@@ -32,7 +44,7 @@ def test_report_scans_are_pruned_and_filtered(spark, sf001):
 
 
 def test_metrics_scan_filters_the_day(spark, sf001):
-    text = jobs.campaign_metrics(spark, sf001)._jdf.queryExecution().explainString(
+    text = day_metrics(spark, sf001)._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(date,2024-03-12\)", text)
@@ -50,3 +62,12 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("job, rows, day", [(jobs.campaign_metrics, day_metrics, jobs.LOAD_DAY), (jobs.attribution_report, day_report, jobs.REPORT_DAY)])
+def test_daily_jobs_write_their_day(spark, sf001, job, rows, day):
+    from compare import spark_rows
+
+    written = job(spark, sf001)
+    assert written.inputFiles() and all(f"/date={day}/" in x for x in written.inputFiles())
+    assert spark_rows(written) == spark_rows(rows(spark, sf001))

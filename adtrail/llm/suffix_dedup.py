@@ -84,6 +84,16 @@ class SuffixSorter:
             same[part] = (self.text[a[part, None] + step] == self.text[b[part, None] + step]).all(axis=1)
         return same
 
+    def first_equal(self, suffix: np.ndarray, passage: np.ndarray) -> np.ndarray:
+        """For each suffix, the first one of its passage with the same window."""
+        order = np.lexsort((self.whole[suffix], passage))
+        ranked, within, whole = suffix[order], passage[order], self.whole[suffix[order]]
+        new = np.concatenate([[True], (within[1:] != within[:-1]) | (whole[1:] != whole[:-1])])
+        first = ranked[new][np.cumsum(new) - 1]
+        out = np.empty_like(suffix)
+        out[order] = np.where(self.equal(first, ranked), first, ranked)
+        return out
+
 
 def suffix_matcher(window: int):
     """Finds, for each passage, the windows that a smaller document holds."""
@@ -92,7 +102,15 @@ def suffix_matcher(window: int):
         size = np.array([len(x) for x in passages])
         text, of = np.frombuffer(b"".join(passages), np.uint8), np.repeat(np.arange(len(size)), size)
         origin = np.cumsum(size) - size
-        suffix = np.flatnonzero(np.arange(len(text)) - origin[of] <= size[of] - window)
+        every = np.flatnonzero(np.arange(len(text)) - origin[of] <= size[of] - window)
+        sorter, first = SuffixSorter(text, window, owner[of]), every
+        # The windows of a passage share an anchor; where they are many, the text has a short
+        # period and few different windows.  Each of these is sorted once, for all its repeats.
+        periodic = np.flatnonzero(size[of[every]] >= 2 * window)
+        if len(periodic):
+            first = every.copy()
+            first[periodic] = sorter.first_equal(every[periodic], of[every[periodic]])
+        suffix = every[first == every]
         lead = np.zeros((2, len(suffix)), np.uint64)
         for i in range(min(LEAD, window)):
             lead[i // 8] = (lead[i // 8] << np.uint64(8)) | text[suffix + i]
@@ -102,11 +120,12 @@ def suffix_matcher(window: int):
         several = np.flatnonzero(np.bincount(block)[block] > 1)
         if not len(several):
             return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-        sorter = SuffixSorter(text, window, owner[of])
         ranked = sorter.sort(suffix[order][several], block[several])
         run = np.concatenate([[True], ~sorter.equal(ranked[:-1], ranked[1:])])
         smallest = owner[of[ranked]][run][np.cumsum(run) - 1]
         hit = np.sort(ranked[smallest < owner[of[ranked]]])
+        if len(periodic):
+            hit = every[np.isin(first, hit)]
         edge = np.concatenate([[True], (hit[1:] != hit[:-1] + 1) | (of[hit[1:]] != of[hit[:-1]])])[: len(hit)]
         low, high = hit[edge], hit[np.append(edge[1:], True)[: len(hit)]]
         return of[low], low - origin[of[low]], high - origin[of[low]]

@@ -36,6 +36,7 @@ def made_up(seed: int) -> list[tuple]:
         parts = [" ".join(word() for _ in range(rng.randint(0, 30))) for _ in range(3)]
         cut = rng.choice(shared)[rng.randint(0, 20) :]
         texts.append(rng.choice(["", " ", "\n"]).join([parts[0], cut, parts[1], rng.choice(shared), parts[2]]))
+    texts += ["ab" * 120 + " tail", "head " + "ab" * 90, "a b " * 70 + "c", "a b c " * 60]
     texts += [texts[15]] * 12 + [texts[20] + " end"] * 5
     rng.shuffle(texts)
     return [(i * 3, t, "x", None) for i, t in enumerate(texts)]

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from adtrail.llm.numbering import numbered
 from adtrail.llm.tokens import WordEncoder
+from adtrail.scratch import stored
 
 
 LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")  # letters with one lower case each, which no neighbour alters
@@ -128,7 +129,8 @@ def pack_documents(
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    pieces = texts.mapInPandas(_pieces(definition, capacity, end), "doc_id long, piece int, start long, length long, ids_crc32 long")
+    # Stored before they are numbered: two Python steps in one stage would double the workers that hold a tokenizer.
+    pieces = stored(texts.mapInPandas(_pieces(definition, capacity, end), "doc_id long, piece int, start long, length long, ids_crc32 long"))
     ranked = numbered(pieces, "length", "rank")
     counts = {r["length"]: r["n"] for r in ranked.groupBy("length").agg(F.count("*").alias("n")).collect()}
     plan = spark.createDataFrame(places(counts, capacity), "length long, first long, last long, sequence long, each long, offset long")

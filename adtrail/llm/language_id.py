@@ -1,25 +1,33 @@
 """Language identification with character models of interpolated Kneser-Ney.
 
 Each language has a model of order four over letters and word gaps.  Runs of
-characters are 64-bit keys in sorted arrays; the entries of all languages stand
-side by side, so that one search serves them all.  A text gets the language with
-the lowest cross-entropy per character."""
+characters are 64-bit keys; the entries of all languages stand side by side, so
+that one search serves them all.  A text gets the language with the lowest
+cross-entropy per character.
+
+The models are tables, as the number of different runs grows with the corpus.
+Texts are dealt into parts of bounded size, and each part is joined with the log
+probabilities of just those runs that occur in it."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtrail.scratch import stored
+
 ORDER, BITS = 4, 16
 DISCOUNT = 0.75
 START, GAP = 1, 32  # symbols before a text and between words; letters are greater
 CHUNK_CHARS = 1_000_000
+PART_CHARS = 16_000_000  # texts that share one table of log probabilities
 UNKNOWN = "und"
 SHORT_ROOM = 4.0  # added to the limit of cross-entropy, divided by the root of the text's length
 
@@ -73,130 +81,171 @@ def _chunks(texts: list[str]) -> Iterator[slice]:
 
 @dataclass
 class LanguageModels:
-    """For each order: sorted keys with a log probability per language, and sorted
-    contexts with the weight left to the next lower order."""
+    """For each order from one on, a table of all runs: `gram` and, per language, its count `n`."""
 
     langs: list[str]
-    keys: list[np.ndarray] = field(default_factory=list)
-    logs: list[np.ndarray] = field(default_factory=list)
-    contexts: list[np.ndarray] = field(default_factory=list)
-    weights: list[np.ndarray] = field(default_factory=list)
+    levels: list[DataFrame]
+    symbols: int = 0
     limit: float = np.inf
 
     @staticmethod
-    def fit(counts: pd.DataFrame) -> LanguageModels:
+    def fit(counts: DataFrame) -> LanguageModels:
         """Models from the counts (lang, gram, n) of the highest order; the lower
         orders count in how many different runs a gram continues."""
-        langs = sorted(counts["lang"].unique())
-        own = [counts[counts["lang"] == x] for x in langs]
-        tables = [(x["gram"].to_numpy().view(np.uint64), x["n"].to_numpy(np.float64)) for x in own]
-        levels = [tables]
+        counts = stored(counts)
+        langs = [r[0] for r in counts.select("lang").distinct().orderBy("lang").collect()]
+        if not langs:
+            return LanguageModels([], [])
+        own = [F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).cast("double") for x in langs]
+        levels = [stored(counts.groupBy("gram").agg(F.array(*own).alias("n")))]
         for order in range(ORDER - 1, 0, -1):
-            mask = np.uint64((1 << BITS * order) - 1)
-            levels.append([tuple(np.unique(key & mask, return_counts=True)) for key, _ in levels[-1]])
-        models = LanguageModels(langs)
-        symbols = len(np.unique(np.concatenate([key for key, _ in levels[-1]]))) + 1
-        for order, level in enumerate(reversed(levels), 1):
-            keys = np.unique(np.concatenate([key for key, _ in level]))
-            contexts = np.unique(keys >> np.uint64(BITS))
-            weights = np.zeros((len(contexts), len(langs)))
-            lower = models.score(keys & np.uint64((1 << BITS * (order - 1)) - 1), order - 1) if order > 1 else np.full((len(keys), len(langs)), -np.log(symbols))
-            probs = np.zeros((len(keys), len(langs)))
-            for i, (key, n) in enumerate(level):
-                at = np.searchsorted(contexts, key >> np.uint64(BITS))
-                total, kinds = np.bincount(at, n, len(contexts)), np.bincount(at, minlength=len(contexts))
-                weights[:, i] = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1)
-                probs[np.searchsorted(keys, key), i] = (n - DISCOUNT) / total[at]
-            place = np.searchsorted(contexts, keys >> np.uint64(BITS))
-            models.keys.append(keys)
-            models.logs.append(np.log(probs + weights[place] * np.exp(lower)).astype(np.float32))
-            models.contexts.append(contexts)
-            models.weights.append(np.log(weights).astype(np.float32))
-        return models
+            levels.insert(0, stored(levels[0].groupBy(_suffix(order).alias("gram")).agg(_kinds(langs).alias("n"))))
+        return LanguageModels(langs, levels, levels[0].count())
 
-    def score(self, key: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """Log probability of the last symbol of each key after the others, per language."""
-        if order == 0:
-            return np.full((len(key), len(self.langs)), -np.log(len(self.keys[0]) + 1), np.float32)
-        keys, contexts = self.keys[order - 1], self.contexts[order - 1]
-        at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-        out = self.logs[order - 1][at]
-        lost = np.flatnonzero(keys[at] != key)
-        if len(lost):
-            context = key[lost] >> np.uint64(BITS)
-            place = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-            weight = np.where((contexts[place] == context)[:, None], self.weights[order - 1][place], 0)
-            out[lost] = weight + self.score(key[lost] & np.uint64((1 << BITS * (order - 1)) - 1), order - 1)
-        return out
-
-    def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Cross-entropy per symbol of each text and language, and the number of symbols."""
-        total, length = np.zeros((len(texts), len(self.langs))), np.zeros(len(texts), np.int64)
-        for part in _chunks(texts):
-            of, key = grams(texts[part])
-            letters = np.bincount(of, (key & np.uint64(0xFFFF)) > GAP, part.stop - part.start) > 0
-            new = np.flatnonzero(np.concatenate([[True], of[1:] != of[:-1]]))
-            if len(of):
-                total[part.start + of[new]] = np.add.reduceat(self.score(key), new, dtype=np.float64)
-            length[part] = np.where(letters, np.bincount(of, minlength=part.stop - part.start), 0)
-        return -total / np.maximum(length, 1)[:, None], length
-
-
-def train(docs: DataFrame, kept_grams: int = 200_000, sample_rows: int = 2_000) -> LanguageModels:
-    """Models of the languages in `docs` (text, lang); rows with a null do not count.
+    def log_probabilities(self, grams: DataFrame) -> DataFrame:
+        """`gram` and `logs`: the log probability of the last symbol of each different
+        `gram` (of the highest order) after the others, per language."""
+        each = range(len(self.langs))
+        for order, level in enumerate(self.levels, 1):
+            contexts = level.groupBy(_context().alias("context")).agg(F.array(*[F.sum(F.col("n")[i]) for i in each]).alias("total"), _kinds(self.langs).alias("kinds"))
+            rows = grams.select(_suffix(order).alias("gram")).distinct().join(level, "gram", "left")
+            rows = rows.withColumn("context", _context()).join(contexts if order > 1 else F.broadcast(contexts), "context", "left")
+            if order > 1:
+                rows = rows.withColumn("shorter", _suffix(order - 1)).join(lower, "shorter")
+            probs = []
+            for i in each:
+                n, total, kinds = F.coalesce(F.col("n")[i], F.lit(0.0)), F.col("total")[i], F.col("kinds")[i]
+                rest = F.col("lower")[i] if order > 1 else F.lit(1 / (self.symbols + 1))
+                probs.append(F.when(total > 0, (F.greatest(n - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * rest) / total).otherwise(rest))
+            lower = rows.select(F.col("gram").alias("shorter"), F.array(*probs).alias("lower"))
+        logs = F.array(*[F.log(F.col("lower")[i]).cast("float") for i in each])
+        return lower.select(F.col("shorter").alias("gram"), logs.alias("logs"))
 
-    Runs are counted over all texts.  `kept_grams` bounds the model: each language
-    keeps that many of its most frequent runs.  About `sample_rows` texts calibrate
-    the rejection: a text is foreign if its cross-entropy is more than half above
-    the median of theirs."""
-    known = docs.select("text", "lang").where("text is not null and lang is not null")
-    counts = known.mapInPandas(_counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    counts = counts.withColumn("rank", rank).where(F.col("rank") <= kept_grams).drop("rank").toPandas()
-    if not len(counts):
-        return LanguageModels([])
-    models = LanguageModels.fit(counts)
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def own_entropy(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _suffix(order: int) -> Column:
+    """The last `order` symbols of `gram`."""
+    return F.col("gram") if order == ORDER else F.col("gram").bitwiseAND(F.lit((1 << BITS * order) - 1))
+
+
+def _context() -> Column:
+    """All symbols of `gram` but the last."""
+    return F.shiftrightunsigned("gram", BITS)
+
+
+def _kinds(langs: list[str]) -> Column:
+    """Per language, the number of different runs."""
+    return F.array(*[F.sum((F.col("n")[i] > 0).cast("double")) for i in range(len(langs))])
+
+
+def entropies(texts: list[str], keys: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cross-entropy per symbol of each text and language, and the number of symbols.
+    `keys` holds all runs of the texts in order, `logs` their log probabilities."""
+    total, length = np.zeros((len(texts), logs.shape[1])), np.zeros(len(texts), np.int64)
+    for part in _chunks(texts):
+        of, key = grams(texts[part])
+        letters = np.bincount(of, (key & np.uint64(0xFFFF)) > GAP, part.stop - part.start) > 0
+        new = np.flatnonzero(np.concatenate([[True], of[1:] != of[:-1]]))
+        if len(of):
+            found = logs[np.searchsorted(keys, key.view(np.int64))]
+            total[part.start + of[new]] = np.add.reduceat(found, new, dtype=np.float64)
+        length[part] = np.where(letters, np.bincount(of, minlength=part.stop - part.start), 0)
+    return -total / np.maximum(length, 1)[:, None], length
+
+
+def _grams_of_parts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for number, rows in batch.groupby("part"):
+            texts = rows["text"].tolist()
+            for part in _chunks(texts):
+                yield pd.DataFrame({"part": number, "gram": np.unique(grams(texts[part])[1]).view(np.int64)})
+
+
+def _rated(langs: list[str]):
+    names = np.array(langs, object)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, keys, logs = None, [], []
         for batch in batches:
-            entropy, length = shared.value.entropies(batch["text"].tolist())
-            at = [shared.value.langs.index(x) for x in batch["lang"]]
-            yield pd.DataFrame({"entropy": entropy[np.arange(len(batch)), at], "length": length})
+            number, is_text = batch.column("part").to_numpy(), batch.column("gram").is_null().to_numpy(zero_copy_only=False)
+            turn = np.flatnonzero((number[1:] != number[:-1]) | (is_text[1:] != is_text[:-1])) + 1
+            for start, stop in zip([0, *turn.tolist()], [*turn.tolist(), len(number)]):
+                rows = batch.slice(start, stop - start)
+                if stop > start and number[start] != now:
+                    now, keys, logs = number[start], [], []
+                if stop > start and not is_text[start]:
+                    keys.append(rows.column("gram").to_numpy())
+                    logs.append(rows.column("logs").flatten().to_numpy().reshape(-1, len(names)))
+                elif stop > start:
+                    keys, logs = [np.concatenate(keys)], [np.concatenate(logs)]
+                    yield rate(rows, keys[0], logs[0])
+
+    def rate(rows: pa.RecordBatch, keys: np.ndarray, logs: np.ndarray) -> pa.RecordBatch:
+        entropy, length = entropies(rows.column("text").to_pylist(), keys, logs)
+        best, some = entropy.argmin(axis=1), length > 0
+        least = entropy[np.arange(len(best)), best]
+        share = 1 / np.exp((least[:, None] - entropy) * np.minimum(length, 50)[:, None]).sum(axis=1)
+        own = [e[langs.index(x)] if x in langs else None for e, x in zip(entropy, rows.column("lang").to_pylist())]
+        columns = {
+            "doc_id": rows.column("doc_id"),
+            "lang_pred": pa.array(np.where(some, names[best], UNKNOWN), pa.string()),
+            "score": pa.array(np.where(some, share, 0.0)),
+            "least": pa.array(least),
+            "own": pa.array(own, pa.float64()),
+            "length": pa.array(length),
+        }
+        return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    return run
+
+
+def _ratings(texts: DataFrame, models: LanguageModels) -> DataFrame:
+    """For each row of `texts` (doc_id, text, lang): the most likely language and its
+    score, the cross-entropy in it (`least`) and in `lang` (`own`), and the number of symbols."""
+    chars = texts.select(F.sum(F.char_length("text"))).first()[0] or 0
+    parts = chars // PART_CHARS + 1
+    texts = texts.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
+    asked = stored(texts.select("part", "text").mapInPandas(_grams_of_parts, "part int, gram long").distinct())
+    tables = asked.join(models.log_probabilities(asked), "gram")
+    # The runs of a part come before its texts, in order.
+    dealt = tables.unionByName(texts, allowMissingColumns=True).repartitionById(parts, "part").sortWithinPartitions("part", F.col("gram").asc_nulls_last())
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return dealt.mapInArrow(_rated(models.langs), f"doc_id {kind}, lang_pred string, score double, least double, own double, length long")
 
+
+def train(docs: DataFrame, sample_rows: int = 2_000) -> LanguageModels:
+    """Models of the languages in `docs` (text, lang); rows with a null do not count.
+
+    Runs are counted over all texts.  About `sample_rows` texts calibrate the
+    rejection: a text is foreign if its cross-entropy is more than half above the
+    median of theirs."""
+    known = docs.select("text", "lang").where("text is not null and lang is not null")
+    models = LanguageModels.fit(known.mapInPandas(_counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    if not models.langs:
+        return models
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample_rows / known.count())
-    usual = known.where(drawn).mapInPandas(own_entropy, "entropy double, length long").where("length >= 100").select(F.median("entropy")).first()[0]
+    usual = _ratings(known.where(drawn).withColumn("doc_id", F.lit(0)), models).where("length >= 100").select(F.median("own")).first()[0]
     if usual is not None:
         models.limit = 1.5 * usual
     return models
 
 
 def identify(docs: DataFrame, models: LanguageModels, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """`doc_id`, `lang_pred`, `score` and `accepted` for each row of `docs`.
+    """`doc_id`, `lang_pred`, `score` and `accepted` for each row of `docs`, which is
+    read several times and has to stay the same.
 
     The score, from 0 to 1, is the predicted language's share of the likelihood,
     as if of at most 50 symbols.  A text is rejected if it has no letters (then
     `lang_pred` is `und` and the score 0) or if its cross-entropy is far beyond that
     of known texts; short texts are given more room.  Other columns are ignored."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"), F.lit(None).cast("string").alias("lang"))
+    if not models.langs:
+        return texts.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
+    return _accepted(_ratings(texts, models), models.limit)
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        models = shared.value
-        for batch in batches:
-            out = pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": UNKNOWN, "score": 0.0, "accepted": False})
-            if models.langs and len(batch):
-                entropy, length = models.entropies(batch["text"].tolist())
-                best, some = entropy.argmin(axis=1), length > 0
-                least = entropy[np.arange(len(best)), best]
-                share = 1 / np.exp((least[:, None] - entropy) * np.minimum(length, 50)[:, None]).sum(axis=1)
-                out["lang_pred"] = np.where(some, np.array(models.langs, object)[best], UNKNOWN)
-                out["score"] = np.where(some, share, 0.0)
-                out["accepted"] = some & (least <= models.limit + SHORT_ROOM / np.sqrt(np.maximum(length, 1)))
-            yield out
-
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInPandas(run, f"doc_id {kind}, lang_pred string, score double, accepted boolean")
+
+def _accepted(ratings: DataFrame, limit: float) -> DataFrame:
+    near = F.col("least") <= limit + SHORT_ROOM / F.sqrt(F.greatest("length", F.lit(1)))
+    return ratings.select("doc_id", "lang_pred", "score", ((F.col("length") > 0) & near).alias("accepted"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,11 +39,25 @@ def test_languages_of_held_out_documents(spark, sf001):
 def test_probabilities_sum_to_one(spark):
     text = "the cat sat on the mat and the dog sat on the cat"
     models = language_id.train(spark.createDataFrame([(text, "en"), (text[::-1], "xx")], "text string, lang string"))
-    after = np.uint64(ord("t") << 32 | ord("h") << 16 | ord("e")) << np.uint64(16)
-    total = np.exp(models.score(after | models.keys[0])).sum(axis=0)
+    after = (ord("t") << 32 | ord("h") << 16 | ord("e")) << 16
+    grams = models.levels[0].select((F.col("gram") + after).alias("gram"))
+    total = np.exp([r["logs"] for r in models.log_probabilities(grams).collect()]).sum(axis=0)
     assert (total <= 1.001).all() and total[0] > 0.9
 
 
+def test_models_hold_every_run_of_a_large_alphabet(spark):
+    # Made-up text: random characters, hardly any run of which occurs twice.
+    rng = np.random.default_rng(1)
+    text = "".join(map(chr, rng.integers(0x4E00, 0x9FA5, 250_000)))
+    models = language_id.train(spark.createDataFrame([(text, "zh")], "text string, lang string"))
+    key = np.unique(language_id.grams([text])[1])
+    assert len(key) > 240_000
+    assert models.levels[-1].count() == len(key)
+    for order in (3, 2, 1):
+        key, n = np.unique(key & np.uint64((1 << 16 * order) - 1), return_counts=True)
+        assert {r["gram"]: r["n"] for r in models.levels[order - 1].collect()} == {k: [m] for k, m in zip(key.tolist(), n.tolist())}
+
+
 def test_toxicity_of_held_out_documents(spark, sf001):
     big = os.path.join(os.path.dirname(sf001), "sf0.1")
     docs, labels = (spark.read.parquet(f"{big}/{x}.parquet") for x in ("documents", "labels"))

@@ -192,6 +192,7 @@ def _rated(langs: list[str]):
             "least": pa.array(least),
             "own": pa.array(own, pa.float64()),
             "length": pa.array(length),
+            "text_hash": rows.column("text_hash"),
         }
         return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
@@ -200,32 +201,40 @@ def _rated(langs: list[str]):
 
 def _ratings(texts: DataFrame, models: LanguageModels) -> DataFrame:
     """For each row of `texts` (doc_id, text, lang): the most likely language and its
-    score, the cross-entropy in it (`least`) and in `lang` (`own`), and the number of symbols."""
+    score, the cross-entropy in it (`least`) and in `lang` (`own`), the number of
+    symbols and a hash of the text."""
     chars = texts.select(F.sum(F.char_length("text"))).first()[0] or 0
     parts = chars // PART_CHARS + 1
-    texts = texts.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
+    texts = texts.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")).withColumn("text_hash", F.xxhash64("text"))
     asked = stored(texts.select("part", "text").mapInPandas(_grams_of_parts, "part int, gram long").distinct())
     tables = asked.join(models.log_probabilities(asked), "gram")
     # The runs of a part come before its texts, in order.
     dealt = tables.unionByName(texts, allowMissingColumns=True).repartitionById(parts, "part").sortWithinPartitions("part", F.col("gram").asc_nulls_last())
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return dealt.mapInArrow(_rated(models.langs), f"doc_id {kind}, lang_pred string, score double, least double, own double, length long")
+    return dealt.mapInArrow(_rated(models.langs), f"doc_id {kind}, lang_pred string, score double, least double, own double, length long, text_hash long")
 
 
-def train(docs: DataFrame, sample_rows: int = 2_000) -> LanguageModels:
+def _fit(known: DataFrame) -> LanguageModels:
+    return LanguageModels.fit(known.mapInPandas(_counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+
+
+def _limit(ratings: DataFrame) -> float:
+    """Half above the median cross-entropy of the labelled texts.  Copies count as
+    one text, so that a text with many of them does not decide for the others."""
+    each = ratings.where("own is not null and length >= 100").groupBy("text_hash").agg(F.min("own").alias("own"))
+    usual = each.select(F.percentile_approx("own", 0.5)).first()[0]
+    return np.inf if usual is None else 1.5 * usual
+
+
+def train(docs: DataFrame) -> LanguageModels:
     """Models of the languages in `docs` (text, lang); rows with a null do not count.
 
-    Runs are counted over all texts.  About `sample_rows` texts calibrate the
-    rejection: a text is foreign if its cross-entropy is more than half above the
-    median of theirs."""
+    All texts also calibrate the rejection: a text is foreign if its cross-entropy
+    is more than half above the median of theirs, copies counted once."""
     known = docs.select("text", "lang").where("text is not null and lang is not null")
-    models = LanguageModels.fit(known.mapInPandas(_counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    if not models.langs:
-        return models
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample_rows / known.count())
-    usual = _ratings(known.where(drawn).withColumn("doc_id", F.lit(0)), models).where("length >= 100").select(F.median("own")).first()[0]
-    if usual is not None:
-        models.limit = 1.5 * usual
+    models = _fit(known)
+    if models.langs:
+        models.limit = _limit(_ratings(known.dropDuplicates().withColumn("doc_id", F.lit(0)), models))
     return models
 
 
@@ -248,9 +257,21 @@ def _accepted(ratings: DataFrame, limit: float) -> DataFrame:
     return ratings.select("doc_id", "lang_pred", "score", ((F.col("length") > 0) & near).alias("accepted"))
 
 
+def learn_and_identify(docs: DataFrame, known: Column | None = None) -> DataFrame:
+    """As `identify`, with models of those rows of `docs` (doc_id, text, lang) for which
+    `known` holds, or of all.  The texts are rated once, for the limit and the result."""
+    lang = F.col("lang") if known is None else F.when(known, F.col("lang"))
+    labelled = docs.select("doc_id", "text", lang.alias("lang"))
+    models = _fit(labelled.select("text", "lang").where("text is not null and lang is not null"))
+    if not models.langs:
+        return identify(docs, models)
+    ratings = stored(_ratings(labelled.withColumn("text", F.coalesce("text", F.lit(""))), models))
+    return _accepted(ratings, _limit(ratings))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learnt from three quarters of them."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    found = identify(docs, train(docs.where(~held_out)))
+    found = learn_and_identify(docs, ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")

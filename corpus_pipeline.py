@@ -17,7 +17,7 @@ from adtrail.scratch import stored
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out texts without letters and texts in none of the labelled languages."""
-    found = language_id.identify(docs, language_id.train(docs))
+    found = language_id.learn_and_identify(docs)
     return docs.join(stored(found.where("not accepted").select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
 
 

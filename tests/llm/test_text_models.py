@@ -58,6 +58,16 @@ def test_models_hold_every_run_of_a_large_alphabet(spark):
         assert {r["gram"]: r["n"] for r in models.levels[order - 1].collect()} == {k: [m] for k, m in zip(key.tolist(), n.tolist())}
 
 
+def test_copies_of_one_text_do_not_set_the_limit(spark):
+    # Made-up texts: three hundred of random words, and one repetitive text with many copies.
+    rng = random.Random(1)
+    words = ["".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(2, 8))) for _ in range(400)]
+    rows = [(i, " ".join(rng.choices(words, k=60)), "en") for i in range(300)] + [(i, "la " * 60, "en") for i in range(300, 1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for found in (language_id.identify(docs, language_id.train(docs)), language_id.learn_and_identify(docs)):
+        assert found.where("accepted").count() == len(rows)
+
+
 def test_toxicity_of_held_out_documents(spark, sf001):
     big = os.path.join(os.path.dirname(sf001), "sf0.1")
     docs, labels = (spark.read.parquet(f"{big}/{x}.parquet") for x in ("documents", "labels"))

@@ -13,24 +13,34 @@ windows have equal anchors wherever they stand.  The work runs in four steps:
 
 A passage that a third of all documents hold would overload one task, so each
 task settles repeats among its own documents first and passes on only the first
-holder; a key then meets at most one holder from each task."""
+holder; a key then meets at most one holder from each task.
+
+Different passages around one common phrase share its anchor too, and their number
+grows with the corpus.  Where an anchor is crowded, its passages are taken apart:
+each window is dealt out by a hash of its own, so that equal windows still meet."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.llm.hashing import PrefixHash, mix, sliding_min
 from adtrail.llm.packets import in_chunks, pack, unpack, unpack_bytes
+from adtrail.scratch import stored
 
 CHUNK_BYTES = 900_000
 BLOCK_WINDOWS = 1 << 19
+ROUTES = 1 << 31  # anchors are told apart by so many routes when they are counted
+CROWDED = 10_000  # runs of windows with one anchor, beyond which its windows are dealt out singly
 WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 #: Given the distinct passages of a bucket and the smallest document of each: the passage,
@@ -70,6 +80,12 @@ class Unit:
             start, stop = first[start], last[stop - 1]
         return [text[a:b] for a, b in zip(start.tolist(), stop.tolist())]
 
+    def digests(self, passage: bytes) -> list[bytes]:
+        """A digest of each window of a passage; white space between words does not count."""
+        symbols = passage.split() if self.words else passage
+        windows = (symbols[i : i + self.window] for i in range(len(symbols) - self.window + 1))
+        return [blake2b(b" ".join(x) if self.words else x, digest_size=16).digest() for x in windows]
+
 
 def anchors(unit: Unit, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text index, anchor hash, first window and number of windows of each run
@@ -94,7 +110,7 @@ def anchors(unit: Unit, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.
 
 
 PACKET = "bucket int, route binary, value binary, doc binary, start binary, count binary, repeated binary, settled boolean"
-PASSAGES = "bucket int, doc binary, start binary, count binary, size binary, text binary, settled boolean"
+PASSAGES = "bucket int, doc binary, start binary, count binary, size binary, text binary, settled boolean, single boolean"
 SPANS = "doc_id long, start long, stop long"
 
 
@@ -121,13 +137,13 @@ def _anchor_packets(unit: Unit, buckets: int):
                 parts.append((ids[rows][owner], value, start, count))
             doc, value, start, count = (np.concatenate(x) for x in zip(*parts))
             later, shared = _first_holders(value, doc)
-            route = (value % np.uint64(buckets)).astype(np.int32)
+            route = (value % np.uint64(ROUTES)).astype(np.int32)
             for settled, rows in ((False, np.flatnonzero(~later)), (True, np.flatnonzero(later))):
                 if len(rows):
                     # The upper 48 bits tell anchors of one bucket apart; a chance match is found out when passages are compared.
                     digest = np.zeros(len(rows), np.uint64) if settled else value[rows]
                     yield pack(
-                        (doc[rows] % buckets).astype(np.int32) if settled else route[rows],
+                        ((doc if settled else route)[rows] % buckets).astype(np.int32),
                         {
                             "route": route[rows],
                             "value": digest.view(np.uint8).reshape(-1, 8)[:, 2:],
@@ -161,7 +177,16 @@ def _repeated_anchors(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out)
 
 
-def _passage_packets(unit: Unit, buckets: int):
+def _single_windows(unit: Unit, texts: list[bytes], doc: np.ndarray, start: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Digest, document and number of each window of the passages `texts`."""
+    known: dict[bytes, list[bytes]] = {}
+    each = [known[x] if x in known else known.setdefault(x, unit.digests(x)) for x in texts]
+    times = np.array([len(x) for x in each], np.int64)
+    step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    return [x for part in each for x in part], np.repeat(doc, times), (np.repeat(start, times) + step).astype(np.int32)
+
+
+def _passage_packets(unit: Unit, buckets: int, crowded: Broadcast[np.ndarray]):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, runs = batch.column("doc_id").to_numpy(), batch.column("runs")
@@ -173,25 +198,37 @@ def _passage_packets(unit: Unit, buckets: int):
                 texts += unit.cut(body.as_py(), start[part].astype(np.int64), count[part])
             doc = np.repeat(ids, np.diff(edges))
             route, start, count = (x[edges[0] : edges[-1]] for x in (route, start, count))
-            first: dict[bytes, int] = {}
-            for text, owner in zip(texts, doc.tolist()):
-                if first.setdefault(text, owner) > owner:
-                    first[text] = owner
-            later = np.fromiter((first[x] for x in texts), np.int64, len(texts)) != doc
-            for settled, rows in ((False, np.flatnonzero(~later)), (True, np.flatnonzero(later))):
-                if len(rows):
-                    kept = [b"" if settled else texts[i] for i in rows]
-                    packed = pack(
-                        (doc[rows] % buckets).astype(np.int32) if settled else route[rows],
-                        {
-                            "doc": doc[rows],
-                            "start": start[rows],
-                            "count": count[rows],
-                            "size": np.array([len(x) for x in kept], np.int32),
-                            "text": kept,
-                        },
-                    ).assign(settled=settled)
-                    yield pa.RecordBatch.from_pandas(packed, preserve_index=False)
+            split = np.isin(route, crowded.value)
+            yield from emit([texts[i] for i in np.flatnonzero(~split)], doc[~split], start[~split], count[~split], route[~split])
+            if split.any():
+                # Equal passages go by their first holder before they are taken apart.
+                open_, later = first_holders(texts := [texts[i] for i in np.flatnonzero(split)], doc := doc[split])
+                start, count = start[split], count[split]
+                yield from settled_rows(doc[later], start[later], count[later])
+                digests, doc, start = _single_windows(unit, [texts[i] for i in open_], doc[open_], start[open_])
+                yield from emit(digests, doc, start, np.ones(len(doc), np.int32), np.fromiter(map(crc32, digests), np.int64, len(digests)), True)
+
+    def first_holders(texts: list[bytes], doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first: dict[bytes, int] = {}
+        for text, owner in zip(texts, doc.tolist()):
+            if first.setdefault(text, owner) > owner:
+                first[text] = owner
+        later = np.fromiter((first[x] for x in texts), np.int64, len(texts)) != doc
+        return np.flatnonzero(~later), np.flatnonzero(later)
+
+    def settled_rows(doc: np.ndarray, start: np.ndarray, count: np.ndarray) -> Iterator[pa.RecordBatch]:
+        yield from packets(doc, doc, start, count, [b""] * len(doc), True, False)
+
+    def emit(texts: list[bytes], doc: np.ndarray, start: np.ndarray, count: np.ndarray, route: np.ndarray, single: bool = False) -> Iterator[pa.RecordBatch]:
+        open_, later = first_holders(texts, doc)
+        yield from packets(route[open_], doc[open_], start[open_], count[open_], [texts[i] for i in open_], False, single)
+        yield from settled_rows(doc[later], start[later], count[later])
+
+    def packets(route: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.ndarray, texts: list[bytes], settled: bool, single: bool) -> Iterator[pa.RecordBatch]:
+        if len(doc):
+            size = np.array([len(x) for x in texts], np.int32)
+            packed = pack((route % buckets).astype(np.int32), {"doc": doc, "start": start, "count": count, "size": size, "text": texts})
+            yield pa.RecordBatch.from_pandas(packed.assign(settled=settled, single=single), preserve_index=False)
 
     return run
 
@@ -199,7 +236,7 @@ def _passage_packets(unit: Unit, buckets: int):
 def _covered(unit: Unit, matcher: Matcher):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for settled, part in rows.groupby("settled"):
+        for (settled, single), part in rows.groupby(["settled", "single"]):
             doc = unpack(part["doc"], np.int64)
             start, count = (unpack(part[k], np.int32).astype(np.int64) for k in ("start", "count"))
             if settled:
@@ -216,6 +253,8 @@ def _covered(unit: Unit, matcher: Matcher):
             np.minimum.at(owner, at, doc)
             later = doc != owner[at]
             out.append((doc[later], start[later], (start + count)[later]))
+            if single:
+                continue
             # Of equal passages only the first holder is open: the matcher looks for its windows in the others.
             passage, low, high = matcher(list(number), owner)
             mine = np.flatnonzero(~later)
@@ -235,16 +274,18 @@ def repeated_spans(texts: DataFrame, unit: Unit, matcher: Matcher) -> DataFrame:
     symbols, whose windows also start in a document with a smaller id.  Stretches
     may overlap and are in no order; null where there is none."""
     buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = (
+    runs = stored(
         texts.mapInPandas(_anchor_packets(unit, buckets), PACKET)
         .groupBy("bucket")
         .applyInPandas(_repeated_anchors, "doc_id long, route int, start int, count int")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("route", "start", "count")).alias("runs"))
     )
+    met = runs.select(F.explode("runs.route").alias("route")).groupBy("route").count().where(F.col("count") > CROWDED)
+    crowded = texts.sparkSession.sparkContext.broadcast(np.array([r["route"] for r in met.collect()], np.int32))
     spans = (
         texts.join(runs.hint("shuffle_hash"), "doc_id")
-        .mapInArrow(_passage_packets(unit, buckets), PASSAGES)
+        .mapInArrow(_passage_packets(unit, buckets, crowded), PASSAGES)
         .groupBy("bucket")
         .applyInPandas(_covered(unit, matcher), SPANS)
         .groupBy("doc_id")

@@ -5,7 +5,12 @@ from __future__ import annotations
 import random
 import re
 
-from adtrail.llm.substring_dedup import remove_repeated_words
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from adtrail.llm import passages
+from adtrail.llm.substring_dedup import automaton_matcher, remove_repeated_words
 from adtrail.llm.suffix_dedup import remove_repeated_bytes
 
 
@@ -46,7 +51,13 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, text string, kept string, spans string").repartition(5)
 
 
-def test_bytes_match_a_plain_comparison(spark):
+@pytest.fixture(params=[passages.CROWDED, 3])
+def crowded(request, monkeypatch):
+    """As it is, and so low that most shared passages are taken apart."""
+    monkeypatch.setattr(passages, "CROWDED", request.param)
+
+
+def test_bytes_match_a_plain_comparison(spark, crowded):
     rows = made_up(1)
     docs = [(r[0], list((r[1] or "").encode())) for r in rows]
     gone = covered(docs, 50)
@@ -60,7 +71,7 @@ def test_bytes_match_a_plain_comparison(spark):
         assert r["n_spans"] == sum(x and not (i and mask[i - 1]) for i, x in enumerate(mask))
 
 
-def test_words_match_a_plain_comparison(spark):
+def test_words_match_a_plain_comparison(spark, crowded):
     rows = made_up(2)
     docs = [(r[0], re.findall(rb"[^\x20\x09-\x0D]+", (r[1] or "").encode())) for r in rows]
     gone = covered(docs, 13)
@@ -80,3 +91,19 @@ def test_empty_tables_and_repeated_rows(spark):
     rows = [(1, text, None, None), (2, text, None, None), (2, text, None, None), (None, text, None, None)]
     assert sorted(r["n_removed"] for r in remove_repeated_words(frame(spark, rows)).collect()) == [0, 14, 14]
     assert sorted(r["n_removed"] for r in remove_repeated_bytes(frame(spark, rows)).collect()) == [0, len(text), len(text)]
+
+
+def test_passages_around_a_common_phrase_do_not_meet_in_one_group(spark, monkeypatch):
+    # Made-up texts: one phrase of ten words, with other words around it in each.
+    monkeypatch.setattr(passages, "CROWDED", 50)
+    phrase = "this phrase of ten words stands in all the texts"
+    rows = [(i, " ".join([*(f"a{i}x{k}" for k in range(12)), phrase, *(f"b{i}x{k}" for k in range(12))])) for i in range(400)]
+    match = automaton_matcher(13)
+
+    def small_groups_only(texts: list[bytes], owner: np.ndarray):
+        assert len(texts) <= 100
+        return match(texts, owner)
+
+    texts = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", F.col("text").cast("binary").alias("body"))
+    found = passages.repeated_spans(texts, passages.Unit(words=True, window=13, gram=4), small_groups_only)
+    assert found.where("spans is not null").count() == 0

@@ -136,6 +136,8 @@ def _anchor_packets(unit: Unit, buckets: int):
                 owner, value, start, count = anchors(unit, texts[rows])
                 parts.append((ids[rows][owner], value, start, count))
             doc, value, start, count = (np.concatenate(x) for x in zip(*parts))
+            if not len(doc):
+                continue
             later, shared = _first_holders(value, doc)
             route = (value % np.uint64(ROUTES)).astype(np.int32)
             for settled, rows in ((False, np.flatnonzero(~later)), (True, np.flatnonzero(later))):
@@ -217,7 +219,8 @@ def _passage_packets(unit: Unit, buckets: int, crowded: Broadcast[np.ndarray]):
         return np.flatnonzero(~later), np.flatnonzero(later)
 
     def settled_rows(doc: np.ndarray, start: np.ndarray, count: np.ndarray) -> Iterator[pa.RecordBatch]:
-        yield from packets(doc, doc, start, count, [b""] * len(doc), True, False)
+        # They meet nothing any more, so that all can go to one bucket.
+        yield from packets(np.repeat(doc[:1], len(doc)), doc, start, count, [b""] * len(doc), True, False)
 
     def emit(texts: list[bytes], doc: np.ndarray, start: np.ndarray, count: np.ndarray, route: np.ndarray, single: bool = False) -> Iterator[pa.RecordBatch]:
         open_, later = first_holders(texts, doc)

@@ -35,10 +35,13 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Removes byte strings that an earlier document already holds."""
-    left = suffix_dedup.remove_repeated_bytes(docs, characters=True).select("doc_id", "kept").dropDuplicates(["doc_id"])
+    """Removes byte strings that an earlier document already holds.
+
+    Ids may be missing or shared, so each row gets a key of its own, in the order of the ids."""
+    keyed = stored(docs.orderBy(F.col("doc_id").asc_nulls_last()).withColumn("row_key", F.monotonically_increasing_id()))
+    left = suffix_dedup.remove_repeated_bytes(keyed, id_column="row_key", characters=True).select(F.col("doc_id").alias("row_key"), "kept")
     text = {"text": F.col("kept")} | ({"n_chars": F.char_length("kept").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return docs.drop("text").join(left, "doc_id").withColumns(text).select(docs.columns)
+    return keyed.drop("text").join(left, "row_key").withColumns(text).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from adtrail.llm import passages
 from adtrail.llm.substring_dedup import automaton_matcher, remove_repeated_words
 from adtrail.llm.suffix_dedup import remove_repeated_bytes
@@ -107,3 +108,9 @@ def test_passages_around_a_common_phrase_do_not_meet_in_one_group(spark, monkeyp
     texts = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", F.col("text").cast("binary").alias("body"))
     found = passages.repeated_spans(texts, passages.Unit(words=True, window=13, gram=4), small_groups_only)
     assert found.where("spans is not null").count() == 0
+
+
+def test_rows_without_an_id_of_their_own_are_kept(spark):
+    rows = [(1, "first text"), (1, "second text"), (None, "third text"), (None, "fourth text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in corpus_pipeline.without_repeats(spark, docs, "").collect()} == set(rows)

@@ -5,6 +5,7 @@ The centroids come from halving a bounded sample again and again, so that the li
 about equally long; they are found through a graph that links each to its neighbours.
 A query reads the lists whose centroids are at most `reach` times as far away as the
 nearest one.  The sample also tells how large `reach` must be for the wanted recall.
+The nearest list is read first; what it holds bounds what is worth returning from the others.
 
 A further coordinate brings all vectors to one length, so that the nearest ones are those
 with the greatest inner product.  Equal vectors are looked for and found once."""
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from adtrail.scratch import stored
 
-LIST = 512  # vectors that a list aims at
+LIST = 1024  # vectors that a list aims at
 SAMPLE = 20_000  # vectors that the centroids are fitted to
 SAMPLE_PER_LIST = 16  # at least; beyond SAMPLE / SAMPLE_PER_LIST lists, these grow
 PART = 8192  # vectors of a list, and queries, that are compared in one group
@@ -109,13 +110,14 @@ class PostingIndex:
             node.append(order[i, j])
         return np.concatenate(row), np.concatenate(node)
 
-    def visits(self, x: np.ndarray, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
-        """Query and list of each visit: the lists within reach, and if they hold fewer than
-        `least` different vectors, the next nearest ones too."""
-        row, node = [], []
+    def visits(self, x: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query and list of each visit, and whether it is the nearest one: the lists within reach,
+        and if they hold fewer than `least` different vectors, the next nearest ones too."""
+        row, node, first = [], [], []
         for at, part in self._blocks(directions(x), np.zeros(len(x))):
-            read = np.isfinite(self.graph.near(part, self.reach))
-            if self.sizes is not None and len(short := np.flatnonzero(read @ self.sizes < least * COPIES)):
+            far = self.graph.near(part, self.reach)
+            read = np.isfinite(far)
+            if len(short := np.flatnonzero(read @ self.sizes < least * COPIES)):
                 order = np.argsort(distances(part[short], self.graph.centroids), axis=1)
                 held = self.sizes[order]
                 i, j = np.nonzero(np.cumsum(held, axis=1) - held < least * COPIES)
@@ -123,7 +125,8 @@ class PostingIndex:
             i, j = np.nonzero(read)
             row.append(at + i)
             node.append(j)
-        return np.concatenate(row), np.concatenate(node)
+            first.append(j == far.argmin(axis=1)[i])
+        return np.concatenate(row), np.concatenate(node), np.concatenate(first)
 
 
 def directions(x: np.ndarray) -> np.ndarray:
@@ -131,7 +134,10 @@ def directions(x: np.ndarray) -> np.ndarray:
 
 
 def fit(sample: np.ndarray, lists: int, longest: float, k: int, recall: float) -> PostingIndex:
-    """An index for `lists` lists whose reach finds the share `recall` of the `k` best in the sample."""
+    """An index for `lists` lists whose reach finds the share `recall` of the `k` best in the sample.
+
+    Among the vectors that are as near to a query as its best ones in the whole table, the
+    sample holds its share: `k` is to be smaller by that."""
     x = sample / longest
     whole = np.column_stack([x, np.sqrt(np.maximum(0, 1 - (x**2).sum(axis=1)))])
     index = PostingIndex(CentroidGraph(balanced_centroids(whole, lists)), longest)
@@ -153,19 +159,30 @@ def _matrix(values: pd.Series) -> np.ndarray:
     return np.stack(values).astype(np.float64)
 
 
-def _dealt(indexes, columns: list[str], least: int = 0):
-    """Each row once for each of its lists; `least` is given for queries."""
+def _posted(indexes):
+    """Each vector once for each of its lists."""
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for width, rows in batch.groupby(batch["v"].map(len)):
+                row, node = np.arange(len(rows)), 0
+                if width in indexes.value:
+                    row, node = indexes.value[width].lists(_matrix(rows["v"]))
+                yield rows.iloc[row].assign(width=width, list=node)[["width", "list", "ids", "v"]]
+
+    return run
+
+
+def _visiting(indexes, least: int):
+    """Each query once for each list that it reads."""
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for width, rows in batch.groupby(batch["v"].map(len)):
-                index = indexes.value.get(width)
-                if index is None:  # no vector of this width was in the sample
-                    yield rows.assign(width=width, list=0)[["width", "list", *columns]]
-                    continue
-                x = _matrix(rows["v"])
-                row, node = index.visits(x, least) if least else index.lists(x)
-                yield rows.iloc[row].assign(width=width, list=node)[["width", "list", *columns]]
+                row, node, first = np.arange(len(rows)), 0, True
+                if width in indexes.value:
+                    row, node, first = indexes.value[width].visits(_matrix(rows["v"]), least)
+                yield rows.iloc[row].assign(width=width, list=node, first=first)[["width", "list", "first", "asked", "v"]]
 
     return run
 
@@ -179,19 +196,19 @@ def products(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def _compared(k: int):
-    """The best vectors of a part of a list for each query that reads it."""
+    """The best vectors of a part of a list for each query that reads it, from the query's `least` score on."""
 
     def run(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(vectors):
             return pd.DataFrame({"asked": [], "vec_id": [], "score": []})
         x, y, out = _matrix(queries["v"]), _matrix(vectors["v"]), []
-        asked, count = queries["asked"].to_numpy(), vectors["ids"].map(len).to_numpy()
+        asked, floor, count = queries["asked"].to_numpy(), queries["least"].to_numpy(), vectors["ids"].map(len).to_numpy()
         ids, first = np.concatenate(vectors["ids"].to_list()), np.cumsum(count) - count
         slack = 1e-9 * np.sqrt((y**2).sum(axis=1).max())
         for at in range(0, len(x), BLOCK):
             part = x[at : at + BLOCK]
             rough = part @ y.T
-            least = np.partition(rough, max(0, len(y) - k), axis=1)[:, max(0, len(y) - k)]
+            least = np.maximum(np.partition(rough, max(0, len(y) - k), axis=1)[:, max(0, len(y) - k)], floor[at : at + BLOCK])
             i, j = np.nonzero(rough >= (least - slack * np.sqrt((part**2).sum(axis=1)))[:, None])
             score = products(part[i], y[j])
             pair = np.repeat(np.arange(len(i)), count[j])
@@ -200,6 +217,7 @@ def _compared(k: int):
             order = np.lexsort((vec, -score, row))
             row, vec, score = row[order], vec[order], score[order]
             kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+            kept &= score >= floor[at + row]
             out.append(pd.DataFrame({"asked": asked[at + row[kept]], "vec_id": vec[kept], "score": score[kept]}))
         return pd.concat(out)
 
@@ -243,10 +261,10 @@ def nearest_found(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: f
         sample = drawn.select("v").toPandas()
         lists = min(-(-size["n"] // LIST), len(sample) // SAMPLE_PER_LIST)
         if lists > 1:
-            indexes[size["width"]] = fit(_matrix(sample["v"]), lists, size["longest"], k, recall)
+            indexes[size["width"]] = fit(_matrix(sample["v"]), lists, size["longest"], -(-k * len(sample) // size["n"]), recall)
     kind = different.schema["v"].dataType.simpleString()
     fitted = spark.sparkContext.broadcast(indexes)
-    postings = stored(different.mapInPandas(_dealt(fitted, ["ids", "v"]), f"width int, list int, ids array<long>, v {kind}"))
+    postings = stored(different.mapInPandas(_posted(fitted), f"width int, list int, ids array<long>, v {kind}"))
     for index in indexes.values():
         index.sizes = np.zeros(len(index.graph.centroids), np.int64)
     for row in postings.groupBy("width", "list").count().collect():  # as many as there are centroids
@@ -254,21 +272,26 @@ def nearest_found(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: f
             indexes[row["width"]].sizes[row["list"]] = row["count"]
     filled = spark.sparkContext.broadcast(indexes)
     kind = asked.schema["v"].dataType.simpleString()
-    visits = stored(asked.mapInPandas(_dealt(filled, ["asked", "v"], k + 1), f"width int, list int, asked long, v {kind}"))
+    visits = stored(asked.mapInPandas(_visiting(filled, k + 1), f"width int, list int, first boolean, asked long, v {kind}"))
     parts = lambda rows, name: rows.groupBy("width", "list").agg(F.ceil(F.count("*") / PART).alias(name))
     parts = stored(parts(postings, "part").join(parts(visits, "group"), ["width", "list"]))
     key = ["width", "list", "part", "group"]
     held = _in_parts(postings, "part", "group", "v", parts).groupBy(key)
-    found = _in_parts(visits, "group", "part", "asked", parts).groupBy(key).cogroup(held)
-    found = found.applyInPandas(_compared(k + 1), "asked long, vec_id long, score double")
+    search = lambda visits: (
+        _in_parts(visits, "group", "part", "asked", parts).groupBy(key).cogroup(held).applyInPandas(_compared(k + 1), "asked long, vec_id long, score double")
+    )
+    nearest = stored(search(visits.where("first").withColumn("least", F.lit(float("-inf")))))
+    least = nearest.groupBy("asked").agg(F.when(F.count("*") > k, F.min("score")).otherwise(float("-inf")).alias("least"))
+    others = visits.where("not first").join(least, "asked", "left").fillna(float("-inf"), "least")
+    found = nearest.union(search(others))
 
     # A vector of several lists can be found more than once; its results tie and share a place.
     order = F.dense_rank().over(Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id"))
     best = found.withColumn("place", order).where(F.col("place") <= k + 1)
     best = best.groupBy("asked").agg(F.sort_array(F.collect_set(F.struct("place", "vec_id", "score"))).alias("best"))
     best = asked.join(best, "asked").select("v", "best")
-    others = F.slice(F.filter("best", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
-    results = queries.withColumnRenamed("vec_id", "query_id").join(best, "v").select("query_id", F.posexplode(others).alias("at", "found"))
+    without_own = F.slice(F.filter("best", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
+    results = queries.withColumnRenamed("vec_id", "query_id").join(best, "v").select("query_id", F.posexplode(without_own).alias("at", "found"))
     return results.select("query_id", (F.col("at") + 1).alias("rank"), "found.vec_id", "found.score")
 
 

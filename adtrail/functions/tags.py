@@ -45,6 +45,11 @@ def is_one_off_for(name: Column, day: Column) -> Column:
     return name.rlike(ONE_OFF_PATTERN) & name.startswith(short_key(day))
 
 
+def one_off_day(name: Column) -> Column:
+    """Send day of a one-off campaign's name; NULL for other names and impossible days."""
+    return F.when(name.rlike(ONE_OFF_PATTERN), F.try_to_date(F.substring(name, 1, 6), "yyMMdd"))
+
+
 def is_control(variation_name: Column) -> Column:
     return F.coalesce(variation_name == F.lit(CONTROL_GROUP), F.lit(False))
 

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtrail.functions.tags import one_off_day
 from adtrail.functions.times import compact_day, compact_key
+from adtrail.operators.catalog import LIST_ENTRIES_SQL
+from adtrail.schemas import REPORT_KEYS
+from adtrail.sources.pages import list_entries
 
 
 def metrics_duplicate_audit(metrics: DataFrame, after) -> DataFrame:
@@ -95,6 +99,33 @@ def daily_slice_scan(metrics: DataFrame, sessions: DataFrame, bi: DataFrame, day
     return m.unionByName(s).unionByName(b)
 
 
+def load_gap_audit(pages: DataFrame, catalog: DataFrame, metrics: DataFrame, report: DataFrame) -> DataFrame:
+    """Per day, what the daily load lacks or holds twice; days without gaps have no row.
+
+    `missing_catalog` counts listed one-off campaigns of the day that the catalog lacks,
+    `missing_metrics` stored ones without a metric row of the day, `missing_report` report
+    keys of the day's metrics without a report row, and `repeated_report` report keys
+    with more than one."""
+    day, none = one_off_day(F.col("name")).alias("date"), F.lit(0).cast("bigint")
+    sent = lambda rows: rows.where("id is not null").select(day, "id").where("date is not null").distinct()
+    unlisted = sent(list_entries(pages)).join(catalog.select("id").distinct(), "id", "left_anti")
+    unlisted = unlisted.groupBy("date").agg(F.count("*").alias("missing_catalog"))
+
+    # One union and one aggregation per kind of key tell what each table holds of it.
+    held = sent(catalog).withColumn("loaded", F.lit(0)).unionByName(metrics.select("date", "id", F.lit(1).alias("loaded")))
+    unloaded = held.groupBy("date", "id").agg(F.max("loaded").alias("loaded")).where("loaded = 0")
+    unloaded = unloaded.groupBy("date").agg(F.count("*").alias("missing_metrics"))
+
+    rows = metrics.select(*REPORT_KEYS, F.lit(0).alias("reports")).unionByName(report.select(*REPORT_KEYS, F.lit(1).alias("reports")))
+    reports = rows.groupBy(*REPORT_KEYS).agg(F.sum("reports").alias("reports")).where("date is not null")
+    reports = reports.groupBy("date").agg(F.count_if(F.col("reports") == 0).alias("missing_report"), F.count_if(F.col("reports") > 1).alias("repeated_report"))
+
+    counts = ("missing_catalog", "missing_metrics", "missing_report", "repeated_report")
+    gaps = unlisted.unionByName(unloaded, allowMissingColumns=True).unionByName(reports, allowMissingColumns=True)
+    gaps = gaps.groupBy("date").agg(*[F.coalesce(F.sum(c), none).alias(c) for c in counts])
+    return gaps.where(F.greatest(*counts) > 0)
+
+
 # Reference SQL (DuckDB) of the metrics duplicate audit after day `{after}`.
 METRICS_DUPLICATE_AUDIT_SQL = """
 SELECT date, id, original_name, sent, android_push.sent AS android_sent, ios_push.sent AS ios_sent,
@@ -145,3 +176,27 @@ SELECT 'metrics' AS input, count(*) AS n_rows FROM metric_history WHERE date = D
 UNION ALL SELECT 'sessions', count(*) FROM web_sessions WHERE date = strftime(DATE '{day}', '%Y%m%d')
 UNION ALL SELECT 'bi', count(*) FROM bi_conversions
 """
+
+# Gaps of the daily load (DuckDB); the landed pages' entries are those of the catalog's listing SQL.
+LOAD_GAP_SQL = LIST_ENTRIES_SQL.format() + """,
+listed AS (
+  SELECT DISTINCT id, try_strptime('20' || left(name, 6), '%Y%m%d')::DATE AS date FROM entries
+  WHERE regexp_matches(name, '(?s)^[0-9]{6}_.+') AND id IS NOT NULL),
+stored AS (
+  SELECT DISTINCT id, try_strptime('20' || left(name, 6), '%Y%m%d')::DATE AS date FROM campaign_catalog
+  WHERE regexp_matches(name, '(?s)^[0-9]{6}_.+') AND id IS NOT NULL),
+keys AS (
+  SELECT DISTINCT date, id, original_name, utm_campaign_source AS s, utm_campaign_medium AS m, utm_campaign_name AS n FROM metric_history),
+reports AS (
+  SELECT date, id, original_name, utm_campaign_source AS s, utm_campaign_medium AS m, utm_campaign_name AS n, count(*) AS rows
+  FROM report_history GROUP BY ALL),
+gaps AS (
+  SELECT date, 1 AS a, 0 AS b, 0 AS c, 0 AS d FROM listed WHERE id NOT IN (SELECT id FROM campaign_catalog WHERE id IS NOT NULL)
+  UNION ALL SELECT date, 0, 1, 0, 0 FROM stored t WHERE NOT EXISTS (FROM metric_history h WHERE h.id = t.id AND h.date = t.date)
+  UNION ALL SELECT date, 0, 0, 1, 0 FROM keys k WHERE NOT EXISTS (FROM reports r WHERE r.date = k.date AND r.id IS NOT DISTINCT FROM k.id
+    AND r.original_name IS NOT DISTINCT FROM k.original_name AND r.s = k.s AND r.m = k.m AND r.n = k.n)
+  UNION ALL SELECT date, 0, 0, 0, 1 FROM reports WHERE rows > 1)
+SELECT date, sum(a)::BIGINT AS missing_catalog, sum(b)::BIGINT AS missing_metrics, sum(c)::BIGINT AS missing_report,
+  sum(d)::BIGINT AS repeated_report
+FROM gaps WHERE date IS NOT NULL GROUP BY date
+"""

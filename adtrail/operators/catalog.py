@@ -7,7 +7,7 @@ ids never travel to the driver; renames are applied per id in edit order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.functions.times import iso_wall_time
@@ -103,6 +103,22 @@ def campaign_rename_update(catalog: DataFrame, pages: DataFrame) -> DataFrame:
     return _conform(out)
 
 
+def catalog_rename_history(catalog: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every rename that `campaign_rename_update` makes to a stored campaign: `id`, `old_name`,
+    `new_name` and the edit's time, `edited_at`.
+
+    Repeated rows and listings add nothing, a rename that is later undone gives two rows, and a
+    name that is missing before or after an edit is no rename."""
+    edits = _listed(pages).select("id", "ts", "name").distinct().join(catalog.select("id").distinct(), "id", "left_semi")
+    order = Window.partitionBy("id").orderBy("ts", F.asc_nulls_first("name"))
+    edits = edits.select("id", "ts", "name", F.lag("name").over(order).alias("before"), (F.row_number().over(order) == 1).alias("first"))
+    start = catalog.select(F.col("id").alias("stored_id"), F.col("name").alias("stored_name")).distinct()
+    steps = edits.join(start, F.col("first") & (F.col("id") == F.col("stored_id")), "left")
+    old = F.when(F.col("first"), F.col("stored_name")).otherwise(F.col("before"))
+    renames = steps.select("id", old.alias("old_name"), F.col("name").alias("new_name"), F.col("ts").alias("edited_at"))
+    return renames.where("old_name <> new_name").distinct()
+
+
 def stale_catalog_names(catalog: DataFrame, pages: DataFrame) -> DataFrame:
     """Stored names that differ from the campaign's most recent listing."""
     latest = _listed(pages).groupBy("id").agg(F.max(F.struct("ts", "name")).alias("w"))
@@ -187,6 +203,21 @@ CATALOG_APPEND_SQL = (
     "WHERE id NOT IN (SELECT id FROM campaign_catalog WHERE id IS NOT NULL)"
 )
 
+# Reference SQL (DuckDB) of the renames that listed edits make to stored names.
+RENAME_HISTORY_SQL = (
+    LIST_ENTRIES_SQL
+    + """, edits AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts, name NULLS FIRST) AS n
+  FROM (SELECT DISTINCT id, ts, name FROM entries WHERE ts IS NOT NULL)),
+steps AS (
+  SELECT e.id, c.name AS old_name, e.name AS new_name, e.ts FROM edits e JOIN campaign_catalog c ON c.id = e.id WHERE n = 1
+  UNION ALL
+  SELECT e.id, p.name, e.name, e.ts FROM edits e JOIN edits p ON p.id = e.id AND p.n = e.n - 1
+  WHERE e.id IN (SELECT id FROM campaign_catalog))
+SELECT DISTINCT id, old_name, new_name, ts AS edited_at FROM steps WHERE old_name <> new_name
+"""
+)
+
 # Reference SQL (DuckDB) of stored names that differ from the latest listing.
 STALE_NAMES_SQL = (
     LIST_ENTRIES_SQL

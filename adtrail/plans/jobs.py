@@ -19,6 +19,7 @@ from adtrail.operators import attribution as A
 from adtrail.operators import audits as U
 from adtrail.operators import catalog as K
 from adtrail.operators import details as T
+from adtrail.operators import journeys as J
 from adtrail.operators import metrics as M
 from adtrail.operators import totals as O
 from adtrail.operators import variations as V
@@ -41,6 +42,9 @@ BACKFILL_FIRST = dt.date(2024, 2, 20)
 BACKFILL_LAST = SPAN_LAST
 # Day after which the duplicate audits look for repeated loads.
 AUDIT_AFTER = dt.date(2024, 1, 31)
+# Days in which a purchase is credited to a campaign, and days of a campaign's response curve.
+LOOKBACK_DAYS = 30
+RESPONSE_DAYS = 7
 # Month token of the name search: campaigns sent in February 2024.
 SEARCH_TOKEN = "2402"
 
@@ -257,6 +261,11 @@ def campaign_rename_update(spark: SparkSession, folder: str) -> DataFrame:
     return K.campaign_rename_update(t.campaign_catalog, t.campaign_pages)
 
 
+def catalog_rename_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return K.catalog_rename_history(t.campaign_catalog, t.campaign_pages)
+
+
 def stale_catalog_names(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return K.stale_catalog_names(t.campaign_catalog, t.campaign_pages)
@@ -358,6 +367,16 @@ def daily_slice_scan(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFr
     return U.daily_slice_scan(t.metric_history, t.web_sessions, t.bi_conversions, day)
 
 
+def last_touch_attribution(spark: SparkSession, folder: str, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    t = _t(spark, folder)
+    return J.last_touch_attribution(t.metric_history, t.web_sessions, lookback_days)
+
+
+def campaign_response_curve(spark: SparkSession, folder: str, days: int = RESPONSE_DAYS) -> DataFrame:
+    t = _t(spark, folder)
+    return J.campaign_response_curve(t.metric_history, t.web_sessions, days)
+
+
 # --- audits and totals ----------------------------------------------------------------------
 
 def metrics_duplicate_audit(spark: SparkSession, folder: str, after=AUDIT_AFTER) -> DataFrame:
@@ -372,6 +391,11 @@ def ordered_report(spark: SparkSession, folder: str) -> DataFrame:
     return U.ordered_report(_t(spark, folder).report_history)
 
 
+def load_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return U.load_gap_audit(t.campaign_pages, t.campaign_catalog, t.metric_history, t.report_history)
+
+
 def sessions_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
     return U.sessions_quality_daily(_t(spark, folder).web_sessions)
 

@@ -30,6 +30,7 @@ from adtrail.sinks import writers as W
 from adtrail.sinks.writers import conform_to_push_layout
 from adtrail.sources import catalog as SC
 from adtrail.sources import pages as SP
+from adtrail.sources.api import land_campaign_data, recorded_client
 from adtrail.tables import Tables
 
 # Default days: a stored report day, a landed statistics day, and the workload's span.
@@ -575,5 +576,13 @@ def sessions_day_load(spark: SparkSession, folder: str) -> DataFrame:
     return S.read_loaded(spark, f"{root}/web_sessions")
 
 
+def api_response_landing(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Loads the campaign data of every recorded client run into raw tables under `target`,
+    by default a new folder, and returns what became of each request."""
+    t = _t(spark, folder)
+    runs = t.api_recordings.select("run_id", "day").distinct()
+    return land_campaign_data(runs, t.campaign_catalog, recorded_client(t.api_recordings), target or BF.warehouse_root(spark, "landing"))
+
+
 def channel_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
     return O.channel_funnel_daily(_t(spark, folder).metric_history)

@@ -15,6 +15,7 @@ TABLE_NAMES = (
     "report_history",
     "web_sessions",
     "bi_conversions",
+    "api_recordings",
 )
 
 

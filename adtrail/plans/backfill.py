@@ -1,25 +1,21 @@
 """Multi-day backfill of the catalog, the metrics store and the attribution report.
 
-For days D1..D2 in order the daily workflow syncs the catalog from the
-day's incremental listing, reloads the day's one-off campaign metrics and
-rebuilds the day's report.  Day D only ever touches metric rows dated D and the
-report of D, and a campaign synced on day d is usable from day d on, so the
-whole range runs as one set of DataFrame jobs:
-
-1. catalog: every id first listed on some day of the range (and absent from
-   the catalog) is appended once, with the day it was added written to a
-   ledger;
-2. metrics: each day's one-off campaigns available that day are flattened;
-   stored rows of every reloaded `(date, id)` are replaced;
-3. report: each day of the range is rebuilt from the store and replaces the
-   stored day, a day without rows included.
-
-Every step is idempotent (an anti join on ids, a replacement keyed by
-`(date, id)`, a day replacement).  A progress table records each finished day
-and step of a run, so a stopped run goes on where it ended and leaves the same
-tables as an uninterrupted one.  After a finished run, a call for the same days
-loads them again.  The ledger belongs to its range: what one range adds counts
-as stored for every other.
+For days D1..D2 the catalog is synced from all their incremental listings first.  Then each
+day's one-off campaigns are reloaded from the whole catalog, whichever day listed them, and
+the day's report is rebuilt.  Day D only ever touches metric rows dated D and the report of
+D, so that the whole range runs as one set of DataFrame jobs:
+
+1. catalog: every id that some day of the range lists and the catalog lacks is appended once,
+   as its first day lists it;
+2. metrics: each day's one-off campaigns are flattened; stored rows of every reloaded
+   `(date, id)` are replaced;
+3. report: each day of the range is rebuilt from the store and replaces the stored day, a
+   day without rows included.
+
+Every step is idempotent (an anti join on ids, a replacement keyed by `(date, id)`, a day
+replacement).  A progress table records each finished day and step of a run, so a stopped
+run goes on where it ended and leaves the same tables as an uninterrupted one.  After a
+finished run, a call for the same days loads them again.
 """
 
 from __future__ import annotations
@@ -31,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
 
-from adtrail.functions.tags import ONE_OFF_PATTERN
+from adtrail.functions.tags import one_off_day
 from adtrail.functions.times import iso_wall_time, list_cutoff
 from adtrail.operators import attribution as A
 from adtrail.operators import metrics as M
@@ -42,14 +38,6 @@ from adtrail.sources.landed import latest_series
 from adtrail.sources.pages import list_entries
 
 STEPS = ("catalog", "metrics", "report")
-LEDGER_SCHEMA = StructType(
-    [
-        StructField("id", StringType()),
-        StructField("added_on", DateType()),
-        StructField("first", DateType()),
-        StructField("last", DateType()),
-    ]
-)
 PROGRESS_SCHEMA = StructType(
     [
         StructField("run", StringType()),
@@ -79,10 +67,6 @@ class Warehouse:
     def catalog(self) -> str:
         return self.path("campaign_catalog")
 
-    @property
-    def ledger(self) -> str:
-        return self.path("catalog_ledger")
-
     @property
     def metrics(self) -> str:
         return self.path("metrics")
@@ -133,31 +117,20 @@ def range_listing(pages: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
 
 
 def catalog_additions(pages: DataFrame, catalog: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Catalog rows the range adds, one per id, each with the day it was first listed:
-    the entry of that day with the latest last_edited, ties to the greatest name."""
+    """Catalog rows the range adds, one per id: of the first day that lists it, the entry
+    with the latest last_edited, ties to the greatest name."""
     entries = range_listing(pages, first, last).join(catalog.select("id"), "id", "left_anti")
-    rows = entries.select(
-        "id", "day", "name", "tags", iso_wall_time(F.col("last_edited")).alias("last_edited"), "is_api_campaign"
-    )
-    first_day = rows.groupBy("id").agg(F.min("day").alias("day"))
-    on_day = rows.join(first_day, ["id", "day"])
-    best = on_day.groupBy("id", "day").agg(F.max(F.struct("last_edited", "name", "tags", "is_api_campaign")).alias("w"))
-    return best.select(
-        "id", F.col("day").alias("added_on"), "w.name", "w.tags", "w.last_edited", "w.is_api_campaign"
-    )
+    entry = F.struct(iso_wall_time(F.col("last_edited")).alias("last_edited"), "name", "tags", "is_api_campaign")
+    daily = entries.groupBy("id", "day").agg(F.max(entry).alias("w"))
+    best = daily.groupBy("id").agg(F.min_by("w", "day").alias("w"))
+    return best.select("id", "w.name", "w.tags", "w.last_edited", "w.is_api_campaign")
 
 
-def reloaded_metrics(catalog: DataFrame, ledger: DataFrame, series: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Metric rows of each day's one-off campaigns, counting a synced campaign only
-    from the day it was added."""
-    lo, hi = F.lit(first), F.lit(last)
-    named = catalog.where(F.col("name").rlike(ONE_OFF_PATTERN)).select("id", "name").distinct()
-    dated = named.withColumn("date", F.try_to_date(F.substring("name", 1, 6), "yyMMdd"))
-    dated = dated.where(F.col("date").between(lo, hi) & (F.date_format("date", "yyMMdd") == F.substring("name", 1, 6)))
-    dated = dated.join(ledger, "id", "left").where(F.col("added_on").isNull() | (F.col("date") >= F.col("added_on")))
-    chosen = latest_series(series.where(F.col("date").between(lo, hi)))
-    named_series = dated.select("id", "name", "date").join(chosen, ["id", "date"])
-    return M.flatten(named_series)
+def reloaded_metrics(catalog: DataFrame, series: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Metric rows of the catalog's one-off campaigns sent on each day."""
+    named = catalog.select("id", "name", one_off_day(F.col("name")).alias("date")).distinct()
+    within = F.col("date").between(F.lit(first), F.lit(last))
+    return M.flatten(named.where(within).join(latest_series(series.where(within)), ["id", "date"]))
 
 
 def _open_run(spark: SparkSession, wh: Warehouse, days: list[dt.date]) -> tuple[str, set[tuple[dt.date, str]]]:
@@ -187,26 +160,17 @@ def _replace_metric_rows(spark: SparkSession, wh: Warehouse, reloaded_path: str,
     W.replace_days(spark, spark.read.schema(METRICS_SCHEMA).parquet(stage), wh.metrics, METRICS_SCHEMA, days)
 
 
-def _own_ledger(spark: SparkSession, wh: Warehouse, span: tuple[dt.date, dt.date]) -> DataFrame:
-    ledger = W.read_or_empty(spark, wh.ledger, LEDGER_SCHEMA)
-    return ledger.where((F.col("first") == F.lit(span[0])) & (F.col("last") == F.lit(span[1]))).select("id", "added_on")
-
-
-def _sync_catalog(spark: SparkSession, wh: Warehouse, pages: DataFrame, span: tuple[dt.date, dt.date], days: list[dt.date]) -> None:
+def _sync_catalog(spark: SparkSession, wh: Warehouse, pages: DataFrame, days: list[dt.date]) -> None:
     catalog = spark.read.schema(CATALOG_SCHEMA).parquet(wh.catalog)
     stage = wh.staging()
-    W.overwrite(catalog_additions(pages, catalog, days[0], days[-1]), stage)
-    added = spark.read.parquet(stage)
-    fresh = added.join(_own_ledger(spark, wh, span), "id", "left_anti")
-    W.append(fresh.select("id", "added_on", F.lit(span[0]).alias("first"), F.lit(span[1]).alias("last")), wh.ledger, ())
-    absent = added.join(spark.read.schema(CATALOG_SCHEMA).parquet(wh.catalog).select("id"), "id", "left_anti")
-    W.append(absent.select(*CATALOG_SCHEMA.fieldNames()).to(CATALOG_SCHEMA), wh.catalog, ())
+    W.overwrite(catalog_additions(pages, catalog, days[0], days[-1]).to(CATALOG_SCHEMA), stage)
+    W.append(spark.read.schema(CATALOG_SCHEMA).parquet(stage), wh.catalog, ())
 
 
-def _reload_metrics(spark: SparkSession, wh: Warehouse, series: DataFrame, span: tuple[dt.date, dt.date], days: list[dt.date]) -> None:
+def _reload_metrics(spark: SparkSession, wh: Warehouse, series: DataFrame, days: list[dt.date]) -> None:
     catalog = spark.read.schema(CATALOG_SCHEMA).parquet(wh.catalog)
     stage = wh.staging()
-    W.overwrite(reloaded_metrics(catalog, _own_ledger(spark, wh, span), series, days[0], days[-1]), stage, ("date",))
+    W.overwrite(reloaded_metrics(catalog, series, days[0], days[-1]), stage, ("date",))
     _replace_metric_rows(spark, wh, stage, days)
 
 
@@ -230,17 +194,18 @@ def backfill(
 ) -> DataFrame:
     """Runs (or resumes) the backfill of `[first, last]` against the warehouse and
     returns the rebuilt report days.  `stop_after` ends the run after that step,
-    or after a day's step with all that comes before it."""
+    or after a day's step with all that comes before it; the catalog is synced for the
+    whole range at once."""
     days, span = days_between(first, last), (first, last)
     run, done = _open_run(spark, wh, days)
     until, final = stop_after if isinstance(stop_after, tuple) else (last, stop_after)
     work = {
-        "catalog": lambda days: _sync_catalog(spark, wh, pages, span, days),
-        "metrics": lambda days: _reload_metrics(spark, wh, series, span, days),
-        "report": lambda days: _rebuild_report(spark, wh, sessions, bi, days),
+        "catalog": lambda _: _sync_catalog(spark, wh, pages, days),
+        "metrics": lambda open_days: _reload_metrics(spark, wh, series, open_days),
+        "report": lambda open_days: _rebuild_report(spark, wh, sessions, bi, open_days),
     }
     for step in STEPS:
-        open_days = [d for d in days if d <= until and (d, step) not in done]
+        open_days = [d for d in days if (d <= until or step == "catalog") and (d, step) not in done]
         if open_days:
             work[step](open_days)
             _record(spark, wh, run, span, open_days, step)

@@ -7,6 +7,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from adtrail import Tables
 from adtrail.operators import attribution as A
@@ -20,13 +21,13 @@ FIRST, LAST = dt.date(2024, 2, 28), dt.date(2024, 3, 2)
 
 
 def sequential(spark, t: Tables, first, last, scratch):
-    """Day-by-day reference: sync, reload the day's metrics, rebuild the day's report.
+    """Day-by-day reference: sync every day, then reload each day's metrics and rebuild its report.
     Each day's state is written out so that plans stay one day deep."""
     catalog, store, reports = t.campaign_catalog, t.metric_history, None
     for n, day in enumerate(BF.days_between(first, last)):
-        catalog = K.catalog_sync(t.campaign_pages, catalog, day)
-        catalog.write.parquet(f"{scratch}/seq/catalog{n}")
+        K.catalog_sync(t.campaign_pages, catalog, day).write.parquet(f"{scratch}/seq/catalog{n}")
         catalog = spark.read.parquet(f"{scratch}/seq/catalog{n}")
+    for n, day in enumerate(BF.days_between(first, last)):
         reloaded = M.campaign_metrics(catalog, t.campaign_series, day)
         keep = store.join(reloaded.select("date", "id").distinct(), ["date", "id"], "left_anti")
         keep.unionByName(reloaded).write.parquet(f"{scratch}/seq/store{n}")
@@ -70,6 +71,24 @@ def test_backfill_equals_day_by_day_definition(spark, tables, scratch_dir):
     assert report.count() > 0
 
 
+def test_a_campaign_listed_after_its_send_day_is_loaded(spark, tables, scratch_dir):
+    """The catalog forgets the campaigns sent on the first day, which later days list again."""
+    day, sent = FIRST.strftime("%y%m%d_"), tables.campaign_series.where(f"date = '{FIRST}'").select("id").distinct()
+    entries = BF.range_listing(tables.campaign_pages, FIRST + dt.timedelta(days=1), LAST)
+    late = entries.where(F.col("name").startswith(day)).join(sent, "id", "left_semi").select("id").distinct()
+    assert late.count() > 0
+    catalog = tables.campaign_catalog.join(late, "id", "left_anti")
+    pages = tables.campaign_pages.where(F.to_date("fetched_at") > F.lit(FIRST))
+    wh = BF.Warehouse(scratch_dir)
+    BF.bootstrap(spark, wh, catalog, tables.metric_history, tables.report_history)
+    args = (spark, wh, pages, tables.campaign_series, tables.web_sessions, tables.bi_conversions, FIRST, LAST)
+    BF.backfill(*args)
+    known = spark.read.schema(CATALOG_SCHEMA).parquet(wh.catalog)
+    want = M.campaign_metrics(known, tables.campaign_series, FIRST).join(late, "id", "left_semi")
+    store = spark.read.schema(METRICS_SCHEMA).parquet(wh.metrics).where(F.col("date") == F.lit(FIRST))
+    assert want.count() > 0 and want.select("id").distinct().join(store, "id", "left_anti").count() == 0
+
+
 def test_rerun_changes_nothing(spark, tables, scratch_dir):
     run(spark, tables, scratch_dir)
     before = state(spark, scratch_dir)

@@ -27,6 +27,7 @@ from adtrail.plans import backfill as BF
 from adtrail.schemas import CATALOG_SCHEMA, METRIC_COLUMNS, METRICS_SCHEMA, REPORT_SCHEMA
 from adtrail.sinks import sessions as S
 from adtrail.sinks import writers as W
+from adtrail.sinks.tables import StoredTable
 from adtrail.sinks.writers import conform_to_push_layout
 from adtrail.sources import catalog as SC
 from adtrail.sources import pages as SP
@@ -227,34 +228,42 @@ def new_campaigns(spark: SparkSession, folder: str, day=LOAD_DAY) -> DataFrame:
     return K.new_campaigns(t.campaign_pages, t.campaign_catalog, day)
 
 
-def _appended(spark: SparkSession, stored: DataFrame, rows: DataFrame, schema, name: str, partition_by: tuple[str, ...] = ("date",)) -> DataFrame:
-    """Appends `rows` to the table `name`, without touching what is stored, and returns both."""
-    return stored.to(schema).select(*schema.fieldNames()).unionByName(_written(spark, rows, schema, name, partition_by))
+def _appended(
+    spark: SparkSession, name: str, before: DataFrame, additions, schema, partition_by: tuple[str, ...] = ("date",), store: str | None = None
+) -> DataFrame:
+    """The table `name` after the rows `additions(table)` were appended in one batch.
 
+    In the folder `store` the table lasts, starting as `before`, and each call adds its
+    rows.  Without `store` only the new rows are written, to a new folder."""
+    if store is None:
+        return before.to(schema).select(*schema.fieldNames()).unionByName(_written(spark, additions(before), schema, name, partition_by))
+    table = StoredTable(spark, f"{store}/{name}", schema, partition_by, before)
+    table.append(additions(table.read()))
+    return table.read()
 
-def _append_to_catalog(spark: SparkSession, t: Tables, additions) -> DataFrame:
-    """Appends the rows `additions(stored)` to the catalog in one batch and returns the whole catalog."""
-    return _appended(spark, t.campaign_catalog, additions(t.campaign_catalog), CATALOG_SCHEMA, "catalog", ())
 
+def _append_to_catalog(spark: SparkSession, t: Tables, additions, store: str | None) -> DataFrame:
+    return _appended(spark, "catalog", t.campaign_catalog, additions, CATALOG_SCHEMA, (), store)
 
-def catalog_sync(spark: SparkSession, folder: str, day=LOAD_DAY) -> DataFrame:
+
+def catalog_sync(spark: SparkSession, folder: str, day=LOAD_DAY, store: str | None = None) -> DataFrame:
     """Appends the campaigns `day`'s incremental listing adds, once per id."""
     t = _t(spark, folder)
-    return _append_to_catalog(spark, t, lambda stored: K.new_catalog_rows(SP.incremental_entries(t.campaign_pages, day), stored))
+    return _append_to_catalog(spark, t, lambda stored: K.new_catalog_rows(SP.incremental_entries(t.campaign_pages, day), stored), store)
 
 
-def catalog_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def catalog_full_refresh(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Appends every campaign of the full listings that the catalog lacks, once per id."""
     t = _t(spark, folder)
-    return _append_to_catalog(
-        spark, t, lambda stored: K.new_catalog_rows(SP.list_entries(SP.full_fetches(t.campaign_pages)), stored)
-    )
+    listed = SP.list_entries(SP.full_fetches(t.campaign_pages))
+    return _append_to_catalog(spark, t, lambda stored: K.new_catalog_rows(listed, stored), store)
 
 
-def campaign_catalog_append(spark: SparkSession, folder: str, day=LOAD_DAY) -> DataFrame:
-    """Appends `day`'s new listing entries exactly as fetched, repeats included."""
+def campaign_catalog_append(spark: SparkSession, folder: str, day=LOAD_DAY, store: str | None = None) -> DataFrame:
+    """Appends `day`'s listing entries that the folder's catalog lacks exactly as fetched, repeats included."""
     t = _t(spark, folder)
-    return _append_to_catalog(spark, t, lambda stored: K.listed_as_catalog_rows(K.new_campaigns(t.campaign_pages, stored, day)))
+    fresh = K.listed_as_catalog_rows(K.new_campaigns(t.campaign_pages, t.campaign_catalog, day))
+    return _append_to_catalog(spark, t, lambda _: fresh, store)
 
 
 def campaign_rename_update(spark: SparkSession, folder: str) -> DataFrame:
@@ -539,33 +548,41 @@ def backfill_restart(spark: SparkSession, folder: str, first=BACKFILL_FIRST, las
     return BF.backfill(*args)
 
 
-def metrics_append(spark: SparkSession, folder: str, day=LOAD_DAY) -> DataFrame:
-    """Appends the day's flattened metrics to the stored metrics."""
+def metrics_append(spark: SparkSession, folder: str, day=LOAD_DAY, store: str | None = None) -> DataFrame:
+    """Appends the day's flattened metrics to the stored metrics; a second run with the same `store` adds them again."""
     t = _t(spark, folder)
-    return _appended(spark, t.metric_history, M.campaign_metrics(t.campaign_catalog, t.campaign_series, day), METRICS_SCHEMA, "metrics")
+    fresh = M.campaign_metrics(t.campaign_catalog, t.campaign_series, day)
+    return _appended(spark, "metrics", t.metric_history, lambda _: fresh, METRICS_SCHEMA, store=store)
 
 
-def report_append(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    """Appends the day's attribution report to the stored report."""
+def report_append(spark: SparkSession, folder: str, day=REPORT_DAY, store: str | None = None) -> DataFrame:
+    """Appends the day's attribution report to the stored report; a second run with the same `store` adds it again."""
     t = _t(spark, folder)
     fresh = A.attribution_report(t.metric_history, t.web_sessions, t.bi_conversions, day)
-    return _appended(spark, t.report_history, fresh, REPORT_SCHEMA, "report")
+    return _appended(spark, "report", t.report_history, lambda _: fresh, REPORT_SCHEMA, store=store)
+
 
+def report_replace_day(spark: SparkSession, folder: str, day=REPORT_DAY, store: str | None = None) -> DataFrame:
+    """Replaces one day of the stored report with a freshly built report, possibly an empty one.
 
-def report_replace_day(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    """Replaces one day of the stored report with a freshly built report; other days are not written."""
+    In the folder `store` the whole report lasts; without it, a new table holds that day
+    alone and the folder's other days are read where they are."""
     t, d = _t(spark, folder), A.as_day(day)
-    fresh = A.attribution_report(t.metric_history, t.web_sessions, t.bi_conversions, d)
-    others = t.report_history.where(~F.col("date").eqNullSafe(F.lit(d)))
-    return _appended(spark, others, fresh, REPORT_SCHEMA, "report")
+    of_day = F.col("date").eqNullSafe(F.lit(d))
+    initial = t.report_history if store else t.report_history.where(of_day)
+    table = StoredTable(spark, f"{store or BF.warehouse_root(spark, 'report')}/report", REPORT_SCHEMA, ("date",), initial)
+    table.replace_days(A.attribution_report(t.metric_history, t.web_sessions, t.bi_conversions, d), [d])
+    return table.read() if store else table.read().unionByName(t.report_history.where(~of_day).to(REPORT_SCHEMA))
 
 
-def metrics_dedupe_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the stored metrics without repeated rows as the new store."""
+def metrics_dedupe_repair(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Replaces the stored metrics by their distinct rows."""
     t = _t(spark, folder)
-    root = BF.warehouse_root(spark, "dedupe")
-    W.overwrite(U.dedupe(t.metric_history), f"{root}/metrics", ("date",))
-    return spark.read.schema(METRICS_SCHEMA).parquet(f"{root}/metrics").select(*METRICS_SCHEMA.fieldNames())
+    root = f"{store or BF.warehouse_root(spark, 'dedupe')}/metrics"
+    table = StoredTable(spark, root, METRICS_SCHEMA, ("date",), t.metric_history if store else U.dedupe(t.metric_history))
+    if store:
+        table.replace(U.dedupe(table.read()))
+    return table.read()
 
 
 def sessions_day_load(spark: SparkSession, folder: str) -> DataFrame:

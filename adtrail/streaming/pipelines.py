@@ -29,6 +29,7 @@ from adtrail.operators import metrics as M
 from adtrail.operators.attribution import session_kpi_columns
 from adtrail.schemas import CATALOG_SCHEMA, METRICS_SCHEMA
 from adtrail.sinks import writers as W
+from adtrail.sinks.tables import latest_version
 from adtrail.sources.landed import latest_series
 from adtrail.sources.pages import list_entries
 
@@ -54,7 +55,7 @@ def _publish_version(target: str):
 
 
 def _read_latest(spark: SparkSession, target: str) -> DataFrame:
-    latest = _latest_version(spark, target)
+    latest = latest_version(spark, target)
     if latest is None:
         raise FileNotFoundError(f"no completed version under {target}")
     return spark.read.parquet(latest)
@@ -113,17 +114,6 @@ def series_metrics_stream(series: DataFrame, catalog: DataFrame, target: str, ch
     return W.read_or_empty(spark, metrics_path, METRICS_SCHEMA).select(*METRICS_SCHEMA.fieldNames())
 
 
-def _latest_version(spark: SparkSession, root: str) -> str | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    names = [s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("v=")]
-    done = [n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{n}/_SUCCESS"))]
-    return f"{root}/{max(done, key=lambda n: int(n[2:]))}" if done else None
-
-
 def catalog_upsert_stream(pages: DataFrame, catalog: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Keeps the catalog current from streamed list pages: new campaigns inserted,
     edited ones updated.  Versions live under `target/v=<batch>`; a listed flag
@@ -132,7 +122,7 @@ def catalog_upsert_stream(pages: DataFrame, catalog: DataFrame, target: str, che
     state_schema = StructType([*CATALOG_SCHEMA.fields, StructField("listed", IntegerType())])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        previous = _latest_version(spark, target)
+        previous = latest_version(spark, target)
         if previous is None:
             current = catalog.to(CATALOG_SCHEMA).withColumn("listed", F.lit(0))
         else:
@@ -147,7 +137,7 @@ def catalog_upsert_stream(pages: DataFrame, catalog: DataFrame, target: str, che
         W.overwrite(merged, f"{target}/v={batch_id}")
 
     _run(pages.writeStream.foreachBatch(publish), checkpoint)
-    latest = _latest_version(spark, target)
+    latest = latest_version(spark, target)
     if latest is None:
         return K.catalog_upsert(catalog, spark.createDataFrame([], CATALOG_SCHEMA))
     return spark.read.schema(state_schema).parquet(latest).select(*CATALOG_SCHEMA.fieldNames())

@@ -27,6 +27,8 @@ from adtrail.schemas import (
 )
 
 SESSION_KPIS = ("GA_visit", "GA_bounces", "GA_transaction", "GA_revenue")
+#: Keys of the aggregates of metrics, sessions and BI rows.
+AGGREGATE_KEYS = (REPORT_KEYS, ("s_date", "s_source", "s_medium", "s_campaign"), ("b_date", "b_source", "b_campaign"))
 
 
 def as_day(value) -> _dt.date:
@@ -76,7 +78,7 @@ def session_kpis(sessions: DataFrame) -> DataFrame:
     ).agg(*session_kpi_columns())
 
 
-def _session_aggregate(sessions_with_day: DataFrame) -> DataFrame:
+def session_aggregate(sessions_with_day: DataFrame) -> DataFrame:
     src = F.col("trafficSource")
     return sessions_with_day.groupBy(
         F.col("day").alias("s_date"),
@@ -86,7 +88,7 @@ def _session_aggregate(sessions_with_day: DataFrame) -> DataFrame:
     ).agg(*session_kpi_columns())
 
 
-def _bi_aggregate(bi: DataFrame) -> DataFrame:
+def bi_aggregate(bi: DataFrame) -> DataFrame:
     return bi.groupBy(
         F.col("date").alias("b_date"),
         F.col("chnl_no").alias("b_source"),
@@ -107,12 +109,22 @@ def representative_values(metrics: DataFrame) -> DataFrame:
     )
 
 
+def merged(parts: DataFrame) -> DataFrame:
+    """One aggregate from those of several parts of an input: counts and session KPIs are
+    summed, and of other values the greatest stays."""
+    keys = next(k for k in AGGREGATE_KEYS if set(k) <= set(parts.columns))
+    summed = ("n_rows", "b", *SESSION_KPIS)
+    return parts.groupBy(*keys).agg(*[(F.sum(c) if c in summed else F.max(c)).alias(c) for c in parts.columns if c not in keys])
+
+
 def report(metrics: DataFrame, sessions_with_day: DataFrame, bi: DataFrame, fanned: bool = True) -> DataFrame:
     """Attribution report over already date-filtered inputs.  With `fanned`, session
     KPIs are multiplied by the metric row count times the BI row count (at least 1)."""
-    groups = representative_values(metrics)
-    ses = _session_aggregate(sessions_with_day)
-    bia = _bi_aggregate(bi)
+    return joined_report(representative_values(metrics), session_aggregate(sessions_with_day), bi_aggregate(bi), fanned)
+
+
+def joined_report(groups: DataFrame, ses: DataFrame, bia: DataFrame, fanned: bool = True) -> DataFrame:
+    """The report from the three inputs' aggregates."""
     joined = groups.join(
         ses,
         (F.col("date") == F.col("s_date"))

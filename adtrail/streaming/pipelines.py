@@ -8,8 +8,8 @@ Each pipeline reads landed rows as a stream and keeps a result table current:
 * statistics responses are appended to a response log, and the metric rows of
   every campaign-day touched by a micro-batch are rebuilt from the latest
   response of that day and replace the stored rows of that day;
-* list responses are merged into the catalog, each micro-batch writing a new
-  catalog version computed from the previous one.
+* list responses are logged and merged into the catalog, each micro-batch writing a
+  new catalog version in which the campaigns it touched are decided anew.
 
 Micro-batches are replayed after a failure with the same input, and every
 write above is a deterministic function of that input and of state written by
@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from adtrail.functions.tags import ONE_OFF_PATTERN
 from adtrail.functions.times import compact_day, iso_wall_time
@@ -36,7 +35,7 @@ from adtrail.sources.pages import list_entries
 SERIES_LOG_SCHEMA = "id string, date date, fetched_at timestamp_ntz, payload string"
 
 
-def _run(query_writer, checkpoint: str) -> None:
+def run_available(query_writer, checkpoint: str) -> None:
     """Processes everything available now, then stops; progress stays in `checkpoint`."""
     query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -71,7 +70,7 @@ def session_kpis_stream(sessions: DataFrame, target: str, checkpoint: str) -> Da
         src["campaign"].alias("campaign"),
     ).agg(*session_kpi_columns())
 
-    _run(totals.writeStream.outputMode("complete").foreachBatch(_publish_version(target)), checkpoint)
+    run_available(totals.writeStream.outputMode("complete").foreachBatch(_publish_version(target)), checkpoint)
     return _read_latest(sessions.sparkSession, target)
 
 
@@ -83,7 +82,7 @@ def bi_daily_totals_stream(bi: DataFrame, target: str, checkpoint: str) -> DataF
         F.sum("conversion_revenue").cast("bigint").alias("conversion_revenue"),
     )
 
-    _run(totals.writeStream.outputMode("complete").foreachBatch(_publish_version(target)), checkpoint)
+    run_available(totals.writeStream.outputMode("complete").foreachBatch(_publish_version(target)), checkpoint)
     return _read_latest(bi.sparkSession, target)
 
 
@@ -110,34 +109,35 @@ def series_metrics_stream(series: DataFrame, catalog: DataFrame, target: str, ch
         W.overwrite(kept.unionByName(rows), stage, ("date",))
         W.replace_days(spark, spark.read.schema(METRICS_SCHEMA).parquet(stage), metrics_path, METRICS_SCHEMA, days)
 
-    _run(series.writeStream.foreachBatch(publish), checkpoint)
+    run_available(series.writeStream.foreachBatch(publish), checkpoint)
     return W.read_or_empty(spark, metrics_path, METRICS_SCHEMA).select(*METRICS_SCHEMA.fieldNames())
 
 
 def catalog_upsert_stream(pages: DataFrame, catalog: DataFrame, target: str, checkpoint: str) -> DataFrame:
-    """Keeps the catalog current from streamed list pages: new campaigns inserted,
-    edited ones updated.  Versions live under `target/v=<batch>`; a listed flag
-    travels with each row so that ties keep preferring listed entries."""
-    spark = pages.sparkSession
-    state_schema = StructType([*CATALOG_SCHEMA.fields, StructField("listed", IntegerType())])
+    """Keeps the catalog current from streamed list pages: new campaigns inserted, edited ones updated.
+
+    A fetch ends with its first empty page, which may arrive in another micro-batch than the
+    pages around it, before or after them.  All pages are therefore logged, and the campaigns
+    of the fetches that a batch belongs to are decided anew from the log.  Versions live
+    under `target/v=<batch>`."""
+    spark, log = pages.sparkSession, f"{target}/pages"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        W.overwrite(batch, f"{log}/batch={batch_id}")
+        seen = spark.read.schema(batch.schema).parquet(log).select(*batch.columns)
+        of_fetches = seen.join(batch.select("fetch_id").distinct(), "fetch_id", "left_semi")
+        touched = of_fetches.select(F.explode("campaigns.id").alias("touched")).distinct()
+        own = F.col("id").eqNullSafe(F.col("touched"))
         previous = latest_version(spark, target)
-        if previous is None:
-            current = catalog.to(CATALOG_SCHEMA).withColumn("listed", F.lit(0))
-        else:
-            current = spark.read.schema(state_schema).parquet(previous)
-        entries = list_entries(batch)
-        listed = entries.select(
-            "id", "name", "tags", iso_wall_time(F.col("last_edited")).alias("last_edited"), "is_api_campaign"
-        ).where(F.col("last_edited").isNotNull()).withColumn("listed", F.lit(1))
-        both = current.unionByName(listed)
-        pick = F.max(F.struct("last_edited", "listed", "name", "tags", "is_api_campaign")).alias("w")
-        merged = both.groupBy("id").agg(pick).select("id", "w.name", "w.tags", "w.last_edited", "w.is_api_campaign", "w.listed")
-        W.overwrite(merged, f"{target}/v={batch_id}")
-
-    _run(pages.writeStream.foreachBatch(publish), checkpoint)
+        current = catalog if previous is None else spark.read.schema(CATALOG_SCHEMA).parquet(previous)
+        wall_time = iso_wall_time(F.col("last_edited"))
+        listed = list_entries(seen).join(touched, own, "left_semi").withColumn("last_edited", wall_time).where("last_edited is not null")
+        decided = K.catalog_upsert(catalog if previous is None else catalog.join(touched, own, "left_semi"), listed)
+        kept = current.where("false") if previous is None else current.join(touched, own, "left_anti")
+        W.overwrite(kept.select(*decided.columns).unionByName(decided), f"{target}/v={batch_id}")
+
+    run_available(pages.writeStream.foreachBatch(publish), checkpoint)
     latest = latest_version(spark, target)
     if latest is None:
         return K.catalog_upsert(catalog, spark.createDataFrame([], CATALOG_SCHEMA))
-    return spark.read.schema(state_schema).parquet(latest).select(*CATALOG_SCHEMA.fieldNames())
+    return spark.read.schema(CATALOG_SCHEMA).parquet(latest).select(*CATALOG_SCHEMA.fieldNames())

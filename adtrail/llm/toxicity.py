@@ -2,7 +2,8 @@
 
 A text is the set of its n-grams, hashed to slots.  Each slot has a naive Bayes
 log-count ratio: how much more often toxic texts have it than others.  Logistic
-regression is fitted to the sets scaled by these ratios."""
+regression is fitted to the sets scaled by these ratios, with all slots that surely tell
+the two kinds apart."""
 
 from __future__ import annotations
 
@@ -11,140 +12,135 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtrail.llm.hashing import PrefixHash
-from adtrail.llm.packets import in_chunks, pack, unpack
+from adtrail.llm.hashing import PrefixHash, mix
+from adtrail.llm.packets import in_chunks
 from adtrail.llm.passages import CHUNK_BYTES
 
-SLOTS = 1 << 20
-LENGTHS = (5, 7)  # bytes of an n-gram
-BLOCK = 1 << 12  # slots summed up together
-
-
-def slots(texts: list[bytes], chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Text index and slot of the distinct n-grams of each text; with `chosen`, a
-    number for each slot or -1, only these numbers."""
-    joined = np.frombuffer(b"\0".join([b" " + x.lower() + b" " for x in texts]), np.uint8)
-    of, hashes, found = np.cumsum(joined == 0), PrefixHash(joined), []
+SLOT_BITS = 20
+LENGTHS = (3, 5, 7)  # characters of an n-gram
+SAMPLE_TEXTS = 4_000  # labelled texts that a model is fitted to at most, half of them toxic if there are as many
+SAMPLE_SLOTS = 16_000_000  # slots of these texts together, beyond which no further text is drawn
+CERTAIN = 5.0  # standard errors by which a slot must tell toxic texts from others
+TOXIC_WEIGHT = 0.3  # of the toxic texts in the fit, against all others
+STEPS = 300
+
+
+def slots(texts: list[str], weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Text index and slot of the distinct n-grams of each text; with `weights`, only
+    slots whose weight is not zero.  Case does not count, and a text's ends are blanks."""
+    bodies = [f" {x.lower()} ".encode("utf-32-le", "surrogatepass") for x in texts]
+    joined = np.frombuffer(b"".join(bodies), np.uint32)
+    of, hashes, found = np.repeat(np.arange(len(texts)), [len(x) // 4 for x in bodies]), PrefixHash(joined), []
     for n in LENGTHS:
         if len(joined) < n:
             continue
-        slot = (hashes.grams(n) % np.uint64(SLOTS)).astype(np.int64)
+        slot = (mix(hashes.grams(n) + np.uint64(n)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
         keep = of[: len(slot)] == of[n - 1 :]
-        if chosen is not None:
-            slot = chosen[slot]
-            keep &= slot >= 0
-        found.append(of[: len(slot)][keep] * SLOTS + slot[keep])
+        if weights is not None:
+            keep &= weights[slot] != 0
+        found.append(of[: len(slot)][keep] << SLOT_BITS | slot[keep])
     both = np.unique(np.concatenate(found)) if found else np.empty(0, np.int64)
-    return both // SLOTS, both % SLOTS
+    return both >> SLOT_BITS, both & ((1 << SLOT_BITS) - 1)
+
+
+def _chance(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
 
 
 @dataclass
 class ToxicityModel:
-    """The chosen slots' numbers, their weights (ratio times coefficient) and the bias."""
+    """Each slot's weight (ratio times coefficient) and the bias."""
 
-    chosen: np.ndarray
     weights: np.ndarray
     bias: float
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        of, slot = slots(texts, self.chosen)
-        return 1 / (1 + np.exp(-np.clip(np.bincount(of, self.weights[slot], len(texts)) + self.bias, -500, 500)))
+    def score(self, texts: list[str]) -> np.ndarray:
+        of, slot = slots(texts, self.weights)
+        return _chance(np.bincount(of, self.weights[slot], len(texts)) + self.bias)
+
+
+def fit(sets: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
+    """Logistic regression on the slots of labelled texts, scaled by their ratios.
+
+    Only slots count whose share among toxic texts differs from that among the others by
+    `CERTAIN` standard errors, so that there are the more of them the more texts there are."""
+    bad, good = toxic.sum(), (1 - toxic).sum()
+    of, slot = np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.concatenate(sets)
+    held, held_bad = np.bincount(slot, minlength=1 << SLOT_BITS), np.bincount(slot[toxic[of] == 1], minlength=1 << SLOT_BITS)
+    share = (held + 1) / (len(sets) + 2)
+    difference = held_bad / bad - (held - held_bad) / good
+    telling = np.abs(difference) >= CERTAIN * np.sqrt(share * (1 - share) * (1 / bad + 1 / good))
+    ratio = np.log((held_bad + 1) / (bad + 2)) - np.log((held - held_bad + 1) / (good + 2))
+    ratio, number = ratio[telling], np.cumsum(telling) - 1
+    of, slot = of[telling[slot]], number[slot[telling[slot]]]
+
+    weigh = np.where(toxic == 1, TOXIC_WEIGHT / bad, (1 - TOXIC_WEIGHT) / good)
+    coefficient, bias, moment, bias_moment = np.ones(len(ratio)), 0.0, np.full(len(ratio), 1e-8), 1e-8
+    for _ in range(STEPS):
+        error = weigh * (_chance(np.bincount(of, (ratio * coefficient)[slot], len(sets)) + bias) - toxic)
+        slope = np.bincount(slot, ratio[slot] * error[of], len(ratio)) + coefficient / max(1, len(ratio))
+        moment, bias_moment = moment + slope**2, bias_moment + error.sum() ** 2
+        coefficient -= 0.1 * slope / np.sqrt(moment)
+        bias -= 0.3 * error.sum() / np.sqrt(bias_moment)
+    weights = np.zeros(1 << SLOT_BITS, np.float32)
+    weights[telling] = ratio * coefficient
+    return ToxicityModel(weights, bias)
 
 
-def _counted(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How many toxic and other texts have each slot."""
-    total = np.zeros((2, SLOTS), np.int64)
+def _sets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        texts, toxic = batch["body"].tolist(), batch["toxic"].to_numpy()
+        texts = batch["text"].tolist()
         for rows in in_chunks(np.array([len(x) for x in texts]), CHUNK_BYTES):
             of, slot = slots(texts[rows])
-            for label in (0, 1):
-                total[label] += np.bincount(slot[toxic[rows][of] == label], minlength=SLOTS)
-    seen = np.flatnonzero(total.any(axis=0))
-    if len(seen):
-        yield pack(seen // BLOCK, {"slot": seen, "good": total[0, seen], "bad": total[1, seen]})
-
-
-def _summed(rows: pd.DataFrame) -> pd.DataFrame:
-    slot, at = np.unique(unpack(rows["slot"], np.int64), return_inverse=True)
-    return pd.DataFrame({"slot": slot, **{k: np.bincount(at, unpack(rows[k], np.int64)).astype(np.int64) for k in ("good", "bad")}})
-
-
-def _fit(rows: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, common: float, steps: int = 500, penalty: float = 1e-2) -> tuple[np.ndarray, float]:
-    """Logistic regression on sets scaled by `ratio`; toxic ones weigh `common` in sum, the others the rest."""
-    of, slot = np.repeat(np.arange(len(rows)), [len(x) for x in rows]), np.concatenate(rows)
-    share = np.where(toxic == 1, common / max(1, toxic.sum()), (1 - common) / max(1, (1 - toxic).sum()))
-    scale, coefficient, bias = ratio[slot], np.ones(len(ratio)), 0.0
-    moment, bias_moment = np.full(len(ratio), 1e-8), 1e-8
-    for _ in range(steps):
-        odds = np.bincount(of, scale * coefficient[slot], len(rows)) + bias
-        error = share * (1 / (1 + np.exp(-np.clip(odds, -500, 500))) - toxic)
-        slope = np.bincount(slot, scale * error[of], len(ratio)) + penalty * coefficient / len(ratio)
-        moment, bias_moment = moment + slope**2, bias_moment + error.sum() ** 2
-        coefficient -= 0.1 * slope / np.sqrt(moment)
-        bias -= 0.3 * error.sum() / np.sqrt(bias_moment)
-    return ratio * coefficient, bias
+            edges = np.searchsorted(of, np.arange(rows.stop - rows.start + 1))
+            cells = [slot[a:b].astype(np.int32).tobytes() for a, b in zip(edges[:-1], edges[1:])]
+            yield batch.iloc[rows][["toxic", "place"]].assign(slots=cells)
 
 
-def train(docs: DataFrame, labels: DataFrame, features: int = 512, sample_rows: int = 20_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from `docs` (doc_id, text) and `labels` (doc_id, toxic 0 or 1).
 
-    The ratios count all labelled texts.  The regression takes the `features` slots
-    that tell most, and `sample_rows` texts at most, half of them toxic if there are
-    as many.  Null texts and labels do not count; without both labels every
+    It is fitted to a sample of the labelled texts, bounded by `SAMPLE_TEXTS` and
+    `SAMPLE_SLOTS` and drawn by a hash of the id.  Null texts and labels do not count, and a
+    text with several labels is toxic if one of them says so.  Without both labels every
     score is that of the more frequent one."""
-    marks = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic in (0, 1)").dropDuplicates(["doc_id"])
-    known = docs.select("doc_id", F.col("text").cast("binary").alias("body")).where("text is not null").join(marks, "doc_id")
-    sizes = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
+    marks = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = docs.where("text is not null").select("doc_id").distinct().join(marks, "doc_id")
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     good, bad = sizes.get(0, 0), sizes.get(1, 0)
-    empty = ToxicityModel(np.full(SLOTS, -1, np.int32), np.zeros(1), 1.0 if bad > good else -1.0)
     if not good or not bad:
-        return empty
-    counts = known.select("body", "toxic").mapInPandas(_counted, "bucket int, slot binary, good binary, bad binary")
-    counts = counts.groupBy("bucket").applyInPandas(_summed, "slot long, good long, bad long")
-    in_bad, in_good = (F.col("bad") + 1) / (bad + 2), (F.col("good") + 1) / (good + 2)
-    ratio = F.log(in_bad) - F.log(in_good)
-    telling = F.abs(in_bad - in_good) / F.sqrt(F.col("bad") + F.col("good") + 1)  # in proportion to the z-score of the difference
-    best = counts.withColumn("ratio", ratio).orderBy(F.desc(telling), "slot").limit(features).select("slot", "ratio").toPandas()
-    chosen = np.full(SLOTS, -1, np.int32)
-    chosen[best["slot"]] = np.arange(len(best))
-    shared = docs.sparkSession.sparkContext.broadcast(chosen)
-
-    def sets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["body"].tolist()
-            for rows in in_chunks(np.array([len(x) for x in texts]), CHUNK_BYTES):
-                of, slot = slots(texts[rows], shared.value)
-                edges = np.searchsorted(of, np.arange(rows.stop - rows.start + 1))
-                cells = [slot[a:b].astype(np.int32).tobytes() for a, b in zip(edges[:-1], edges[1:])]
-                yield pd.DataFrame({"toxic": batch["toxic"].iloc[rows], "slots": cells})
-
-    chance = lambda n: min(1.0, sample_rows / 2 / n) * 1_000_000
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.when(F.col("toxic") == 1, chance(bad)).otherwise(chance(good))
-    sample = known.where(drawn).select("body", "toxic").mapInPandas(sets, "toxic int, slots binary").toPandas()
-    if sample["toxic"].nunique() < 2:
-        return empty
-    weights, bias = _fit([np.frombuffer(x, np.int32) for x in sample["slots"]], sample["toxic"].to_numpy(), best["ratio"].to_numpy(), bad / (bad + good))
-    return ToxicityModel(chosen, weights, bias)
+        return ToxicityModel(np.zeros(1 << SLOT_BITS, np.float32), 1.0 if bad > good else -1.0)
+    draw = F.xxhash64("doc_id")
+    drawn = [known.where(F.col("toxic") == x).orderBy(draw, "doc_id").limit(SAMPLE_TEXTS // 2) for x in (0, 1)]
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy(draw, "doc_id"))
+    chosen = drawn[0].union(drawn[1]).withColumn("place", place)
+    texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", "place")
+    sets, toxic, total = [], [], 0
+    for row in texts.mapInPandas(_sets, "toxic int, place int, slots binary").orderBy("place", "toxic").toLocalIterator():
+        sets.append(np.frombuffer(row["slots"], np.int32))
+        toxic.append(row["toxic"])
+        total += len(sets[-1])
+        if total > SAMPLE_SLOTS and 0 < sum(toxic) < len(toxic):
+            break
+    return fit(sets, np.array(toxic))
 
 
 def rate(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """`doc_id`, `score` (0 to 1) and `predicted` (1 from 0.5 on) for each row of
-    `docs`.  A null text counts as empty and gets the model's bias as its score;
-    other columns are ignored."""
+    `docs`.  A null text counts as empty; other columns are ignored."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = batch["body"].tolist()
+            texts = batch["text"].tolist()
             for rows in in_chunks(np.array([len(x) for x in texts]), CHUNK_BYTES):
                 score = shared.value.score(texts[rows])
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[rows], "score": score, "predicted": (score >= 0.5).astype(np.int32)})
 
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("body"))
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     return texts.mapInPandas(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, score double, predicted int")
 
 

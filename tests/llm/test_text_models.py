@@ -78,11 +78,32 @@ def test_toxicity_of_held_out_documents(spark, sf001):
     hit = [got[i]["predicted"] for i, t in truth.items() if t == 1]
     false = [got[i]["predicted"] for i, t in truth.items() if t == 0]
     # Some three hundred toxic examples, in four languages, are few for the ratios of rarer words.
-    assert np.mean(hit) > 0.75 and np.mean(false) < 0.03
+    assert np.mean(hit) > 0.82 and np.mean(false) < 0.02
     assert all(0 <= r["score"] <= 1 for r in got.values())
     assert toxicity.rate(docs.limit(3), toxicity.train(docs, labels.limit(0))).count() == 3
 
 
+def test_slots_are_those_of_each_text():
+    texts = ["", "ab", "\0\0\0", "Ab\0cd\0", "é\0" * 9, "x" * 50, "\U0001f600 toxic"]
+    of, slot = toxicity.slots(texts)
+    alone = [toxicity.slots([x])[1] for x in texts]
+    assert [slot[of == i].tolist() for i in range(len(texts))] == [x.tolist() for x in alone]
+    for text, found in zip(texts, alone):
+        body = f" {text.lower()} "
+        assert len(found) == len({body[i : i + n] for n in toxicity.LENGTHS for i in range(len(body) - n + 1)})
+
+
+def test_conflicting_labels_and_zero_characters(spark):
+    # Made-up texts: one word marks the toxic ones, and every text holds zero characters.
+    rng = random.Random(2)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(60)]
+    rows = [(i, "\0".join(rng.choices(words, k=20) + ["nasty"] * (i % 3 == 0)), "x") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score string").repartition(3)
+    labels = [(i, int(i % 3 == 0)) for i in range(600)] + [(i, 0) for i in range(0, 600, 6)] + [(1, None), (None, 1), (9999, 1)]
+    model = toxicity.train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert {r["doc_id"]: r["predicted"] for r in toxicity.rate(docs, model).collect()} == {i: int(i % 3 == 0) for i in range(600)}
+
+
 def test_pieces_equal_those_of_the_original_library(spark, sf001):
     rng = random.Random(1)
     docs = [r["text"] for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").limit(300).collect()]

@@ -4,7 +4,8 @@ Metric rows, sessions and BI loads arrive in any order.  Each micro-batch is red
 aggregates that the report joins, and these are logged under the batch's number; then the
 days that it touched are rebuilt from the log.  Sums and greatest values do not depend on
 order or grouping, so neither does the report.  A batch that is run again after a failure
-replaces its own part of the log and counts nothing twice.
+replaces its own part of the log and counts nothing twice.  The log is in order of days, so
+that a few days are found by the statistics of its files.
 """
 
 from __future__ import annotations
@@ -53,14 +54,14 @@ def report_stream(metrics: DataFrame, sessions: DataFrame, bi: DataFrame, target
     def publish(batch: DataFrame, batch_id: int) -> None:
         fresh = _aggregates(batch.persist())
         for name, rows in fresh.items():
-            W.overwrite(rows, f"{target}/log/{name}/batch={batch_id}", ("day",))
+            W.overwrite(rows.repartitionByRange("day"), f"{target}/log/{name}/batch={batch_id}")
         batch.unpersist()
         own = [W.read_or_empty(spark, f"{target}/log/{name}/batch={batch_id}", rows.schema).select("day") for name, rows in fresh.items()]
         days = sorted(r["day"] for r in reduce(DataFrame.union, own).where("day is not null").distinct().collect())
         if days:
             logged = [_logged(spark, target, name, rows.schema, days) for name, rows in fresh.items()]
             stage = f"{target}/staging/batch={batch_id}"
-            W.overwrite(A.joined_report(*logged), stage, ("date",))
+            W.overwrite(A.joined_report(*logged).hint("rebalance", "date"), stage, ("date",))
             W.replace_days(spark, W.read_or_empty(spark, stage, REPORT_SCHEMA), f"{target}/report", REPORT_SCHEMA, days)
 
     run_available(together.writeStream.foreachBatch(publish), checkpoint)

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import bisect
 import os
-import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -23,47 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.llm.numbering import numbered
-from adtrail.llm.tokens import WordEncoder
+from adtrail.llm.packets import in_chunks
+from adtrail.llm.word_ids import WordIds, spans
 from adtrail.scratch import stored
 
-
-LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")  # letters with one lower case each, which no neighbour alters
-
-
-def _parts(word: str) -> tuple[str, ...]:
-    """A plain word in lower case and the mark that ends it, which are tokens of
-    their own; anything else stays whole."""
-    body = word[:-1] if word[-1:] in (".", ",") else word
-    if LATIN.fullmatch(body):
-        return (body.lower(), word[len(body) :]) if body != word else (body.lower(),)
-    return (word,)
-
-
-def _word_ids(tokenizer, last: np.ndarray, words: list[str]) -> list[bytes]:
-    """The ids of each word.  Words of letters end with a token that closes a word
-    (`last`, by id), so that many can be encoded as one text and told apart again."""
-    found: dict[str, bytes] = {}
-    plain = [x for x in words if x.isalpha()]
-    for at in range(0, len(plain), 1_000):
-        group = plain[at : at + 1_000]
-        ids = np.array(tokenizer.encode(" ".join(group), add_special_tokens=False).ids, "<u4")
-        stop, data = 4 * (np.flatnonzero(last[ids]) + 1), ids.tobytes()
-        if len(stop) == len(group):
-            found.update(zip(group, [data[a:b] for a, b in zip([0, *stop[:-1].tolist()], stop.tolist())]))
-    rest = [x for x in words if x not in found]
-    found.update(zip(rest, [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(rest, add_special_tokens=False)]))
-    return [found[x] for x in words]
+CHUNK_BYTES = 1_000_000  # text that is encoded at once
 
 
 @cache
-def _encoder(definition: str) -> WordEncoder:
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(definition)
-    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
-    last = np.zeros(max(vocabulary.values()) + 1, bool)
-    last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-    return WordEncoder(lambda words: _word_ids(tokenizer, last, words), _parts)
+def _encoder(definition: str) -> WordIds:
+    return WordIds(definition)
 
 
 def _pieces(definition, capacity: int, end: int):
@@ -72,15 +40,24 @@ def _pieces(definition, capacity: int, end: int):
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(definition.value)
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part, rows = batch.iloc[at : at + 200], []
-                words = [text.replace("\n", " ").split(" ") for text in part["text"]]
-                for doc, ids in zip(part["doc_id"], encoder.encode(words)):
-                    ids += end.to_bytes(4, "little")
-                    for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
-                        own = ids[4 * start : 4 * (start + capacity)]
-                        rows.append((doc, piece, start, len(own) // 4, zlib.crc32(own)))
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            texts = batch["body"].tolist()
+            for part in in_chunks(np.array([len(x) for x in texts]), CHUNK_BYTES):
+                ids, size = encoder.encode(texts[part])
+                ids = np.insert(ids, np.cumsum(size), end)
+                n = -(-(size + 1) // capacity)
+                doc, piece = np.repeat(np.arange(len(n)), n), spans(np.zeros_like(n), n)
+                start, before = piece * capacity, np.cumsum(size + 1) - size - 1
+                length = np.minimum(size[doc] + 1 - start, capacity)
+                own = (before[doc] + start).tolist()
+                yield pd.DataFrame(
+                    {
+                        "doc_id": batch["doc_id"].iloc[part].iloc[doc].array,
+                        "piece": piece,
+                        "start": start,
+                        "length": length,
+                        "ids_crc32": [zlib.crc32(ids[a : a + k]) for a, k in zip(own, length.tolist())],
+                    }
+                )
 
     return run
 
@@ -128,15 +105,15 @@ def pack_documents(
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("body"))
     # Stored before they are numbered: two Python steps in one stage would double the workers that hold a tokenizer.
     pieces = stored(texts.mapInPandas(_pieces(definition, capacity, end), "doc_id long, piece int, start long, length long, ids_crc32 long"))
     ranked = numbered(pieces, "length", "rank")
     counts = {r["length"]: r["n"] for r in ranked.groupBy("length").agg(F.count("*").alias("n")).collect()}
     plan = spark.createDataFrame(places(counts, capacity), "length long, first long, last long, sequence long, each long, offset long")
-    # The plan has a few rows per length; a length's pieces meet only its own.
+    # One row for each length, of which there are at most `capacity`: small enough to send to all tasks.
     runs = plan.groupBy("length").agg(F.sort_array(F.collect_list(F.struct("first", "last", "sequence", "each", "offset"))).alias("runs"))
-    placed = ranked.join(runs, "length").withColumn("to", F.filter("runs", lambda x: (x["first"] <= F.col("rank")) & (F.col("rank") <= x["last"]))[0])
+    placed = ranked.join(F.broadcast(runs), "length").withColumn("to", F.filter("runs", lambda x: (x["first"] <= F.col("rank")) & (F.col("rank") <= x["last"]))[0])
     nth = F.col("rank") - F.col("to.first")
     return placed.select(
         "doc_id",

@@ -12,7 +12,7 @@ def load_sessions(sessions: DataFrame, path: str, quarantine: str) -> None:
     """Writes sessions with a valid `yyyyMMdd` day string partitioned by `day`,
     replacing only the days being loaded; other rows go to `quarantine`."""
     rows = sessions.withColumn("day", compact_day(F.col("date")))
-    valid = rows.where(F.col("day").isNotNull())
+    valid = rows.where(F.col("day").isNotNull()).hint("rebalance", "day")  # few files a day, yet no task with a whole busy day
     valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
     rows.where(F.col("day").isNull()).drop("day").write.mode("append").parquet(quarantine)
 

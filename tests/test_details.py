@@ -100,3 +100,20 @@ def test_business_day_options(spark):
         "bound": dt.datetime(2024, 1, 4, 15),
         "frac": dt.datetime(2024, 1, 5, 1, 0, 0, 250000),
     }
+
+
+def test_summary_of_each_valid_response(spark):
+    early, late = dt.datetime(2024, 1, 6), dt.datetime(2024, 1, 7)
+    full = {
+        "created_at": "2024-01-01T00:00:00+00:00", "updated_at": "2024-01-02T00:00:00+00:00",
+        "first_sent": "2024-01-03T00:00:00+00:00", "last_sent": "2024-01-04T00:00:00+00:00",
+        "channels": ["email", "ios_push"], "tags": ["spring"], "archived": False, "draft": True,
+        "messages": {"m1": {"channel": "email"}, "m2": {"channel": "ios_push"}},
+    }
+    rows = details(spark, [("a", early, full), ("a", late, {"channels": []}), ("b", early, None), ("c", early, "[1"), ("c", late, "{}")])
+    got = sorted(T.campaign_detail_summary(rows).collect(), key=lambda r: (r["id"], r["fetched_at"]))
+    assert [tuple(r) for r in got] == [
+        ("a", early, *[full[c] for c in ("created_at", "updated_at", "first_sent", "last_sent", "channels", "tags", "archived", "draft")], 2),
+        ("a", late, None, None, None, None, [], None, None, None, None),
+        ("c", late, *(None,) * 9),
+    ]

@@ -50,6 +50,12 @@ def test_metrics_scan_filters_the_day(spark, sf001):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(date,2024-03-12\)", text)
 
 
+def test_only_one_off_campaigns_shuffle_payloads(spark, sf001):
+    """The filter by campaign lies below the aggregation that picks the latest response."""
+    optimized = day_metrics(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[id#\d+, date#\d+\][^\n]*max\(struct\(fetched_at(?:(?!Aggregate).)*Join LeftSemi", optimized, re.S)
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     from compare import spark_rows
 

@@ -26,7 +26,7 @@ from adtrail.llm.packets import in_chunks
 from adtrail.llm.word_ids import WordIds, spans
 from adtrail.scratch import stored
 
-CHUNK_BYTES = 1_000_000  # text that is encoded at once
+CHUNK_BYTES = 400_000  # text that is encoded at once
 
 
 @cache

@@ -54,8 +54,8 @@ class WordIds:
         letters = [i for i, x in enumerate(words) if x.isalpha()]
         groups = [letters[at : at + GROUP] for at in range(0, len(letters), GROUP)]
         ids, order, size = [np.empty(0, "<u4")], [], [np.empty(0, np.int64)]
-        for group, found in zip(groups, self._batch([" ".join([words[i] for i in group]) for group in groups])):
-            found = np.array(found.ids, "<u4")
+        for group in groups:
+            found = np.array(self._batch([" ".join([words[i] for i in group])])[0].ids, "<u4")
             ends = np.flatnonzero(self.last[found]) + 1
             if len(ends) == len(group):
                 ids.append(found)

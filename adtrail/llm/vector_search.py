@@ -76,7 +76,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     number = [max(1, -(-x.count() // size)) for x, size in zip(both, (CANDIDATES, QUERIES))]
     blocks = _packed(both[0], number[0], "ids", "vectors")
     asked = _packed(both[1], number[1], "asked", "queries").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(number[0] - 1).cast("long"))))
-    found = blocks.join(asked, "block").mapInPandas(_search(k), "query_id long, vec_id long, score long")
+    # Repeated for every block of vectors, the queries are far larger than Spark estimates: they must not be broadcast.
+    found = blocks.join(asked.hint("merge"), "block").mapInPandas(_search(k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -35,6 +35,15 @@ def test_nearest_matches_all_products(spark, monkeypatch):
     assert nearest(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_queries_are_not_broadcast_with_their_repeats(spark, monkeypatch):
+    """There is a copy of all queries for each block of vectors, too much for one machine."""
+    monkeypatch.setattr("adtrail.llm.vector_search.CANDIDATES", 20)
+    frame = spark.createDataFrame([(i, [i % 7, i % 11, 1]) for i in range(200)], "vec_id long, v array<long>")
+    found = nearest(frame, frame.where("vec_id % 20 = 0"))
+    assert len(found.collect()) == 100
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_differencing_keeps_every_part_whole():
     rng = random.Random(1)
     parts = [(rng.randint(1, 10_000), 0, 0, 0) for _ in range(2_000)]

@@ -1,12 +1,13 @@
 """Approximate session statistics: distinct visitors, revenue quantiles, sampling and top tags.
 
-All are single aggregations with map-side partial state (HyperLogLog++
-sketches, quantile summaries, counts), so a hot tag never gathers its rows in
-one task.
+All are single aggregations with map-side partial state (HyperLogLog sketches,
+quantile summaries, counts), so a hot tag never gathers its rows in one task.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,10 +30,21 @@ def _tag_keys():
     ]
 
 
+def visitor_sketches(sessions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """A HyperLogLog sketch of the visitors per session day and traffic-source triple.
+
+    Most tags have a few visitors a day.  Their sketches stay as small as these are few,
+    and only those of busy tags grow to the full size that `rsd` asks for."""
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    visitor = F.when(F.col("fullVisitorId").isNotNull(), F.xxhash64("fullVisitorId"))
+    keyed = sessions.select(*_tag_keys(), visitor.alias("visitor"))
+    return keyed.groupBy("date", "source", "medium", "campaign").agg(F.hll_sketch_agg("visitor", size).alias("visitors"))
+
+
 def approx_distinct_visitors_by_tag(sessions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct visitors per session day and traffic-source triple."""
-    est = F.greatest(F.approx_count_distinct("fullVisitorId", rsd), F.lit(1)).cast("bigint")
-    return sessions.groupBy(*_tag_keys()).agg(est.alias("visitors_est"))
+    est = F.greatest(F.hll_sketch_estimate("visitors"), F.lit(1)).cast("bigint")
+    return visitor_sketches(sessions, rsd).select("date", "source", "medium", "campaign", est.alias("visitors_est"))
 
 
 def approx_revenue_quantiles_by_source(sessions: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

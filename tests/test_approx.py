@@ -25,6 +25,13 @@ def test_distinct_visitors_within_error(spark, sf001):
     assert ok >= 0.99 * len(rows) and min(r["visitors_est"] for r in rows) >= 1
 
 
+def test_sketches_of_few_visitors_are_small(spark, sf001):
+    """There are far more tags with a few visitors than tasks could hold full sketches of."""
+    sizes = X.visitor_sketches(Tables(spark, sf001).web_sessions).select(F.length("visitors").alias("n"), F.hll_sketch_estimate("visitors").alias("visitors"))
+    few = sizes.where("visitors <= 20").agg(F.count("*").alias("groups"), F.max("n").alias("largest")).first()
+    assert few["groups"] > 100 and few["largest"] < 500
+
+
 def test_revenue_quantiles_are_group_values_near_target_rank(spark, sf001):
     s = Tables(spark, sf001).web_sessions
     est = {r["source"]: r for r in X.approx_revenue_quantiles_by_source(s).collect()}

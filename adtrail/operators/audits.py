@@ -78,10 +78,10 @@ def sessions_quality_daily(sessions: DataFrame) -> DataFrame:
     (epoch seconds at UTC+9) falls on another day than the string names."""
     local_day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor((F.col("visitStartTime") + 9 * 3600) / 86400).cast("int"))
     off = F.coalesce(local_day != compact_day(F.col("date")), F.lit(True))
-    per_row = sessions.groupBy(*sessions.columns).agg(
-        F.count(F.lit(1)).alias("n"),
-    )
-    per_row = per_row.withColumn("off", off)
+    # Nearly all rows differ, so that each task holds all of its rows: their digests take far less room.
+    text = F.to_json(F.struct(*sessions.columns), {"ignoreNullFields": "false"})
+    rows = sessions.select("date", off.alias("off"), F.unhex(F.sha2(text, 256)).alias("row"))
+    per_row = rows.groupBy("date", "off", "row").agg(F.count(F.lit(1)).alias("n"))
     return per_row.groupBy(F.col("date").alias("date_string")).agg(
         F.sum("n").cast("bigint").alias("n_rows"),
         (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("n_repeats"),

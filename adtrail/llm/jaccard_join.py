@@ -29,6 +29,7 @@ from adtrail.scratch import cut, stored
 
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 LEADER_ROUNDS = 2  # rounds that compare with one member per group before all remaining pairs are
+PACKED_SIGNATURES = 1 << 19  # signatures that a task collects before it passes them on
 BLOCK_SHINGLES = 1 << 18  # shingles of the sets that are compared with others at once
 
 
@@ -120,19 +121,24 @@ def _described(words: int):
 
 
 def _signature_packets(words: int, percent: int, buckets: int):
+    def packets(doc: np.ndarray, value: np.ndarray, spare: np.ndarray) -> Iterator[pd.DataFrame]:
+        later, shared = _first_holders(value, doc)
+        route = (value % np.uint64(buckets)).astype(np.int32)
+        for settled, rows in ((False, np.flatnonzero(~later)), (True, np.flatnonzero(later))):
+            if len(rows):
+                bucket = (doc[rows] % buckets).astype(np.int32) if settled else route[rows]
+                yield pack(bucket, {"value": value[rows], "doc": doc[rows], "spare": spare[rows], "shared": shared[rows]}).assign(settled=settled)
+
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts, ids, parts = batch["body"].tolist(), batch["doc_id"].to_numpy(), []
+            texts, ids, parts, held = batch["body"].tolist(), batch["doc_id"].to_numpy(), [], 0
             for rows in in_chunks(np.array([len(x) for x in texts]), CHUNK_BYTES):
                 of, value, spare = signatures(*shingle_sets(texts[rows], words), percent)
                 parts.append((ids[rows][of], value, spare))
-            doc, value, spare = (np.concatenate(x) for x in zip(*parts))
-            later, shared = _first_holders(value, doc)
-            route = (value % np.uint64(buckets)).astype(np.int32)
-            for settled, rows in ((False, np.flatnonzero(~later)), (True, np.flatnonzero(later))):
-                if len(rows):
-                    bucket = (doc[rows] % buckets).astype(np.int32) if settled else route[rows]
-                    yield pack(bucket, {"value": value[rows], "doc": doc[rows], "spare": spare[rows], "shared": shared[rows]}).assign(settled=settled)
+                held += len(value)
+                if held >= PACKED_SIGNATURES or rows.stop == len(texts):
+                    yield from packets(*(np.concatenate(x) for x in zip(*parts)))
+                    parts, held = [], 0
 
     return run
 

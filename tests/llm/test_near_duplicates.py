@@ -7,11 +7,14 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from adtrail.llm import jaccard_join
 from adtrail.llm.components import connected_components
 from adtrail.llm.embedding_dedup import near_duplicate_vectors
 from adtrail.llm.jaccard_join import near_duplicates
+from adtrail.llm.packets import unpack
 
 
 def classes(ids, links) -> dict:
@@ -112,3 +115,18 @@ def test_vectors_match_a_comparison_of_all_pairs(spark):
     assert sum(got[i]["component_id"] == want[i] for i in vectors) >= 0.98 * len(vectors)
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in got if i >= 10_000)
     assert near_duplicate_vectors(frame.limit(0)).count() == 0
+
+
+def test_signatures_are_passed_on_before_they_fill_a_task(monkeypatch):
+    """A task holds a bounded number of signatures, and none is lost between two parts."""
+    words = [f"w{i}" for i in range(2_000)]
+    texts = [" ".join(random.Random(i).sample(words, 300)).encode() for i in range(60)]
+    batch = pd.DataFrame({"doc_id": range(60), "body": texts})
+    monkeypatch.setattr(jaccard_join, "CHUNK_BYTES", 10_000)
+    found = []
+    for limit in (1 << 40, 1_000):
+        monkeypatch.setattr(jaccard_join, "PACKED_SIGNATURES", limit)
+        packets = [(unpack(x["value"], np.uint64), unpack(x["doc"], np.int64)) for x in jaccard_join._signature_packets(5, 80, 4)([batch])]
+        found.append((max(len(v) for v, _ in packets), sorted((int(v), int(d)) for vs, ds in packets for v, d in zip(vs, ds))))
+    assert found[0][1] == found[1][1]
+    assert found[1][0] < 3_000 < found[0][0]

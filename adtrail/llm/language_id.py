@@ -16,11 +16,12 @@ from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtrail.llm.packets import in_chunks
 from adtrail.scratch import stored
 
 ORDER, BITS = 4, 16
@@ -47,36 +48,36 @@ def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     neighbouring gaps count as one."""
     joined = [chr(START) * (ORDER - 1) + x.lower() + " " for x in texts]
     codes = _letters()[np.frombuffer("".join(joined).encode("utf-32-le", "surrogatepass"), np.uint32)]
-    of = np.repeat(np.arange(len(texts)), [len(x) for x in joined])
+    of = np.repeat(np.arange(len(texts), dtype=np.int32), [len(x) for x in joined])
     kept = np.concatenate([[True], (codes[1:] != GAP) | (codes[:-1] != GAP)])
-    codes, of = codes[kept].astype(np.uint64), of[kept]
+    codes, of = codes[kept], of[kept]
     if len(codes) < ORDER:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.int32), np.empty(0, np.uint64)
     key = np.zeros(len(codes) - ORDER + 1, np.uint64)
     for i in range(ORDER):
-        key = (key << np.uint64(BITS)) | codes[i : len(codes) - ORDER + 1 + i]
+        key <<= np.uint64(BITS)
+        key |= codes[i : len(codes) - ORDER + 1 + i]
     whole = of[: len(key)] == of[ORDER - 1 :]
     return of[ORDER - 1 :][whole], key[whole]
 
 
-def _counted(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _texts_by(column: str, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[object, list[str]]]:
+    """Each value of `column` in a batch with its texts, a chunk at a time: a batch may
+    hold thousands of long texts, and only those of a chunk become strings at once."""
     for batch in batches:
-        for lang, rows in batch.groupby("lang"):
-            texts = rows["text"].tolist()
-            for part in _chunks(texts):
-                key, count = np.unique(grams(texts[part])[1], return_counts=True)
-                yield pd.DataFrame({"lang": lang, "gram": key.view(np.int64), "n": count})
+        values, text = batch.column(column).dictionary_encode(), batch.column("text")
+        value, sizes = values.indices.to_numpy(), pc.utf8_length(text).to_numpy()
+        for i, name in enumerate(values.dictionary.to_pylist()):
+            rows = np.flatnonzero(value == i)
+            for part in in_chunks(sizes[rows], CHUNK_CHARS):
+                yield name, text.take(pa.array(rows[part])).to_pylist()
+        del batch, text  # before the next one is read
 
 
-def _chunks(texts: list[str]) -> Iterator[slice]:
-    start = total = 0
-    for i, text in enumerate(texts):
-        if total and total + len(text) > CHUNK_CHARS:
-            yield slice(start, i)
-            start, total = i, 0
-        total += len(text)
-    if texts:
-        yield slice(start, len(texts))
+def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lang, texts in _texts_by("lang", batches):
+        key, count = np.unique(grams(texts)[1], return_counts=True)
+        yield pa.RecordBatch.from_pydict({"lang": pa.repeat(lang, len(key)), "gram": key.view(np.int64), "n": count})
 
 
 @dataclass
@@ -141,7 +142,7 @@ def entropies(texts: list[str], keys: np.ndarray, logs: np.ndarray) -> tuple[np.
     """Cross-entropy per symbol of each text and language, and the number of symbols.
     `keys` holds all runs of the texts in order, `logs` their log probabilities."""
     total, length = np.zeros((len(texts), logs.shape[1])), np.zeros(len(texts), np.int64)
-    for part in _chunks(texts):
+    for part in in_chunks(np.array([len(x) for x in texts]), CHUNK_CHARS):
         of, key = grams(texts[part])
         letters = np.bincount(of, (key & np.uint64(0xFFFF)) > GAP, part.stop - part.start) > 0
         new = np.flatnonzero(np.concatenate([[True], of[1:] != of[:-1]]))
@@ -152,12 +153,10 @@ def entropies(texts: list[str], keys: np.ndarray, logs: np.ndarray) -> tuple[np.
     return -total / np.maximum(length, 1)[:, None], length
 
 
-def _grams_of_parts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for number, rows in batch.groupby("part"):
-            texts = rows["text"].tolist()
-            for part in _chunks(texts):
-                yield pd.DataFrame({"part": number, "gram": np.unique(grams(texts[part])[1]).view(np.int64)})
+def _grams_of_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part, texts in _texts_by("part", batches):
+        key = np.unique(grams(texts)[1]).view(np.int64)
+        yield pa.RecordBatch.from_pydict({"part": np.full(len(key), part, np.int32), "gram": key})
 
 
 def _rated(langs: list[str]):
@@ -177,7 +176,8 @@ def _rated(langs: list[str]):
                     logs.append(rows.column("logs").flatten().to_numpy().reshape(-1, len(names)))
                 elif stop > start:
                     keys, logs = [np.concatenate(keys)], [np.concatenate(logs)]
-                    yield rate(rows, keys[0], logs[0])
+                    for part in in_chunks(pc.utf8_length(rows.column("text")).to_numpy(), CHUNK_CHARS):
+                        yield rate(rows.slice(part.start, part.stop - part.start), keys[0], logs[0])
 
     def rate(rows: pa.RecordBatch, keys: np.ndarray, logs: np.ndarray) -> pa.RecordBatch:
         entropy, length = entropies(rows.column("text").to_pylist(), keys, logs)
@@ -206,7 +206,7 @@ def _ratings(texts: DataFrame, models: LanguageModels) -> DataFrame:
     chars = texts.select(F.sum(F.char_length("text"))).first()[0] or 0
     parts = chars // PART_CHARS + 1
     texts = texts.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")).withColumn("text_hash", F.xxhash64("text"))
-    asked = stored(texts.select("part", "text").mapInPandas(_grams_of_parts, "part int, gram long").distinct())
+    asked = stored(texts.select("part", "text").mapInArrow(_grams_of_parts, "part int, gram long").distinct())
     tables = asked.join(models.log_probabilities(asked), "gram")
     # The runs of a part come before its texts, in order.
     dealt = tables.unionByName(texts, allowMissingColumns=True).repartitionById(parts, "part").sortWithinPartitions("part", F.col("gram").asc_nulls_last())
@@ -215,7 +215,7 @@ def _ratings(texts: DataFrame, models: LanguageModels) -> DataFrame:
 
 
 def _fit(known: DataFrame) -> LanguageModels:
-    return LanguageModels.fit(known.mapInPandas(_counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    return LanguageModels.fit(known.mapInArrow(_counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
 
 def _limit(ratings: DataFrame) -> float:

@@ -68,14 +68,17 @@ def fit(sets: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
     Only slots count whose share among toxic texts differs from that among the others by
     `CERTAIN` standard errors, so that there are the more of them the more texts there are."""
     bad, good = toxic.sum(), (1 - toxic).sum()
-    of, slot = np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.concatenate(sets)
-    held, held_bad = np.bincount(slot, minlength=1 << SLOT_BITS), np.bincount(slot[toxic[of] == 1], minlength=1 << SLOT_BITS)
+    held, held_bad = np.zeros(1 << SLOT_BITS, np.int64), np.zeros(1 << SLOT_BITS, np.int64)
+    for x, mark in zip(sets, toxic):  # one by one, as most slots are left out before the sets are joined
+        held[x] += 1
+        held_bad[x] += mark
     share = (held + 1) / (len(sets) + 2)
     difference = held_bad / bad - (held - held_bad) / good
     telling = np.abs(difference) >= CERTAIN * np.sqrt(share * (1 - share) * (1 / bad + 1 / good))
     ratio = np.log((held_bad + 1) / (bad + 2)) - np.log((held - held_bad + 1) / (good + 2))
     ratio, number = ratio[telling], np.cumsum(telling) - 1
-    of, slot = of[telling[slot]], number[slot[telling[slot]]]
+    told = [number[x[telling[x]]] for x in sets]
+    of, slot = np.repeat(np.arange(len(sets)), [len(x) for x in told]), np.concatenate(told)
 
     weigh = np.where(toxic == 1, TOXIC_WEIGHT / bad, (1 - TOXIC_WEIGHT) / good)
     coefficient, bias, moment, bias_moment = np.ones(len(ratio)), 0.0, np.full(len(ratio), 1e-8), 1e-8

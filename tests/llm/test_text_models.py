@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 
@@ -58,6 +60,23 @@ def test_models_hold_every_run_of_a_large_alphabet(spark):
         assert {r["gram"]: r["n"] for r in models.levels[order - 1].collect()} == {k: [m] for k, m in zip(key.tolist(), n.tolist())}
 
 
+def test_long_texts_of_a_batch_are_not_held_at_once(monkeypatch):
+    # Made-up text: 20 million characters in two languages.
+    monkeypatch.setattr(language_id, "CHUNK_CHARS", 50_000)
+    texts, langs = ["abc de " * 1400 + str(i) for i in range(2000)], ["en", "xx"] * 1000
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": langs})
+    want = {x: len(language_id.grams(texts[:1])[1]) * 1000 for x in ("en", "xx")}
+    del texts
+    tracemalloc.start()
+    got = dict.fromkeys(want, 0)
+    for rows in language_id._counted([batch]):
+        got[rows.column("lang")[0].as_py()] += sum(rows.column("n").to_pylist())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got == want
+    assert peak < 5_000_000
+
+
 def test_copies_of_one_text_do_not_set_the_limit(spark):
     # Made-up texts: three hundred of random words, and one repetitive text with many copies.
     rng = random.Random(1)
@@ -83,6 +102,20 @@ def test_toxicity_of_held_out_documents(spark, sf001):
     assert toxicity.rate(docs.limit(3), toxicity.train(docs, labels.limit(0))).count() == 3
 
 
+def test_fit_needs_little_more_than_its_sets():
+    # Made-up sets: 2000 random slots each, and one that only toxic texts have.
+    rng = np.random.default_rng(3)
+    toxic = np.arange(1000) % 2
+    sets = [np.unique(np.append(rng.integers(10, 1 << toxicity.SLOT_BITS, 2000), [7] * x)).astype(np.int32) for x in toxic]
+    size = sum(x.nbytes for x in sets)
+    tracemalloc.start()
+    model = toxicity.fit(sets, toxic)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert model.weights[7] > 0 and np.count_nonzero(model.weights) < 100
+    assert peak < 7 * 8 * (1 << toxicity.SLOT_BITS) + size  # a few tables of all slots
+
+
 def test_slots_are_those_of_each_text():
     texts = ["", "ab", "\0\0\0", "Ab\0cd\0", "é\0" * 9, "x" * 50, "\U0001f600 toxic"]
     of, slot = toxicity.slots(texts)

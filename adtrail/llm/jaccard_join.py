@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 
 from adtrail.llm.components import connected_components
 from adtrail.llm.hashing import PrefixHash, mix
-from adtrail.llm.packets import in_chunks, pack, unpack
-from adtrail.llm.passages import CHUNK_BYTES, Unit, _first_holders
+from adtrail.llm.packets import in_chunks, in_frames, pack, text_chunks, unpack
+from adtrail.llm.passages import CHUNK_BYTES, PACKED_BYTES, Unit, _first_holders
 from adtrail.scratch import cut, stored
 
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 LEADER_ROUNDS = 2  # rounds that compare with one member per group before all remaining pairs are
-PACKED_SIGNATURES = 1 << 19  # signatures that a task collects before it passes them on
+PACKED_SIGNATURES = 1 << 18  # signatures that a task collects before it passes them on
 BLOCK_SHINGLES = 1 << 18  # shingles of the sets that are compared with others at once
 
 
@@ -104,18 +104,14 @@ def signatures(of: np.ndarray, value: np.ndarray, percent: int) -> tuple[np.ndar
 def _described(words: int):
     """Size and digest of each document's set."""
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["body"].tolist()
-            for rows in in_chunks(np.array([len(x) for x in texts]), CHUNK_BYTES):
-                of, value = shingle_sets(texts[rows], words)
-                n = rows.stop - rows.start
-                size, digest = np.bincount(of, minlength=n), np.zeros((2, n), np.uint64)
-                for i in range(2):
-                    np.add.at(digest[i], of, mix(value + np.uint64(17 + i)))
-                yield pd.DataFrame(
-                    {"doc_id": batch["doc_id"].iloc[rows], "n_shingles": size, "low": digest[0].view(np.int64), "high": digest[1].view(np.int64)}
-                )
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_chunks(batches, "body", CHUNK_BYTES):
+            of, value = shingle_sets(texts, words)
+            size, digest = np.bincount(of, minlength=len(texts)), np.zeros((2, len(texts)), np.uint64)
+            for i in range(2):
+                np.add.at(digest[i], of, mix(value + np.uint64(17 + i)))
+            low, high = digest.view(np.int64)
+            yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "n_shingles": size, "low": low, "high": high})
 
     return run
 
@@ -162,15 +158,12 @@ def _rarest(shared: DataFrame) -> DataFrame:
 
 
 def _sets(words: int):
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["body"].tolist()
-            for rows in in_chunks(np.array([len(x) for x in texts]), CHUNK_BYTES):
-                of, value = shingle_sets(texts[rows], words)
-                edges = np.searchsorted(of, np.arange(rows.stop - rows.start + 1))
-                yield pd.DataFrame(
-                    {"doc_id": batch["doc_id"].iloc[rows], "shingles": [value[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]}
-                )
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_chunks(batches, "body", CHUNK_BYTES):
+            of, value = shingle_sets(texts, words)
+            edges = np.searchsorted(of, np.arange(len(texts) + 1))
+            cells = [value[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]
+            yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "shingles": pa.array(cells, pa.binary())})
 
     return run
 
@@ -286,19 +279,22 @@ def near_duplicates(
         F.col(id_column).cast("long").alias("doc_id"),
         F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("body"),
     ).where(F.col("doc_id").isNotNull())
-    described = cut(texts.mapInPandas(_described(words), "doc_id long, n_shingles long, low long, high long"))
+    described = cut(texts.mapInArrow(_described(words), "doc_id long, n_shingles long, low long, high long"))
     classes = described.where("n_shingles > 0").groupBy("low", "high", "n_shingles").agg(F.min("doc_id").alias("first"))
     members = cut(described.join(classes, ["low", "high", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")))
     copies = stored(members.where("doc_id <> first").select("doc_id"))
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = cut(
         texts.join(copies, "doc_id", "left_anti")
-        .mapInPandas(_signature_packets(words, percent, buckets), "bucket int, value binary, doc binary, spare binary, shared binary, settled boolean")
+        .mapInArrow(
+            in_frames(_signature_packets(words, percent, buckets), "body", PACKED_BYTES),
+            "bucket int, value binary, doc binary, spare binary, shared binary, settled boolean",
+        )
         .groupBy("bucket")
         .applyInPandas(_shared, "signature long, doc_id long, spare int")
     )
     shared = _rarest(shared)
-    sets = cut(texts.join(stored(shared.select("doc_id").distinct()), "doc_id", "left_semi").mapInPandas(_sets(words), "doc_id long, shingles binary"))
+    sets = cut(texts.join(stored(shared.select("doc_id").distinct()), "doc_id", "left_semi").mapInArrow(_sets(words), "doc_id long, shingles binary"))
 
     links = None
     for turn in range(LEADER_ROUNDS):

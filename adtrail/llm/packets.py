@@ -6,10 +6,12 @@ bucket whose binary cells hold whole numpy columns; Spark shuffles the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
 
@@ -53,3 +55,29 @@ def in_chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         total += size
     if start < len(sizes):
         yield slice(start, len(sizes))
+
+
+def row_chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Neighbouring rows with about `limit` bytes of text in `column`."""
+    for batch in batches:
+        for rows in in_chunks(pc.binary_length(batch.column(column)).to_numpy(), limit):
+            yield batch.slice(rows.start, rows.stop - rows.start)
+
+
+def text_chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[tuple[pa.RecordBatch, list]]:
+    """As `row_chunks`, with the texts.
+
+    A batch may hold thousands of long texts; only those of a chunk become Python
+    objects at once."""
+    for rows in row_chunks(batches, column, limit):
+        yield rows, rows.column(column).to_pylist()
+
+
+def in_frames(step: Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]], column: str, limit: int):
+    """`step` for record batches: its frames hold about `limit` bytes of text in `column`."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for frame in step(rows.to_pandas() for rows in row_chunks(batches, column, limit)):
+            yield pa.RecordBatch.from_pandas(frame, preserve_index=False)
+
+    return run

@@ -17,12 +17,12 @@ from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.llm.numbering import numbered
-from adtrail.llm.packets import in_chunks
+from adtrail.llm.packets import text_chunks
 from adtrail.llm.word_ids import WordIds, spans
 from adtrail.scratch import stored
 
@@ -37,27 +37,25 @@ def _encoder(definition: str) -> WordIds:
 def _pieces(definition, capacity: int, end: int):
     """Each document's ids, closed by `end` and cut into pieces of at most `capacity`."""
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
-        for batch in batches:
-            texts = batch["body"].tolist()
-            for part in in_chunks(np.array([len(x) for x in texts]), CHUNK_BYTES):
-                ids, size = encoder.encode(texts[part])
-                ids = np.insert(ids, np.cumsum(size), end)
-                n = -(-(size + 1) // capacity)
-                doc, piece = np.repeat(np.arange(len(n)), n), spans(np.zeros_like(n), n)
-                start, before = piece * capacity, np.cumsum(size + 1) - size - 1
-                length = np.minimum(size[doc] + 1 - start, capacity)
-                own = (before[doc] + start).tolist()
-                yield pd.DataFrame(
-                    {
-                        "doc_id": batch["doc_id"].iloc[part].iloc[doc].array,
-                        "piece": piece,
-                        "start": start,
-                        "length": length,
-                        "ids_crc32": [zlib.crc32(ids[a : a + k]) for a, k in zip(own, length.tolist())],
-                    }
-                )
+        for rows, texts in text_chunks(batches, "body", CHUNK_BYTES):
+            ids, size = encoder.encode(texts)
+            ids = np.insert(ids, np.cumsum(size), end)
+            n = -(-(size + 1) // capacity)
+            doc, piece = np.repeat(np.arange(len(n)), n), spans(np.zeros_like(n), n)
+            start, before = piece * capacity, np.cumsum(size + 1) - size - 1
+            length = np.minimum(size[doc] + 1 - start, capacity)
+            own = (before[doc] + start).tolist()
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "doc_id": rows.column("doc_id").take(pa.array(doc)),
+                    "piece": piece.astype(np.int32),
+                    "start": start,
+                    "length": length,
+                    "ids_crc32": [zlib.crc32(ids[a : a + k]) for a, k in zip(own, length.tolist())],
+                }
+            )
 
     return run
 
@@ -107,7 +105,7 @@ def pack_documents(
         definition = spark.sparkContext.broadcast(file.read())
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("body"))
     # Stored before they are numbered: two Python steps in one stage would double the workers that hold a tokenizer.
-    pieces = stored(texts.mapInPandas(_pieces(definition, capacity, end), "doc_id long, piece int, start long, length long, ids_crc32 long"))
+    pieces = stored(texts.mapInArrow(_pieces(definition, capacity, end), "doc_id long, piece int, start long, length long, ids_crc32 long"))
     ranked = numbered(pieces, "length", "rank")
     counts = {r["length"]: r["n"] for r in ranked.groupBy("length").agg(F.count("*").alias("n")).collect()}
     plan = spark.createDataFrame(places(counts, capacity), "length long, first long, last long, sequence long, each long, offset long")

@@ -29,6 +29,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ from adtrail.llm.packets import in_chunks, pack, unpack, unpack_bytes
 from adtrail.scratch import stored
 
 CHUNK_BYTES = 900_000
+PACKED_BYTES = 8_000_000  # text whose anchors a task collects before it passes them on
 BLOCK_WINDOWS = 1 << 19
 ROUTES = 1 << 31  # anchors are told apart by so many routes when they are counted
 CROWDED = 10_000  # runs of windows with one anchor, beyond which its windows are dealt out singly
@@ -128,33 +130,40 @@ def _first_holders(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _anchor_packets(unit: Unit, buckets: int):
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.sort_values("doc_id")
-            texts, ids, parts = batch["body"].tolist(), batch["doc_id"].to_numpy(), []
-            for rows in in_chunks(np.array([len(x) for x in texts]), CHUNK_BYTES):
-                owner, value, start, count = anchors(unit, texts[rows])
-                parts.append((ids[rows][owner], value, start, count))
-            doc, value, start, count = (np.concatenate(x) for x in zip(*parts))
-            if not len(doc):
-                continue
-            later, shared = _first_holders(value, doc)
-            route = (value % np.uint64(ROUTES)).astype(np.int32)
-            for settled, rows in ((False, np.flatnonzero(~later)), (True, np.flatnonzero(later))):
-                if len(rows):
-                    # The upper 48 bits tell anchors of one bucket apart; a chance match is found out when passages are compared.
-                    digest = np.zeros(len(rows), np.uint64) if settled else value[rows]
-                    yield pack(
-                        ((doc if settled else route)[rows] % buckets).astype(np.int32),
-                        {
-                            "route": route[rows],
-                            "value": digest.view(np.uint8).reshape(-1, 8)[:, 2:],
-                            "doc": doc[rows],
-                            "start": start[rows].astype(np.int32),
-                            "count": count[rows].astype(np.int32),
-                            "repeated": shared[rows],
-                        },
-                    ).assign(settled=settled)
+            order = np.argsort(batch.column("doc_id").to_numpy(), kind="stable")
+            sizes = pc.binary_length(batch.column("body")).to_numpy()[order]
+            for part in in_chunks(sizes, PACKED_BYTES):
+                for rows in packets(batch, order[part], sizes[part]):
+                    yield pa.RecordBatch.from_pandas(rows, preserve_index=False)
+
+    def packets(batch: pa.RecordBatch, order: np.ndarray, sizes: np.ndarray) -> Iterator[pd.DataFrame]:
+        ids, parts = batch.column("doc_id").to_numpy()[order], []
+        for rows in in_chunks(sizes, CHUNK_BYTES):  # only the texts of a chunk become Python objects at once
+            owner, value, start, count = anchors(unit, batch.column("body").take(pa.array(order[rows])).to_pylist())
+            parts.append((ids[rows][owner], value, start, count))
+        doc, value, start, count = (np.concatenate(x) for x in zip(*parts))
+        del parts
+        if not len(doc):
+            return
+        later, shared = _first_holders(value, doc)
+        route = (value % np.uint64(ROUTES)).astype(np.int32)
+        for settled, rows in ((False, np.flatnonzero(~later)), (True, np.flatnonzero(later))):
+            if len(rows):
+                # The upper 48 bits tell anchors of one bucket apart; a chance match is found out when passages are compared.
+                digest = np.zeros(len(rows), np.uint64) if settled else value[rows]
+                yield pack(
+                    ((doc if settled else route)[rows] % buckets).astype(np.int32),
+                    {
+                        "route": route[rows],
+                        "value": digest.view(np.uint8).reshape(-1, 8)[:, 2:],
+                        "doc": doc[rows],
+                        "start": start[rows].astype(np.int32),
+                        "count": count[rows].astype(np.int32),
+                        "repeated": shared[rows],
+                    },
+                ).assign(settled=settled)
 
     return run
 
@@ -278,7 +287,7 @@ def repeated_spans(texts: DataFrame, unit: Unit, matcher: Matcher) -> DataFrame:
     may overlap and are in no order; null where there is none."""
     buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = stored(
-        texts.mapInPandas(_anchor_packets(unit, buckets), PACKET)
+        texts.mapInArrow(_anchor_packets(unit, buckets), PACKET)
         .groupBy("bucket")
         .applyInPandas(_repeated_anchors, "doc_id long, route int, start int, count int")
         .groupBy("doc_id")

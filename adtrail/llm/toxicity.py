@@ -11,13 +11,12 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtrail.llm.hashing import PrefixHash, mix
-from adtrail.llm.packets import in_chunks
-from adtrail.llm.passages import CHUNK_BYTES
+from adtrail.llm.packets import text_chunks
 
 SLOT_BITS = 20
 LENGTHS = (3, 5, 7)  # characters of an n-gram
@@ -26,6 +25,7 @@ SAMPLE_SLOTS = 16_000_000  # slots of these texts together, beyond which no furt
 CERTAIN = 5.0  # standard errors by which a slot must tell toxic texts from others
 TOXIC_WEIGHT = 0.3  # of the toxic texts in the fit, against all others
 STEPS = 300
+CHUNK_BYTES = 100_000  # text whose n-grams are made at once, in some 120 times its memory
 
 
 def slots(texts: list[str], weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -93,14 +93,12 @@ def fit(sets: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
     return ToxicityModel(weights, bias)
 
 
-def _sets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        texts = batch["text"].tolist()
-        for rows in in_chunks(np.array([len(x) for x in texts]), CHUNK_BYTES):
-            of, slot = slots(texts[rows])
-            edges = np.searchsorted(of, np.arange(rows.stop - rows.start + 1))
-            cells = [slot[a:b].astype(np.int32).tobytes() for a, b in zip(edges[:-1], edges[1:])]
-            yield batch.iloc[rows][["toxic", "place"]].assign(slots=cells)
+def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, texts in text_chunks(batches, "text", CHUNK_BYTES):
+        of, slot = slots(texts)
+        edges = np.searchsorted(of, np.arange(len(texts) + 1))
+        cells = [slot[a:b].astype(np.int32).tobytes() for a, b in zip(edges[:-1], edges[1:])]
+        yield pa.RecordBatch.from_pydict({"toxic": rows.column("toxic"), "place": rows.column("place"), "slots": pa.array(cells, pa.binary())})
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -122,7 +120,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     chosen = drawn[0].union(drawn[1]).withColumn("place", place)
     texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", "place")
     sets, toxic, total = [], [], 0
-    for row in texts.mapInPandas(_sets, "toxic int, place int, slots binary").orderBy("place", "toxic").toLocalIterator():
+    for row in texts.mapInArrow(_sets, "toxic int, place int, slots binary").orderBy("place", "toxic").toLocalIterator():
         sets.append(np.frombuffer(row["slots"], np.int32))
         toxic.append(row["toxic"])
         total += len(sets[-1])
@@ -136,15 +134,13 @@ def rate(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_
     `docs`.  A null text counts as empty; other columns are ignored."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["text"].tolist()
-            for rows in in_chunks(np.array([len(x) for x in texts]), CHUNK_BYTES):
-                score = shared.value.score(texts[rows])
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[rows], "score": score, "predicted": (score >= 0.5).astype(np.int32)})
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_chunks(batches, "text", CHUNK_BYTES):
+            score = shared.value.score(texts)
+            yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "score": score, "predicted": (score >= 0.5).astype(np.int32)})
 
     texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    return texts.mapInPandas(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, score double, predicted int")
+    return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, score double, predicted int")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

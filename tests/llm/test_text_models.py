@@ -149,3 +149,18 @@ def test_pieces_equal_those_of_the_original_library(spark, sf001):
         assert np.frombuffer(r["ids"], "<u4").tolist() == original.encode(text), repr(text[:80])
         assert r["decoded"] == text.replace("▁", " "), repr(text[:80])
     assert encode_documents(rows.limit(0), MODEL).count() == 0
+
+
+def test_toxicity_holds_few_of_the_texts_of_a_batch():
+    # Made-up texts: 20 million characters in one batch.
+    texts = ["abc de " * 1400 + str(i) for i in range(2000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "toxic": [0, 1] * 1000, "place": list(range(2000))})
+    want = [x.tolist() for x in (toxicity.slots(texts[:1])[1], toxicity.slots(texts[-1:])[1])]
+    del texts
+    tracemalloc.start()
+    got = [(rows.column("place")[i].as_py(), rows.column("slots")[i].as_py()) for rows in toxicity._sets([batch]) for i in range(rows.num_rows)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [i for i, _ in got] == list(range(2000))
+    assert [np.frombuffer(x, np.int32).tolist() for x in (got[0][1], got[-1][1])] == want
+    assert peak < 20_000_000
